@@ -216,3 +216,6 @@ SELECT iata, d AS busiest_date, movements FROM ranked WHERE rn = 1"""
 AIRPORT_CONNECTIVITY_SQL = f"""WITH {_CLEAN}
 SELECT origin AS iata, count(DISTINCT CASE WHEN dest <> origin THEN dest END) AS destinations, count(*) AS departures
 FROM clean GROUP BY origin"""
+
+FLIGHT_TABLE_PARTITIONS_SQL = f"""WITH {_CLEAN}
+SELECT year, month, count(*) AS rows FROM clean GROUP BY year, month"""

@@ -178,3 +178,8 @@ ranked AS (
            ip, requests FROM per_day
 )
 SELECT * FROM ranked WHERE rank <= 3"""
+
+CLIENT_TRAFFIC_UPSERT_SQL = f"""WITH {_INGESTED}
+SELECT ip, count(*) AS requests, CAST(sum(bytes) AS BIGINT) AS total_bytes,
+       min(event_date) AS first_date, max(event_date) AS last_date
+FROM requests GROUP BY ip"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from logbook.plans import flight_jobs, flight_sql, log_jobs, log_sql
+from logbook.plans import flight_jobs, flight_sql, ingest_jobs, log_jobs, log_sql
 from tests.compare import assert_same_rows, duck
 from tests.conftest import data_root
 
@@ -26,6 +26,9 @@ CASES = [
     (log_jobs.response_size_histogram, log_sql.RESPONSE_SIZE_HISTOGRAM_SQL),
     (log_jobs.status_browser_rollup, log_sql.STATUS_BROWSER_ROLLUP_SQL),
     (log_jobs.top_clients_per_day, log_sql.TOP_CLIENTS_PER_DAY_SQL),
+    (ingest_jobs.access_log_ingest, log_sql.INGESTED_REQUESTS_SQL),
+    (ingest_jobs.client_traffic_upsert, log_sql.CLIENT_TRAFFIC_UPSERT_SQL),
+    (ingest_jobs.flight_table_ingest, flight_sql.FLIGHT_TABLE_PARTITIONS_SQL),
     (flight_jobs.flights_per_carrier, flight_sql.FLIGHTS_PER_CARRIER_SQL),
     (flight_jobs.airports_in_city, flight_sql.AIRPORTS_IN_CITY_SQL),
     (flight_jobs.airports_in_country, flight_sql.AIRPORTS_IN_COUNTRY_SQL),
