@@ -183,3 +183,8 @@ CLIENT_TRAFFIC_UPSERT_SQL = f"""WITH {_INGESTED}
 SELECT ip, count(*) AS requests, CAST(sum(bytes) AS BIGINT) AS total_bytes,
        min(event_date) AS first_date, max(event_date) AS last_date
 FROM requests GROUP BY ip"""
+
+HOURLY_WINDOWS_SQL = f"""WITH {_INGESTED}
+SELECT event_hour AS window_start, event_hour + INTERVAL 1 HOUR AS window_end, count(*) AS requests,
+       CAST(sum(bytes) AS BIGINT) AS total_bytes
+FROM requests GROUP BY event_hour"""
