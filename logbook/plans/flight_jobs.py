@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logbook.operators import flight_stats, flights
+from logbook.operators import flight_stats, flights, graph
 from logbook.sources.tables import flight_records, read_table
 
 
@@ -210,3 +210,22 @@ def approx_distinct_tails_per_carrier(spark: SparkSession, data_dir: str) -> Dat
 def approx_delay_quantiles_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate departure delay percentiles per origin."""
     return flight_stats.approx_delay_quantiles_by_airport(_clean(spark, data_dir))
+
+
+# Route network.
+
+
+def airport_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of airports on the route network, weighted by flights."""
+    return graph.pagerank(graph.route_weights(_clean(spark, data_dir)))
+
+
+def airport_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected groups of airports linked by flights in either direction."""
+    return graph.connected_components(graph.route_weights(_clean(spark, data_dir)))
+
+
+def hops_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fewest flights from the busiest departure airport to every reachable airport."""
+    legs = _clean(spark, data_dir).persist()
+    return graph.hops_from(graph.route_weights(legs), graph.busiest_origin(legs))
