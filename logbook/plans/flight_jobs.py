@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logbook.operators import flight_stats, flights, graph
+from logbook.operators import flight_stats, flights, graph, models
 from logbook.sources.tables import flight_records, read_table
 
 
@@ -229,3 +229,16 @@ def hops_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fewest flights from the busiest departure airport to every reachable airport."""
     legs = _clean(spark, data_dir).persist()
     return graph.hops_from(graph.route_weights(legs), graph.busiest_origin(legs))
+
+
+# Prediction.
+
+
+def cancellation_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on 2006-2007 to predict cancellation from schedule fields; ROC area on 2008."""
+    return models.cancellation_model(_clean(spark, data_dir))
+
+
+def late_arrival_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on 2006-2007 to predict arrivals 15+ minutes late; ROC area on 2008."""
+    return models.late_arrival_model(_clean(spark, data_dir))
