@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logbook.operators import flight_stats, flights, graph, models
-from logbook.sources.tables import flight_records, read_table
+from logbook.sources.tables import flight_records, read_table, spread
 
 
 def _legs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "flight_legs")
+    return spread(read_table(spark, data_dir, "flight_legs"))
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,14 +13,14 @@ from logbook.plans.access_ingest import IngestPaths, event_dates, ingest_access_
 from logbook.plans.flight_ingest import FlightTablePaths, ingest_flight_legs, partition_summary, read_flight_table
 from logbook.plans.traffic_upsert import current_traffic, upsert_day
 from logbook.plans.workspace import new_run_dir
-from logbook.sources.tables import read_table
+from logbook.sources.tables import read_table, spread
 
 
 def access_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load access_lines into a date-partitioned request table (and quarantine); return the table."""
     run = new_run_dir(spark, "access_log_ingest")
     paths = IngestPaths(requests=f"{run}/requests", quarantine=f"{run}/quarantine")
-    ingest_access_log(read_table(spark, data_dir, "access_lines"), paths)
+    ingest_access_log(spread(read_table(spark, data_dir, "access_lines")), paths)
     return read_requests(spark, paths)
 
 
@@ -28,7 +28,7 @@ def flight_table_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land flight_legs as a clean table partitioned by year and month; return rows per partition."""
     run = new_run_dir(spark, "flight_table_ingest")
     paths = FlightTablePaths(flights=f"{run}/flights", quarantine=f"{run}/quarantine")
-    ingest_flight_legs(read_table(spark, data_dir, "flight_legs"), paths)
+    ingest_flight_legs(spread(read_table(spark, data_dir, "flight_legs")), paths)
     return partition_summary(read_flight_table(spark, paths))
 
 
@@ -36,7 +36,7 @@ def client_traffic_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest access_lines, then merge each day's requests in date order into the client table."""
     run = new_run_dir(spark, "client_traffic_upsert")
     paths = IngestPaths(requests=f"{run}/requests", quarantine=f"{run}/quarantine")
-    ingest_access_log(read_table(spark, data_dir, "access_lines"), paths)
+    ingest_access_log(spread(read_table(spark, data_dir, "access_lines")), paths)
     requests = read_requests(spark, paths)
     table = f"{run}/client_traffic"
     for row in event_dates(requests).toLocalIterator():
@@ -46,4 +46,4 @@ def client_traffic_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_flight_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned on-time rows (dated, exact repeats once), without writing them."""
-    return clean_flight_legs(read_table(spark, data_dir, "flight_legs"))
+    return clean_flight_legs(spread(read_table(spark, data_dir, "flight_legs")))

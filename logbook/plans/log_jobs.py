@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logbook.operators import access, requests
-from logbook.sources.tables import read_table
+from logbook.sources.tables import read_table, spread
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "access_lines")
+    return spread(read_table(spark, data_dir, "access_lines"))
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
