@@ -1,8 +1,9 @@
 """Pattern loaders for quoted carrier and airport text files.
 
 These read each line as text and pick the fields out with one anchored
-regular expression, without unescaping anything.  The first line of a file is
-its header; any other line that does not match fails the job (or is dropped
+regular expression, without unescaping anything.  Each file's header line is
+recognised by its content (the column names) and dropped, wherever the file
+was split; any other line that does not match fails the job (or is dropped
 with ``on_malformed='drop'``).
 """
 
