@@ -10,7 +10,7 @@ a lost executor cost one iteration at most.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DAMPING = 0.85
@@ -78,52 +78,50 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels.join(sizes, "component").select("iata", "component", "component_size")
 
 
-def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-11, max_iter: int = 1000) -> DataFrame:
+def pagerank(
+    edges: DataFrame, damping: float = DAMPING, tol: float = 1e-11, max_iter: int = 1000, rounds_per_checkpoint: int = 10
+) -> DataFrame:
     """Weighted PageRank of the codes of ``edges`` (``src, dst, w``), self-loops excluded.
 
     r(v) = (1-d)/N + d * (sum over o->v of r(o) * w(o,v) / W(o) + D/N), where
     W(o) is o's outgoing weight and D the rank held by codes without outgoing
-    edges; ranks sum to 1.  Power iteration runs until the summed absolute
-    change of one round falls below ``tol``.  Each round's ranks (one row
-    per code) are checkpointed, which keeps every round's plan short, and its
-    dangling rank and change are read back in one small aggregation.
+    edges; ranks sum to 1.  Since every non-dangling code passes on all of its
+    rank, D = 1 - (total inflow), so a round is r(v) = (1 - d * total
+    inflow)/N + d * inflow(v): it reads the previous ranks once, and
+    ``rounds_per_checkpoint`` rounds are planned lazily between checkpoints.
+    Iteration stops when the summed absolute change across a checkpoint
+    interval falls below ``tol``.  The total inflow is a sum over one row per
+    code, so its single-partition window is bounded by the number of airports.
     Columns: iata, rank.
     """
     links = edges.filter(F.col("src") != F.col("dst"))
     out = links.groupBy("src").agg(F.sum("w").alias("out_w"))
-    share = (
-        links.join(out, "src")
-        .select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    share = links.join(out, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")).checkpoint()
+    nodes = (
+        links.select(F.col("src").alias("iata")).unionByName(links.select(F.col("dst").alias("iata"))).distinct().checkpoint()
     )
-    nodes = links.select(F.col("src").alias("iata")).unionByName(links.select(F.col("dst").alias("iata"))).distinct()
-    nodes = nodes.join(out.withColumnRenamed("src", "iata"), "iata", "left").select(
-        "iata", F.col("out_w").isNull().alias("dangling")
-    ).checkpoint()
     n = nodes.count()
     if n == 0:
-        share.unpersist()
         return nodes.select("iata", F.lit(0.0).alias("rank"))
-    ranks = nodes.select("iata", "dangling", F.lit(1.0 / n).alias("rank")).checkpoint()
-    dangling_mass = ranks.filter(F.col("dangling")).select(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
+    no_inflow = nodes.select("iata", F.lit(0.0).alias("inflow"))
+    ranks = nodes.select("iata", F.lit(1.0 / n).alias("rank")).checkpoint()
+    previous = ranks
     for i in range(1, max_iter + 1):
-        flow = share.join(ranks.select(F.col("iata").alias("src"), "rank"), "src").groupBy(F.col("dst").alias("iata")).agg(
-            F.sum(F.col("rank") * F.col("p")).alias("inflow")
+        passed = share.join(ranks.withColumnRenamed("iata", "src"), "src").select(
+            F.col("dst").alias("iata"), (F.col("rank") * F.col("p")).alias("inflow")
         )
-        new_rank = F.lit((1.0 - damping) / n) + F.lit(damping) * (
-            F.coalesce(F.col("inflow"), F.lit(0.0)) + F.lit(dangling_mass / n)
+        inflow = no_inflow.unionByName(passed).groupBy("iata").agg(F.sum("inflow").alias("inflow"))
+        total = F.sum("inflow").over(Window.partitionBy())
+        ranks = inflow.select(
+            "iata", ((F.lit(1.0) - F.lit(damping) * total) / F.lit(n) + F.lit(damping) * F.col("inflow")).alias("rank")
         )
-        updated = ranks.join(flow, "iata", "left").select(
-            "iata", "dangling", new_rank.alias("rank"), F.abs(new_rank - F.col("rank")).alias("delta")
-        )
-        updated = updated.checkpoint()
-        stats = updated.agg(
-            F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)).alias("d"),
-            F.sum("delta").alias("change"),
-        ).first()
-        ranks = updated.drop("delta")
-        dangling_mass = stats["d"]
-        if stats["change"] < tol:
+        if i % rounds_per_checkpoint and i != max_iter:
+            continue
+        ranks = ranks.checkpoint()
+        change = ranks.join(previous.withColumnRenamed("rank", "old"), "iata").select(
+            F.sum(F.abs(F.col("rank") - F.col("old")))
+        ).first()[0]
+        previous = ranks
+        if change < tol:
             break
-    share.unpersist()
     return ranks.select("iata", "rank")
