@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logbook.operators.access import format_traffic_report, parse_access_log
@@ -24,20 +24,19 @@ def client_traffic_with_browsers(requests: DataFrame) -> DataFrame:
 def run_log_report(spark: SparkSession, src: str, dst: str, on_malformed: str = "fail") -> DataFrame:
     """Read log text under ``src``, write the per-client report under ``dst``, return browser counts.
 
-    One pass over the input: lines are parsed, aggregated per client together
-    with per-client browser counts, and the family totals are observed on the
-    aggregated rows as the report is written.  The report is headerless text,
-    one ``ip,total,mean`` line per client.  An existing ``dst`` fails the job
-    before any work; a malformed line fails it unless ``on_malformed='drop'``.
+    One pass over the input: lines are parsed and aggregated per client
+    together with per-client browser counts, and that aggregate (one row per
+    client) is checkpointed to the shared checkpoint folder.  The report and
+    the family totals are both read from the checkpoint, so the input is
+    scanned once and a lost executor does not force a rescan.  The report is
+    headerless text, one ``ip,total,mean`` line per client.  A malformed line
+    fails the job before anything is written, unless ``on_malformed='drop'``;
+    an existing ``dst`` fails the write.
 
     Returns one row ``ie, firefox, other``.
     """
     requests = parse_access_log(read_log_lines(spark, src), on_malformed=on_malformed)
-    per_client = client_traffic_with_browsers(requests)
-    seen = Observation("browser_counts")
-    observed = per_client.observe(
-        seen, *[F.coalesce(F.sum(f"_{b}"), F.lit(0)).cast("long").alias(b) for b in FAMILIES]
-    )
-    write_report(format_traffic_report(observed), dst)
-    counts = seen.get
-    return spark.createDataFrame([tuple(int(counts[b]) for b in FAMILIES)], "ie long, firefox long, other long")
+    per_client = client_traffic_with_browsers(requests).checkpoint()
+    write_report(format_traffic_report(per_client), dst)
+    totals = per_client.agg(*[F.coalesce(F.sum(f"_{b}"), F.lit(0)).cast("long").alias(b) for b in FAMILIES]).first()
+    return spark.createDataFrame([tuple(int(totals[b]) for b in FAMILIES)], "ie long, firefox long, other long")
