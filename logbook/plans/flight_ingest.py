@@ -18,21 +18,22 @@ class FlightTablePaths:
     quarantine: str
 
 
-def ingest_flight_legs(legs: DataFrame, paths: FlightTablePaths, slices_per_month: int = 16) -> None:
+def ingest_flight_legs(legs: DataFrame, paths: FlightTablePaths) -> None:
     """Write dated rows, each exact repeat once, partitioned by year and month.
 
     Rows without a full date go to the quarantine.  Deduplication shuffles on
-    the whole row with map-side partial aggregation; the result is then
-    spread over ``slices_per_month`` hash slices of each month, so a busy
-    month is written by several tasks and each task writes few partitions.
-    Partitions present in the input replace their old contents (dynamic
-    partition overwrite), so a rerun replaces rather than appends, and rows
-    delivered late land in their own month.
+    the whole row with map-side partial aggregation, so a row repeated very
+    many times is collapsed before it moves.  The distinct rows are then
+    range-partitioned on (year, month, hash of the row): the sampled range
+    bounds give a busy month as many writer tasks as its size needs, and each
+    task writes files for only one or two months.  Partitions present in the
+    input replace their old contents (dynamic partition overwrite), so a rerun
+    replaces rather than appends, and rows delivered late land in their own
+    month.
     """
     clean = clean_flight_legs(legs)
-    cols = clean.columns
-    sliced = clean.withColumn("_slice", F.pmod(F.xxhash64(*cols), F.lit(slices_per_month)))
-    laid_out = sliced.repartition("year", "month", "_slice").drop("_slice")
+    keyed = clean.withColumn("_row_hash", F.xxhash64(*clean.columns))
+    laid_out = keyed.repartitionByRange("year", "month", "_row_hash").drop("_row_hash")
     (
         laid_out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
