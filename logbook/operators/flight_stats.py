@@ -294,8 +294,10 @@ def aircraft_turnarounds(legs: DataFrame) -> DataFrame:
     arrived.  Columns: tail_num, arrival_airport, arrived_at_minute,
     next_departure_minute, next_origin, ground_minutes, same_airport.
 
-    Ordered per aircraft in a window: an aircraft flies a few flights a day,
-    so a window partition grows with the time span, not with the data.
+    Pairs are found within (aircraft, scheduled day) windows; the last flight
+    of a day is paired with the first flight of the aircraft's next flying
+    day through a one-row-per-day summary.  No window therefore holds more
+    than one aircraft-day of flights, and the summary grows with days flown.
     """
     done = legs.filter(
         (F.col("cancelled") == 0) & (F.col("diverted") == 0) & F.col("tail_num").isNotNull()
@@ -307,18 +309,38 @@ def aircraft_turnarounds(legs: DataFrame) -> DataFrame:
     arr = F.when(F.col("arr_time") < F.col("dep_time"), arr_same_day + 1440).otherwise(arr_same_day)
     timed = done.select(
         "tail_num", "origin", "dest",
+        F.unix_date(date).alias("_day"),
         _local_minutes(date, F.col("crs_dep_time")).alias("_sched"),
         dep.alias("_dep"), arr.alias("_arr"),
     )
-    w = Window.partitionBy("tail_num").orderBy("_sched", "_dep", "origin", "dest")
+    order = ["_sched", "_dep", "origin", "dest", "_arr"]
+    in_day = Window.partitionBy("tail_num", "_day").orderBy(*order)
     paired = timed.select(
+        "*",
+        F.lead("_dep").over(in_day).alias("_next_dep"),
+        F.lead("origin").over(in_day).alias("_next_origin"),
+    )
+    first_of_day = timed.groupBy("tail_num", "_day").agg(
+        F.min(F.struct(*[F.col(c) for c in order])).alias("_first")
+    )
+    days = Window.partitionBy("tail_num").orderBy("_day")
+    next_day_first = first_of_day.select(
+        "tail_num",
+        "_day",
+        F.lead(F.col("_first._dep")).over(days).alias("_bridge_dep"),
+        F.lead(F.col("_first.origin")).over(days).alias("_bridge_origin"),
+    )
+    joined = paired.join(next_day_first, ["tail_num", "_day"])
+    next_dep = F.coalesce(F.col("_next_dep"), F.col("_bridge_dep"))
+    next_origin = F.when(F.col("_next_dep").isNotNull(), F.col("_next_origin")).otherwise(F.col("_bridge_origin"))
+    result = joined.select(
         "tail_num",
         F.col("dest").alias("arrival_airport"),
         F.col("_arr").alias("arrived_at_minute"),
-        F.lead("_dep").over(w).alias("next_departure_minute"),
-        F.lead("origin").over(w).alias("next_origin"),
+        next_dep.alias("next_departure_minute"),
+        next_origin.alias("next_origin"),
     ).filter(F.col("next_departure_minute").isNotNull())
-    return paired.select(
+    return result.select(
         "*",
         (F.col("next_departure_minute") - F.col("arrived_at_minute")).alias("ground_minutes"),
         (F.col("next_origin") == F.col("arrival_airport")).alias("same_airport"),

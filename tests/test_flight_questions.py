@@ -95,3 +95,23 @@ def test_least_busy_carrier_missing_from_list_gives_no_row(spark):
 def test_movements_are_two_per_flight(spark):
     f = flights_df(spark, [(2007, 1, 1, "AA", "X", "X"), (2007, 1, 1, "AA", "X", "Y")])
     assert q.airport_movements(f).count() == 4
+
+
+def test_turnarounds_pair_consecutive_flights_across_days(spark):
+    from logbook.operators.flight_stats import aircraft_turnarounds
+
+    cols = "year int, month int, day_of_month int, tail_num string, origin string, dest string, crs_dep_time int, dep_time int, arr_time int, cancelled int, diverted int"
+    rows = [
+        (2007, 1, 1, "N1", "A", "B", 800, 805, 1000, 0, 0),
+        (2007, 1, 1, "N1", "B", "C", 1100, 1110, 1300, 0, 0),
+        (2007, 1, 1, "N1", "C", "D", 2300, 2310, 130, 0, 0),  # lands after midnight
+        (2007, 1, 3, "N1", "D", "A", 600, 600, 800, 0, 0),
+        (2007, 1, 2, "N1", "X", "Y", 900, None, None, 1, 0),  # cancelled, skipped
+        (2007, 1, 1, "N2", "A", "B", 800, 800, 900, 0, 0),
+    ]
+    df = spark.createDataFrame(rows, cols)
+    got = sorted(
+        (r.tail_num, r.arrival_airport, r.ground_minutes, r.same_airport) for r in aircraft_turnarounds(df).collect()
+    )
+    # B: 10:00 -> 11:10 is 70; C: 13:00 -> 23:10 is 610; D: 01:30 on the 2nd -> 06:00 on the 3rd is 1710
+    assert got == [("N1", "B", 70, True), ("N1", "C", 610, True), ("N1", "D", 1710, True)]
