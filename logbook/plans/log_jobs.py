@@ -15,15 +15,17 @@ from logbook.sources.tables import read_table, spread
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "access_lines"))
+    return read_table(spark, data_dir, "access_lines")
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    # The first-delivery shuffle already spreads the lines before they are parsed.
     return access.ingested_requests(_lines(spark, data_dir))
 
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return access.parse_access_log(_lines(spark, data_dir), on_malformed="drop")
+    # Parsing runs straight on the scan, so a scan in few splits is spread first.
+    return access.parse_access_log(spread(_lines(spark, data_dir)), on_malformed="drop")
 
 
 def parsed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +50,7 @@ def browser_family_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored line that fails the log grammar, re-deliveries included."""
-    return access.malformed_lines(_lines(spark, data_dir))
+    return access.malformed_lines(spread(_lines(spark, data_dir)))
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
