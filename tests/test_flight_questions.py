@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from logbook.operators import flights as q
 
+# Flights, carriers and airports below are made up for the tests.
 FLIGHT_SCHEMA = "year int, month int, day int, carrier_code string, origin string, dest string"
 AIRPORT_SCHEMA = "iata string, airport string, city string, state string, country string, lat double, long double"
 

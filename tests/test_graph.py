@@ -8,6 +8,7 @@ import numpy as np
 
 from logbook.operators import graph
 
+# Made up for the tests.
 # Directed flights (origin, dest), with repeats as weights, a self-loop, a
 # dangling code (E has no departures) and a separate pair (X <-> Y).
 FLIGHTS = [("A", "B")] * 3 + [("B", "C"), ("C", "A"), ("A", "C"), ("C", "E"), ("D", "D"), ("D", "A"), ("X", "Y")]

@@ -16,6 +16,9 @@ from logbook.sources import (
 )
 
 
+# File contents below are made up for the tests; some lines are malformed on purpose.
+
+
 def write(folder: str, name: str, text: str) -> str:
     os.makedirs(folder, exist_ok=True)
     with open(os.path.join(folder, name), "w", encoding="utf-8") as f:

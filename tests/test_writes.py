@@ -12,6 +12,7 @@ from logbook.plans.access_ingest import IngestPaths, ingest_access_log, ingest_i
 from logbook.plans.flight_ingest import FlightTablePaths, ingest_flight_legs, read_flight_table
 from logbook.plans.traffic_upsert import current_traffic, upsert_day
 
+# Log lines below are made up for the tests; "junk" is malformed on purpose.
 LINE_SCHEMA = "file_name string, line_no long, received_at timestamp, value string"
 
 
