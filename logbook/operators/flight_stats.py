@@ -147,7 +147,10 @@ def airport_month_over_month(legs: DataFrame) -> DataFrame:
     """
     monthly = movements(legs, "year", "month").groupBy("iata", "year", "month").agg(_n().alias("movements"))
     indexed = monthly.withColumn("_m", F.col("year") * 12 + F.col("month") - 1)
-    first_month = legs.select(F.min(F.col("year") * 12 + F.col("month") - 1)).scalar()
+    # Every flight has movements in its own month, so the earliest month with
+    # movements is the earliest month of any flight; reading it from the
+    # monthly counts reuses their shuffle.
+    first_month = indexed.select(F.min("_m")).scalar()
     previous = F.sum("movements").over(Window.partitionBy("iata").orderBy("_m").rangeBetween(-1, -1))
     prev = F.when(F.col("_m") == first_month, F.lit(None).cast("long")).otherwise(
         F.coalesce(previous, F.lit(0).cast("long"))

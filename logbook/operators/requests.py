@@ -221,9 +221,10 @@ def heavy_hitter_clients(requests: DataFrame, share: float = 0.01) -> DataFrame:
     """Clients sending at least ``share`` of all requests, with their request counts.
 
     Counts are exact: the per-client counts are one partially aggregated pass,
-    and the total is a scalar subquery, so nothing but the answer reaches the
-    driver.  Columns: ip, requests_estimate.
+    and the total is a scalar subquery summing those counts, which reuses the
+    per-client shuffle instead of reading the requests again.  Nothing but the
+    answer reaches the driver.  Columns: ip, requests_estimate.
     """
     per_client = requests.groupBy("ip").agg(_n().alias("requests_estimate"))
-    total = requests.select(_n()).scalar()
+    total = per_client.select(F.sum("requests_estimate")).scalar()
     return per_client.filter(F.col("requests_estimate") >= total * F.lit(share))
