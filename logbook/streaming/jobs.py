@@ -17,7 +17,11 @@ from pyspark.sql.streaming import StreamingQuery
 from logbook.operators.access import POSITION, first_deliveries, parse_access_log, typed_requests
 from logbook.operators.requests import SESSION_GAP_SECONDS
 from logbook.plans.access_ingest import IngestPaths, ingest_increment
-from logbook.streaming.tables import BUCKET, read_keyed, try_read, upsert_by_key
+from logbook.streaming.tables import BUCKET, bucket_of, try_read, upsert_by_key
+
+
+# Hash buckets of the per-client session tables.
+CLIENT_BUCKETS = 64
 
 
 def _writer(stream: DataFrame, checkpoint: str, available_now: bool, trigger_interval: str):
@@ -165,12 +169,17 @@ def start_sessions(
     ``sessions_table``.
     """
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        upsert_by_key(batch, slices_table, ["ip", "slice"])
+        # Slices are bucketed by client, so rebuilding a client's sessions
+        # reads only the buckets of the clients this micro-batch touched.
+        upsert_by_key(batch, slices_table, ["ip", "slice"], buckets=CLIENT_BUCKETS, bucket_by=["ip"])
         spark = batch.sparkSession
-        touched = batch.select("ip").distinct()
-        slices = read_keyed(spark, slices_table).join(touched, "ip", "left_semi")
+        touched = batch.select("ip").distinct().withColumn(BUCKET, bucket_of(["ip"], CLIENT_BUCKETS))
+        stored = spark.read.parquet(slices_table)
+        slices = stored.join(touched.select(BUCKET).distinct(), BUCKET, "left_semi").join(
+            touched.select("ip"), "ip", "left_semi"
+        ).drop(BUCKET)
         rebuilt = sessions_of(slices, gap_seconds)
-        replace_clients(rebuilt, touched, sessions_table)
+        replace_clients(rebuilt, touched.select("ip"), sessions_table)
 
     stream = session_slices(lines, gap_seconds)
     return _writer(stream, checkpoint, available_now, trigger_interval).outputMode("update").foreachBatch(merge).start()
@@ -197,15 +206,12 @@ def sessions_of(slices: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> Da
 def replace_clients(sessions: DataFrame, touched: DataFrame, table: str) -> None:
     """Replace every session of the touched clients in ``table`` (bucketed by ip)."""
     spark = sessions.sparkSession
-    buckets = 16
-    fresh = sessions.withColumn(BUCKET, F.pmod(F.xxhash64("ip"), F.lit(buckets)))
+    fresh = sessions.withColumn(BUCKET, bucket_of(["ip"], CLIENT_BUCKETS))
     existing = try_read(spark, table)
     if existing is None:
         merged = fresh
     else:
-        hit = fresh.select(BUCKET).distinct().unionByName(
-            touched.select(F.pmod(F.xxhash64("ip"), F.lit(buckets)).alias(BUCKET))
-        ).distinct()
+        hit = touched.select(bucket_of(["ip"], CLIENT_BUCKETS).alias(BUCKET)).distinct()
         kept = existing.join(hit, BUCKET, "left_semi").join(touched, "ip", "left_anti")
         merged = kept.unionByName(fresh.select(*kept.columns))
     merged = merged.checkpoint()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BUCKET = "_bucket"
@@ -25,17 +25,24 @@ def try_read(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def upsert_by_key(updates: DataFrame, path: str, keys: list[str], buckets: int = 16) -> None:
+def bucket_of(cols: list[str], buckets: int) -> Column:
+    """The hash bucket a row's ``cols`` fall in."""
+    return F.pmod(F.xxhash64(*cols), F.lit(buckets))
+
+
+def upsert_by_key(
+    updates: DataFrame, path: str, keys: list[str], buckets: int = 64, bucket_by: list[str] | None = None
+) -> None:
     """Replace or insert ``updates`` rows by ``keys`` in the table at ``path``.
 
-    The table is partitioned by a hash bucket of the keys; only buckets the
-    updates touch are read and rewritten (dynamic partition overwrite).  The
-    merged buckets are checkpointed before the overwrite, since they are
-    computed from the files being replaced.  Applying the same updates twice
-    gives the same table.
+    The table is partitioned by a hash bucket of ``bucket_by`` (the keys by
+    default); only buckets the updates touch are read and rewritten (dynamic
+    partition overwrite).  The merged buckets are checkpointed before the
+    overwrite, since they are computed from the files being replaced.
+    Applying the same updates twice gives the same table.
     """
     spark = updates.sparkSession
-    updates = updates.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)))
+    updates = updates.withColumn(BUCKET, bucket_of(bucket_by or keys, buckets))
     existing = try_read(spark, path)
     if existing is None:
         merged = updates
