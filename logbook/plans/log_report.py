@@ -31,12 +31,25 @@ def run_log_report(spark: SparkSession, src: str, dst: str, on_malformed: str =
     scanned once and a lost executor does not force a rescan.  The report is
     headerless text, one ``ip,total,mean`` line per client.  A malformed line
     fails the job before anything is written, unless ``on_malformed='drop'``;
-    an existing ``dst`` fails the write.
+    an existing ``dst`` is refused before any work starts.
 
     Returns one row ``ie, firefox, other``.
     """
+    if _path_exists(spark, dst):
+        raise FileExistsError(f"report path already exists: {dst}")
     requests = parse_access_log(read_log_lines(spark, src), on_malformed=on_malformed)
     per_client = client_traffic_with_browsers(requests).checkpoint()
     write_report(format_traffic_report(per_client), dst)
     totals = per_client.agg(*[F.coalesce(F.sum(f"_{b}"), F.lit(0)).cast("long").alias(b) for b in FAMILIES]).first()
     return spark.createDataFrame([tuple(int(totals[b]) for b in FAMILIES)], "ie long, firefox long, other long")
+
+
+def _path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything exists at ``path`` (listing it as text reads no data)."""
+    try:
+        spark.read.text(path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return False
+        raise
+    return True
