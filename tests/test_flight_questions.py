@@ -116,3 +116,42 @@ def test_turnarounds_pair_consecutive_flights_across_days(spark):
     )
     # B: 10:00 -> 11:10 is 70; C: 13:00 -> 23:10 is 610; D: 01:30 on the 2nd -> 06:00 on the 3rd is 1710
     assert got == [("N1", "B", 70, True), ("N1", "C", 610, True), ("N1", "D", 1710, True)]
+
+
+def test_turnarounds_match_a_per_aircraft_sort(spark):
+    import duckdb
+
+    from logbook.operators.flight_stats import aircraft_turnarounds, clean_flight_legs
+    from logbook.sources.tables import read_table
+    from tests.conftest import data_root
+
+    d = f"{data_root()}/sf0.01"
+    got = sorted(
+        (r.tail_num, r.arrived_at_minute, r.next_departure_minute, r.next_origin)
+        for r in aircraft_turnarounds(clean_flight_legs(read_table(spark, d, "flight_legs"))).collect()
+    )
+    # Brute force: every completed flight of an aircraft, in scheduled order, paired with the next one.
+    rows = duckdb.sql(f"""
+        WITH done AS (
+            SELECT DISTINCT * FROM '{d}/flight_legs.parquet'
+            WHERE year IS NOT NULL AND month IS NOT NULL AND day_of_month IS NOT NULL
+        ), timed AS (
+            SELECT tail_num, origin, dest,
+                   (make_date(year, month, day_of_month) - DATE '1970-01-01') * 1440 AS base,
+                   crs_dep_time, dep_time, arr_time
+            FROM done
+            WHERE cancelled = 0 AND diverted = 0 AND tail_num IS NOT NULL
+              AND dep_time IS NOT NULL AND arr_time IS NOT NULL
+        ), minutes AS (
+            SELECT tail_num, origin, dest,
+                   base + (crs_dep_time // 100) * 60 + crs_dep_time % 100 AS sched,
+                   base + (dep_time // 100) * 60 + dep_time % 100 AS dep,
+                   base + (arr_time // 100) * 60 + arr_time % 100 + CASE WHEN arr_time < dep_time THEN 1440 ELSE 0 END AS arr
+            FROM timed
+        )
+        SELECT tail_num, arr, lead(dep) OVER w AS next_dep, lead(origin) OVER w AS next_origin
+        FROM minutes
+        WINDOW w AS (PARTITION BY tail_num ORDER BY sched, dep, origin, dest, arr)
+    """).fetchall()
+    expected = sorted((t, a, n, o) for t, a, n, o in rows if n is not None)
+    assert got == expected
