@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from logbook.operators.access import POSITION, first_deliveries, parse_access_log, typed_requests
 from logbook.operators.requests import SESSION_GAP_SECONDS
 from logbook.plans.access_ingest import IngestPaths, ingest_increment
-from logbook.streaming.tables import BUCKET, bucket_of, try_read, upsert_by_key
+from logbook.streaming.tables import BUCKET, append_by_file, bucket_of, new_positions, try_read, upsert_by_key
 
 
 # Hash buckets of the per-client session tables.
@@ -224,20 +224,23 @@ def start_first_deliveries(
     """Pass each file position once, at its first delivery, appending to ``table``.
 
     Each micro-batch is resolved exactly (earliest delivery, then smallest
-    text) and positions already in ``table`` are skipped, so re-deliveries
-    however late, and replays of a batch after a failure, add nothing.
+    text), and positions already in ``table`` are skipped, so re-deliveries
+    however late, and replays of a batch after a failure, add nothing.  The
+    table is partitioned by a hash bucket of the file name, so the check reads
+    only the key columns of the buckets the micro-batch's files fall in.
+    Read it with :func:`read_first_deliveries`.
     """
     def append_new(batch: DataFrame, _batch_id: int) -> None:
-        spark = batch.sparkSession
-        first = first_deliveries(batch)
-        stored = try_read(spark, table)
-        if stored is not None:
-            first = first.join(stored.select(*POSITION), POSITION, "left_anti")
-        first.write.mode("append").parquet(table)
+        append_by_file(new_positions(first_deliveries(batch), table, POSITION), table)
 
     return _writer(lines, checkpoint, available_now, trigger_interval).foreachBatch(append_new).start()
 
 
+def read_first_deliveries(spark, table: str) -> DataFrame:
+    """The table kept by :func:`start_first_deliveries`: file_name, line_no, received_at, value."""
+    return spark.read.parquet(table).select(*POSITION, "received_at", "value")
+
+
 def start_incremental_ingest(
     lines: DataFrame, paths: IngestPaths, checkpoint: str, available_now: bool = True, trigger_interval: str = "1 minute"
 ) -> StreamingQuery:

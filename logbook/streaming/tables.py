@@ -64,3 +64,29 @@ def upsert_by_key(
 def read_keyed(spark: SparkSession, path: str) -> DataFrame:
     """A table kept by :func:`upsert_by_key`, without its bucket column."""
     return spark.read.parquet(path).drop(BUCKET)
+
+
+# Hash buckets of tables keyed by log file positions.
+FILE_BUCKETS = 256
+
+
+def new_positions(batch: DataFrame, table: str, key: list[str], file_col: str = "file_name") -> DataFrame:
+    """Rows of ``batch`` whose ``key`` is not yet in ``table`` (partitioned by file-name bucket).
+
+    Only the buckets of files present in ``batch`` are read, and only their
+    key columns: new deliveries concern the files being written now, so a
+    micro-batch reads a small slice of the table however long the history
+    grows.
+    """
+    spark = batch.sparkSession
+    stored = try_read(spark, table)
+    if stored is None:
+        return batch
+    touched = batch.select(bucket_of([file_col], FILE_BUCKETS).alias(BUCKET)).distinct()
+    seen = stored.join(touched, BUCKET, "left_semi").select(*key)
+    return batch.join(seen, key, "left_anti")
+
+
+def append_by_file(rows: DataFrame, table: str, file_col: str = "file_name") -> None:
+    """Append ``rows`` to ``table``, partitioned by the hash bucket of the file name."""
+    rows.withColumn(BUCKET, bucket_of([file_col], FILE_BUCKETS)).write.mode("append").partitionBy(BUCKET).parquet(table)
