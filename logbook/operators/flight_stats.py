@@ -204,6 +204,31 @@ def top_routes(legs: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("rank", "airport_a", "airport_b", "flights")
 
 
+def carrier_route_overlap(legs: DataFrame) -> DataFrame:
+    """Directed routes flown by more than one carrier, with the leading carrier's share.
+
+    Columns: origin, dest, carriers (distinct carrier codes on the route),
+    flights, top_carrier (most flights, ties by smallest code) and top_share
+    (its flights over the route's).  Flights are counted per (route,
+    carrier) first, so a busy route is reduced to one row per carrier before
+    it is ranked.
+    """
+    per_carrier = legs.groupBy("origin", "dest", F.col("unique_carrier").alias("carrier")).agg(_n().alias("n"))
+    per_route = per_carrier.groupBy("origin", "dest").agg(
+        _n().alias("carriers"),
+        F.sum("n").alias("flights"),
+        F.min(F.struct((-F.col("n")).alias("neg"), F.col("carrier").alias("code"))).alias("_top"),
+    )
+    return per_route.filter(F.col("carriers") > 1).select(
+        "origin",
+        "dest",
+        "carriers",
+        "flights",
+        F.col("_top.code").alias("top_carrier"),
+        ((-F.col("_top.neg")) / F.col("flights")).alias("top_share"),
+    )
+
+
 def carrier_on_time_rate(legs: DataFrame) -> DataFrame:
     """Share of each carrier's completed flights that arrived less than 15 minutes late."""
     completed = legs.filter((F.col("cancelled") == 0) & (F.col("diverted") == 0) & F.col("arr_delay").isNotNull())

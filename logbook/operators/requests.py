@@ -115,9 +115,7 @@ def status_browser_rollup(requests: DataFrame) -> DataFrame:
 
     One ``rollup`` pass; ``level`` is 'browser_status', 'browser' or 'all'.
     """
-    classed = requests.select(
-        "browser", F.concat(F.substring(F.col("status").cast("string"), 1, 1), F.lit("xx")).alias("status_class"), "bytes"
-    )
+    classed = requests.select("browser", status_class(F.col("status")).alias("status_class"), "bytes")
     rolled = classed.rollup("browser", "status_class").agg(
         _n().alias("requests"), _bytes_sum().alias("total_bytes"), F.grouping_id().alias("_g")
     )
@@ -129,6 +127,21 @@ def status_browser_rollup(requests: DataFrame) -> DataFrame:
     return rolled.select(level.alias("level"), "browser", "status_class", "requests", "total_bytes")
 
 
+def status_class(status: Column) -> Column:
+    """'2xx', '4xx' and so on: the status's first digit followed by 'xx'."""
+    return F.concat(F.substring(status.cast("string"), 1, 1), F.lit("xx"))
+
+
+def daily_status_trend(requests: DataFrame) -> DataFrame:
+    """Requests and bytes per UTC day per status class: ``event_date, status_class, requests, total_bytes``.
+
+    Shows error bursts across days at a glance; one partially aggregated pass.
+    """
+    return requests.groupBy("event_date", status_class(F.col("status")).alias("status_class")).agg(
+        _n().alias("requests"), _bytes_sum().alias("total_bytes")
+    )
+
+
 def top_clients_per_day(requests: DataFrame, k: int = 3, salts: int = 32) -> DataFrame:
     """The k busiest clients by requests on each UTC day: ``event_date, rank, ip, requests``.
 

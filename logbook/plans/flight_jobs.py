@@ -167,6 +167,11 @@ def top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return flight_stats.top_routes(_clean(spark, data_dir))
 
 
+def carrier_route_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routes flown by more than one carrier, with the leading carrier's share."""
+    return flight_stats.carrier_route_overlap(_clean(spark, data_dir))
+
+
 def carrier_on_time_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of completed flights arriving under 15 minutes late, per carrier."""
     return flight_stats.carrier_on_time_rate(_clean(spark, data_dir))

@@ -219,3 +219,13 @@ FROM clean GROUP BY origin"""
 
 FLIGHT_TABLE_PARTITIONS_SQL = f"""WITH {_CLEAN}
 SELECT year, month, count(*) AS rows FROM clean GROUP BY year, month"""
+
+CARRIER_ROUTE_OVERLAP_SQL = f"""WITH {_CLEAN},
+per_carrier AS (SELECT origin, dest, unique_carrier AS carrier, count(*) AS n FROM clean GROUP BY 1, 2, 3),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY origin, dest ORDER BY n DESC, carrier) AS rn,
+                  count(*) OVER (PARTITION BY origin, dest) AS carriers,
+                  sum(n) OVER (PARTITION BY origin, dest) AS flights
+           FROM per_carrier)
+SELECT origin, dest, carriers, CAST(flights AS BIGINT) AS flights, carrier AS top_carrier,
+       CAST(n AS DOUBLE) / flights AS top_share
+FROM ranked WHERE rn = 1 AND carriers > 1"""

@@ -131,3 +131,8 @@ def approx_bytes_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def heavy_hitter_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clients sending at least 1% of all requests (first deliveries)."""
     return requests.heavy_hitter_clients(_requests(spark, data_dir))
+
+
+def daily_status_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests and bytes per UTC day per status class (first deliveries)."""
+    return requests.daily_status_trend(_requests(spark, data_dir))

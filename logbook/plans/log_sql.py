@@ -188,3 +188,8 @@ HOURLY_WINDOWS_SQL = f"""WITH {_INGESTED}
 SELECT event_hour AS window_start, event_hour + INTERVAL 1 HOUR AS window_end, count(*) AS requests,
        CAST(sum(bytes) AS BIGINT) AS total_bytes
 FROM requests GROUP BY event_hour"""
+
+DAILY_STATUS_TREND_SQL = f"""WITH {_INGESTED}
+SELECT event_date, substr(CAST(status AS VARCHAR), 1, 1) || 'xx' AS status_class, count(*) AS requests,
+       CAST(sum(bytes) AS BIGINT) AS total_bytes
+FROM requests GROUP BY 1, 2"""

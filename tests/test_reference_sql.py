@@ -26,6 +26,7 @@ CASES = [
     (log_jobs.response_size_histogram, log_sql.RESPONSE_SIZE_HISTOGRAM_SQL),
     (log_jobs.status_browser_rollup, log_sql.STATUS_BROWSER_ROLLUP_SQL),
     (log_jobs.top_clients_per_day, log_sql.TOP_CLIENTS_PER_DAY_SQL),
+    (log_jobs.daily_status_trend, log_sql.DAILY_STATUS_TREND_SQL),
     (ingest_jobs.access_log_ingest, log_sql.INGESTED_REQUESTS_SQL),
     (ingest_jobs.client_traffic_upsert, log_sql.CLIENT_TRAFFIC_UPSERT_SQL),
     (ingest_jobs.flight_table_ingest, flight_sql.FLIGHT_TABLE_PARTITIONS_SQL),
@@ -54,6 +55,7 @@ CASES = [
     (flight_jobs.route_flights, flight_sql.ROUTE_FLIGHTS_SQL),
     (flight_jobs.top_routes, flight_sql.TOP_ROUTES_SQL),
     (flight_jobs.carrier_on_time_rate, flight_sql.CARRIER_ON_TIME_RATE_SQL),
+    (flight_jobs.carrier_route_overlap, flight_sql.CARRIER_ROUTE_OVERLAP_SQL),
     (flight_jobs.mean_delay_by_carrier_year, flight_sql.MEAN_DELAY_BY_CARRIER_YEAR_SQL),
     (flight_jobs.cancellations_by_code, flight_sql.CANCELLATIONS_BY_CODE_SQL),
     (flight_jobs.delay_cause_minutes_by_carrier, flight_sql.DELAY_CAUSE_MINUTES_BY_CARRIER_SQL),
