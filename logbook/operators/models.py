@@ -56,7 +56,7 @@ def _pipeline() -> Pipeline:
     assembler = VectorAssembler(
         inputCols=[f"{c}_oh" for c in categorical] + NUMERIC_FEATURES, outputCol="features", handleInvalid="keep"
     )
-    model = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001, elasticNetParam=0.0, maxIter=100, standardization=True)
+    model = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001, elasticNetParam=0.0, maxIter=30, standardization=True)
     return Pipeline(stages=[*indexers, encoder, assembler, model])
 
 
