@@ -44,5 +44,9 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     task, which leaves CPU-heavy per-row work (parsing log lines) on one core.
     Large inputs arrive in many splits and pass through unchanged.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as it is
+        return df
+    return df.repartition(target) if partitions < target else df
