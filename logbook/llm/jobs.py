@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logbook.llm.decontaminate import contaminated
+from logbook.llm.html_text import main_text
+from logbook.llm.licenses import scan_licenses
 from logbook.llm.packing import pack_sequences
+from logbook.llm.private_data import find_private_data
 from logbook.llm.quality import QualityModel, score_quality, train_quality_model
 from logbook.llm.simhash import near_duplicates
 from logbook.llm.token_files import read_token_files, write_token_files
@@ -65,3 +68,43 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that contain a passage of a benchmark item, word substitutions included."""
     return contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), ["doc_id"])
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page and its length in code points."""
+    return main_text(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def _joined(labels: Column) -> Column:
+    return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License labels of every document: by fixed phrases, and with those of similar notices added."""
+    found = scan_licenses(read_table(spark, data_dir, "documents"))
+    score = F.when(F.size("places") > 0, 1.0).otherwise(F.coalesce(F.array_max("notices.share"), F.lit(0.0)))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("places").cast("long").alias("n_base"),
+        F.array_min("places.start").alias("first_word"),
+        F.array_max("places.start").alias("last_word"),
+        _joined(F.col("places.label")).alias("base_labels"),
+        _joined(F.concat("places.label", "notices.label")).alias("labels"),
+        score.alias("score"),
+    )
+
+
+def private_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of every document: counts and checksum of what patterns find, and all spans."""
+    found = find_private_data(read_table(spark, data_dir, "documents"))
+
+    def text(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    kinds = F.array(*(F.lit(k) for k in ("email", "ip", "card", "phone", "secret")))
+    order = F.transform(F.concat("base", "more"), lambda s: F.struct(F.array_position(kinds, s["kind"]).alias("order"), s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
+    counts = [F.size(F.expr(f"filter(base, s -> s.kind = '{k}')")).cast("long").alias(f"n_{k}") for k in ("email", "ip", "card", "phone")]
+    return found.withColumn("spans", F.array_sort(order)).select(
+        "doc_id", *counts, F.sha2(text(F.col("base")), 256).alias("base_sha256"), text(F.col("spans")).alias("spans")
+    )
