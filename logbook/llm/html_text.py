@@ -46,7 +46,7 @@ class Node:
     __slots__ = ("aside", "children", "constant", "label", "main", "texts")
 
     def __init__(self, label: str, aside: bool = False, main: bool = False) -> None:
-        self.label, self.aside, self.main, self.constant = label, aside, main, False
+        self.label, self.aside, self.main, self.constant = label, aside, main, 0
         self.children: dict[str, Node] = {}
         self.texts: list[str] = []
 
@@ -147,7 +147,9 @@ def tree_matching(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
 def induce_wrapper(pages: list[str]) -> dict | None:
     """The host's tree, with each node marked whose text is constant; null with too few pages to compare.
 
-    A node is constant if most pages have nothing there that no other page has.
+    A node is constant (1) if most pages have nothing there that no other page has.  It is always so (2) if
+    five pages or more have the very same text there; only this counts inside a declared article, whose
+    opening words may well recur.
 
     Pages that share over half of their text with an earlier one are copies and say nothing about the template.
     """
@@ -170,8 +172,9 @@ def induce_wrapper(pages: list[str]) -> dict | None:
     def packed(node: Node) -> dict:
         own = texts.get(id(node), [])
         pages_with = Counter(t for page in own for t in set(page))
-        constant = sum(all(pages_with[t] > 1 for t in page) for page in own)
-        return {"label": node.label, "constant": 2 * constant > len(own), "children": [packed(c) for c in node.children.values()]}
+        constant = 2 * sum(all(pages_with[t] > 1 for t in page) for page in own) > len(own)
+        always = len(own) == len(trees) >= 5 and all(page == own[0] for page in own)
+        return {"label": node.label, "constant": constant + always, "children": [packed(c) for c in node.children.values()]}
 
     return packed(base)
 
@@ -190,7 +193,7 @@ def _unpacked(wrapper: dict) -> Node:
 def extract(html: str, wrapper: Node | None) -> str:
     """The article's blocks, one a line.  Without an article or main element, all that is neither template nor aside."""
     root, blocks = parse_page(html)
-    template = {id(y) for x, y in tree_matching(wrapper, root)[1] if x.constant} if wrapper else set()
+    template = {id(y) for x, y in tree_matching(wrapper, root)[1] if x.constant > y.main} if wrapper else set()
     kept = [(n, t) for n, t in blocks if not n.aside and id(n) not in template]
     return "\n".join(t for n, t in kept if n.main) or "\n".join(t for _, t in kept)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from logbook.llm.decontaminate import contaminated
 from logbook.llm.html_text import main_text
 from logbook.llm.licenses import scan_licenses
+from logbook.llm.nearest import nearest_neighbours
 from logbook.llm.packing import pack_sequences
 from logbook.llm.private_data import find_private_data
 from logbook.llm.quality import QualityModel, score_quality, train_quality_model
@@ -50,9 +51,9 @@ HELD_OUT = F.expr("crc32(encode(cast(doc_id AS string), 'utf-8')) % 5 = 0")
 GOOD_FROM = 0.3
 
 
-def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
-    """The quality model of the stored labels, without the fifth of the documents that is held out."""
-    documents = read_table(spark, data_dir, "documents").select("doc_id", "text").where(~HELD_OUT)
+def quality_model(spark: SparkSession, documents: DataFrame, data_dir: str) -> QualityModel:
+    """The quality model of the stored labels, without the fifth of ``documents`` that is held out."""
+    documents = documents.select("doc_id", "text").where(~HELD_OUT)
     labels = read_table(spark, data_dir, "labels").select("doc_id", "quality")
     return train_quality_model(documents.join(labels, "doc_id").withColumn("order", F.xxhash64("doc_id")))
 
@@ -60,7 +61,7 @@ def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document; those from 0.3 on are predicted good."""
     documents = read_table(spark, data_dir, "documents")
-    return score_quality(documents, quality_model(spark, data_dir), ["doc_id"]).select(
+    return score_quality(documents, quality_model(spark, documents, data_dir), ["doc_id"]).select(
         "doc_id", F.coalesce(HELD_OUT, F.lit(False)).alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted")
     )
 
@@ -108,3 +109,9 @@ def private_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumn("spans", F.array_sort(order)).select(
         "doc_id", *counts, F.sha2(text(F.col("base")), 256).alias("base_sha256"), text(F.col("spans")).alias("spans")
     )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest other vectors of every vector whose id is divisible by 100."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"), 10).withColumn("rank", F.col("rank").cast("int"))

@@ -44,16 +44,17 @@ def fingerprint(text: str | None, shingle: int = 4) -> int:
     return int.from_bytes(np.packbits(counts * 2 > len(hashes)).tobytes(), "big")
 
 
-def fingerprints(documents: DataFrame, shingle: int = 4) -> DataFrame:
-    """doc_id and the fingerprint as a signed 64-bit ``print`` for every row."""
-    schema = pa.schema([("doc_id", pa.int64()), ("print", pa.int64())])
+def fingerprints(documents: DataFrame, shingle: int = 4, carry: tuple[str, ...] = ()) -> DataFrame:
+    """doc_id, the columns ``carry`` and the fingerprint as a signed 64-bit ``print`` for every row."""
+    columns = ["doc_id", *carry]
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             values = np.array([fingerprint(t, shingle) for t in batch.column("text").to_pylist()], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(values.view(np.int64))], schema=schema)
+            yield pa.RecordBatch.from_arrays([*map(batch.column, columns), pa.array(values.view(np.int64))], [*columns, "print"])
 
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(each, "doc_id long, print long")
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), *carry, "text")
+    return rows.mapInArrow(each, rows.drop("text").withColumn("print", F.lit(0).cast("long")).schema)
 
 
 class Forest:
@@ -162,23 +163,24 @@ def shards(prints: DataFrame, radius: int, shard_rows: int = SHARD_ROWS) -> Data
         large = saved(dealt.join(over, ["mask", "part"], "left_semi").where(~deep).select("mask", "print"), "simhash-large")
 
 
-def near_duplicates(documents: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
+def near_duplicates(documents: DataFrame, shingle: int = 4, radius: int = 4, carry: tuple[str, ...] = ()) -> DataFrame:
     """Every document's fingerprint and the smallest doc_id it is linked to, directly or over others.
 
     Documents link if their fingerprints differ in at most ``radius`` bits.  Needs ``doc_id`` and
-    ``text``; other columns are not read.  Null and empty texts have the fingerprint zero and link
+    ``text``; of the other columns only those in ``carry`` are read, and returned as they are.  Null and empty texts have the fingerprint zero and link
     like any other; repeated rows are kept.  A row with a null doc_id links others, but gives no
     component its name; the component is null if it has no other row.  An empty table gives no rows.
 
     Equal fingerprints are collapsed first, so exact copies cost nothing beyond that.
-    Columns: doc_id, print (64-bit, signed), component_id.
+    Columns: doc_id, ``carry``, print (64-bit, signed), component (the smallest fingerprint of the group)
+    and component_id.
     """
-    rows = saved(fingerprints(documents, shingle), "simhash")
+    rows = saved(fingerprints(documents, shingle, carry), "simhash")
     prints = saved(rows.groupBy("print").agg(F.min("doc_id").alias("first")), "simhash-prints")
     dealt = shards(prints, radius).repartition("mask", "part").sortWithinPartitions("mask", "part", "print")
     links = dealt.select("mask", "part", "print").mapInArrow(lambda batches: shard_links(batches, radius), "a long, b long")
     found = connected_components(links)
     groups = prints.join(found, prints["print"] == found["node"], "left").select("print", "first", F.coalesce("component", "print").alias("component"))
     names = groups.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = groups.join(names, "component").select("print", "component_id")
-    return rows.join(named, "print").select("doc_id", "print", "component_id")
+    named = groups.join(names, "component").select("print", "component", "component_id")
+    return rows.join(named, "print").select("doc_id", *carry, "print", "component", "component_id")
