@@ -15,7 +15,7 @@ from logbook.llm.packing import pack_sequences
 from logbook.llm.private_data import find_private_data
 from logbook.llm.quality import QualityModel, score_quality, train_quality_model
 from logbook.llm.simhash import near_duplicates
-from logbook.llm.token_files import read_token_files, write_token_files
+from logbook.llm.token_files import file_offsets, read_token_files, write_token_files
 from logbook.llm.tokens import token_pieces
 from logbook.plans.workspace import new_run_dir
 from logbook.sources.tables import read_table
@@ -36,9 +36,10 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start, number and checksum of each document's tokens, read back from the files written."""
     path = new_run_dir(spark, "token-files")
     write_token_files(read_table(spark, data_dir, "documents"), tokenizer_file(), path)
-    return read_token_files(spark, path).select(
-        "doc_id", "start", F.expr("length(ids) div 4").cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
-    )
+    length = F.expr("length(ids) div 4").cast("long").alias("n_tokens")
+    documents = read_token_files(spark, path).select("file", "file_start", "doc_id", length, F.crc32("ids").alias("ids_crc32"))
+    start = (F.col("before") + F.col("file_start")).alias("start")
+    return documents.join(file_offsets(spark, path), "file").select("doc_id", start, "n_tokens", "ids_crc32")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

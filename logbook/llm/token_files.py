@@ -95,22 +95,27 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, path: str, end_
     ranged.mapInArrow(to_parts, "value binary").select(F.col("value").cast("string")).write.option("lineSep", GAP.decode()).text(path)
 
 
+def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, TokenFile]]:
+    for batch in batches:
+        for name, content in zip(batch.column("path"), batch.column("content"), strict=True):
+            yield name.as_py(), TokenFile(content.as_buffer())
+
+
+def _files(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.format("binaryFile").load(path).where("length > 0").select("path", "content")
+
+
 def read_token_files(spark: SparkSession, path: str, doc_ids: list[int] | None = None) -> DataFrame:
     """Documents of the token files under ``path``; only frames of ``doc_ids`` are decompressed, if given.
 
-    Columns: file, place (within the file), doc_id, start (ids of all documents before it, over all
-    files in order) and ids (little-endian unsigned 32-bit).  Files without documents give no rows.
+    Columns: file, place (within the file), doc_id, file_start (ids before it in its file) and ids
+    (little-endian unsigned 32-bit).  Files without documents give no rows.
     """
     wanted = None if doc_ids is None else set(doc_ids)
-    schema = pa.schema([("file", pa.string()), ("place", pa.int64()), ("doc_id", pa.int64()), ("own_start", pa.int64()), ("ids", pa.binary())])
-
-    def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, TokenFile]]:
-        for batch in batches:
-            for name, content in zip(batch.column("path"), batch.column("content"), strict=True):
-                yield name.as_py(), TokenFile(content.as_buffer())
+    schema = pa.schema([("file", pa.string()), ("place", pa.int64()), ("doc_id", pa.int64()), ("file_start", pa.int64()), ("ids", pa.binary())])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name, file in opened(batches):
+        for name, file in _opened(batches):
             starts = np.cumsum(file.entries["plain"] // 4, dtype=np.int64) - file.entries["plain"] // 4
             places = [i for i, d in enumerate(file.doc_ids) if wanted is None or d in wanted]
             for i in range(0, len(places), 1000):
@@ -118,12 +123,15 @@ def read_token_files(spark: SparkSession, path: str, doc_ids: list[int] | None =
                 columns = [[name] * len(some), some, [file.doc_ids[k] for k in some], starts[some], [file.ids(k) for k in some]]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, schema.types, strict=True)], schema=schema)
 
+    return _files(spark, path).mapInArrow(read, "file string, place long, doc_id long, file_start long, ids binary")
+
+
+def file_offsets(spark: SparkSession, path: str) -> DataFrame:
+    """For each token file, how many ids all files before it hold: file, before."""
+
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name, file in opened(batches):
+        for name, file in _opened(batches):
             yield pa.RecordBatch.from_arrays([pa.array([name]), pa.array([int(file.entries["plain"].sum(dtype=np.int64)) // 4])], ["file", "total"])
 
-    files = spark.read.format("binaryFile").load(path).where("length > 0").select("path", "content")
     earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
-    before = files.mapInArrow(total, "file string, total long").select("file", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("before"))
-    documents = files.mapInArrow(read, "file string, place long, doc_id long, own_start long, ids binary")
-    return documents.join(before, "file").select("file", "place", "doc_id", (F.col("before") + F.col("own_start")).alias("start"), "ids")
+    return _files(spark, path).mapInArrow(total, "file string, total long").select("file", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("before"))

@@ -7,23 +7,23 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from logbook.llm.shared import slices
 
-#: Parts of a blank-free piece that the tokenizer's own splitting never merges: runs of letters,
-#: runs of other signs, one white-space character before a sign, and longer white space with what follows.
-PARTS = regex.compile(r"\p{L}+|[^\s\p{L}]+|(?<!\s)\s(?=\S)|\s+(?:\p{L}+|[^\s\p{L}]+)?")
-
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 
+#: Byte-level BPE names bytes by characters: printable ones by themselves, the rest from U+0100 on, in order.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_NAMES = {b: b for b in _PRINTABLE} | {b: 256 + i for i, b in enumerate(sorted({*range(256)} - {*_PRINTABLE}))}
+
 
 class _Numbers(dict):
     """Numbers new keys as they are looked up and remembers them in ``new``."""
 
-    def __init__(self) -> None:
+    def __init__(self, keys: list[str] = ()) -> None:
+        super().__init__(zip(keys, range(len(keys)), strict=True))
         self.new: list[str] = []
 
     def __missing__(self, key: str) -> int:
@@ -33,59 +33,72 @@ class _Numbers(dict):
 
 
 class TextEncoder:
-    """Encodes texts as the tokenizer does, but each distinct piece between blanks only once.
+    """Encodes texts as a byte-level BPE tokenizer does, but each distinct piece between blanks only once.
 
-    Byte-level BPE never merges across a single blank between two visible characters, so the ids of
-    a text are those of its pieces in a row.  Texts with other white space beside a blank go to the
-    tokenizer whole.  ``capacity`` bounds the pieces kept; past it the memory starts afresh.
+    Such a tokenizer never merges across a single blank between two visible characters, so the ids of a
+    text are those of its pieces in a row.  Texts with other white space beside a blank go to the
+    tokenizer whole.  ``capacity`` bounds the pieces kept; past it those seen only once are forgotten.
     """
 
     def __init__(self, tokenizer_json: str, capacity: int = 600_000) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.capacity = capacity
-        self._clear()
-
-    def _clear(self) -> None:
-        self.pieces, self.parts = _Numbers(), {}
+        self.pieces = _Numbers()
         self.flat = np.empty(0, np.uint32)
-        self.starts = self.sizes = np.empty(0, np.int64)
+        self.starts = self.sizes = self.uses = np.empty(0, np.int64)
+        self.marks = {m: self._word(m) for m in ".,"}
 
-    def _ids(self, texts: list[str]) -> list[list[int]]:
+    def _whole(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _word(self, word: str) -> list[int]:
+        """Ids of letters with or without a blank before them, straight from the model."""
+        named = word.replace(" ", chr(BYTE_NAMES[32])) if word.isascii() else word.encode().decode("latin-1").translate(BYTE_NAMES)
+        return [t.id for t in self.tokenizer.model.tokenize(named)]
+
     def _learn(self) -> None:
         """Encodes the pieces seen for the first time; a size of -1 marks those a text must not be cut at."""
-        split: list[list[str] | None] = []
-        for key in self.pieces.new:
-            first, piece = key[:1] == " ", key.lstrip(" ") if key[:1] == " " else key
-            if (first and piece != key[1:]) or piece != piece.strip() or not (piece or first):
-                split.append(None)
-                continue
-            whole = "'" in piece or any(s in piece for s in self.special)
-            parts = [piece] if whole or not piece else PARTS.findall(piece)
-            if not first:
-                parts[0] = " " + parts[0]
-            split.append(parts)
-        unknown = list({p for parts in split if parts for p in parts if p not in self.parts})
-        for i in range(0, len(unknown), 1024):
-            self.parts.update(zip(unknown[i : i + 1024], self._ids(unknown[i : i + 1024]), strict=True))
-        ids: list[int] = []
-        sizes = np.empty(len(split), np.int64)
-        for i, parts in enumerate(split):
-            before = len(ids)
-            for p in parts or ():
-                ids += self.parts[p]
-            sizes[i] = -1 if parts is None else len(ids) - before
-        starts = len(self.flat) + np.cumsum(np.maximum(sizes, 0)) - np.maximum(sizes, 0)
-        self.flat = np.concatenate([self.flat, np.array(ids, np.uint32)])
-        self.starts, self.sizes = np.concatenate([self.starts, starts]), np.concatenate([self.sizes, sizes])
-        self.pieces.new = []
+        new, self.pieces.new = self.pieces.new, []
+        ids: list[list[int] | None] = [None] * len(new)
+        other = []
+        for i, key in enumerate(new):
+            if key.isalpha():
+                ids[i] = self._word(" " + key)
+            elif key[-1:] in self.marks and key[:-1].isalpha():
+                ids[i] = self._word(" " + key[:-1]) + self.marks[key[-1]]
+            elif key[:1] == " ":  # the first piece of a text has no blank before it
+                if key[1:] == key.strip():
+                    other.append((i, key[1:]))
+            elif key and key == key.strip():
+                other.append((i, " " + key))
+        for k in range(0, len(other), 1024):
+            places, texts = zip(*other[k : k + 1024], strict=True)
+            for i, own in zip(places, self._whole(list(texts)), strict=True):
+                ids[i] = own
+        sizes = np.array([-1 if x is None else len(x) for x in ids])
+        self.starts = np.concatenate([self.starts, len(self.flat) + np.cumsum(np.maximum(sizes, 0)) - np.maximum(sizes, 0)])
+        self.sizes = np.concatenate([self.sizes, sizes])
+        self.uses = np.concatenate([self.uses, np.zeros(len(sizes), np.int64)])
+        self.flat = np.concatenate([self.flat, np.array([x for own in ids if own for x in own], np.uint32)])
+
+    def _gather(self, numbers: np.ndarray) -> np.ndarray:
+        sizes = self.sizes[numbers]
+        ends = np.cumsum(sizes)
+        return self.flat[np.repeat(self.starts[numbers] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
+
+    def _forget(self) -> None:
+        kept = np.flatnonzero((self.uses > 1) & (self.sizes >= 0))
+        if 2 * len(kept) > self.capacity:
+            kept = kept[:0]
+        keys = list(self.pieces)
+        self.flat, sizes = self._gather(kept), self.sizes[kept]
+        self.starts, self.sizes, self.uses = np.cumsum(sizes) - sizes, sizes, np.zeros(len(kept), np.int64)
+        self.pieces = _Numbers([keys[i] for i in kept.tolist()])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids (unsigned 32-bit) of each text, without special tokens added."""
         if len(self.pieces) > self.capacity:
-            self._clear()
+            self._forget()
         numbers = []
         for text in texts:
             pieces = text.split(" ")
@@ -93,15 +106,11 @@ class TextEncoder:
             numbers.append(np.fromiter(map(self.pieces.__getitem__, pieces), np.int64, len(pieces)))
         if self.pieces.new:
             self._learn()
-        out = []
-        for text, own in zip(texts, numbers, strict=True):
-            sizes = self.sizes[own]
-            if (sizes < 0).any():
-                out.append(np.array(self._ids([text])[0], np.uint32))
-                continue
-            ends = np.cumsum(sizes)
-            out.append(self.flat[np.repeat(self.starts[own] - ends + sizes, sizes) + np.arange(ends[-1])])
-        return out
+        self.uses += np.bincount(np.concatenate(numbers), minlength=len(self.uses)) if numbers else 0
+        return [
+            np.array(self._whole([text])[0], np.uint32) if (self.sizes[own] < 0).any() else self._gather(own)
+            for text, own in zip(texts, numbers, strict=True)
+        ]
 
 
 @lru_cache(maxsize=1)
