@@ -119,7 +119,7 @@ def shard_links(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.R
         mask, part, prints = (table.column(c).to_numpy() for c in ("mask", "part", "print"))
         group = np.cumsum(np.r_[0, (mask[1:] != mask[:-1]) | (part[1:] != part[:-1])])
         forest, label = Forest(group, prints.view(np.uint64)), np.arange(len(prints))
-        work = np.cumsum(np.bincount(group)[group]) // 4_000_000  # bounds the pairs under way at once
+        work = np.cumsum(np.bincount(group)[group]) // 400_000  # bounds the pairs under way at once
         for items in np.split(np.arange(len(prints)), np.flatnonzero(np.diff(work)) + 1):
             label = join_sets(label, *forest.within(items, radius))
         linked = np.flatnonzero(label != np.arange(len(label)))
