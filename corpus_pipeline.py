@@ -20,7 +20,10 @@ from logbook.llm.simhash import near_duplicates
 from logbook.llm.tokens import token_pieces
 from logbook.sources.tables import read_table
 
-ROW = F.xxhash64("doc_id", "text")
+
+def _with_row(docs: DataFrame) -> DataFrame:
+    """Adds a key of id and text, since an id alone may be null or repeated."""
+    return docs.withColumn("__row", F.xxhash64("doc_id", "text"))
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,7 +34,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest doc_id of each group of near-duplicates (4-word shingles, 4 bits)."""
-    marked = docs.withColumn("__row", ROW)
+    marked = _with_row(docs)
     found = near_duplicates(marked, shingle=4, radius=4, carry=("__row",))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__row"))
     chosen = found.groupBy("component").agg(first.alias("first")).select(F.col("first.__row").alias("__row"))
@@ -40,7 +43,7 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def uncontaminated_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of the benchmark."""
-    marked = docs.withColumn("__row", ROW)
+    marked = _with_row(docs)
     found = contaminated(marked, read_table(spark, sf_dir, "benchmark"), ["__row"])
     return marked.join(found.select("__row").distinct(), "__row", "left_anti").drop("__row")
 

@@ -48,13 +48,13 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-HELD_OUT = F.expr("crc32(encode(cast(doc_id AS string), 'utf-8')) % 5 = 0")
+HELD_OUT = "crc32(encode(cast(doc_id AS string), 'utf-8')) % 5 = 0"
 GOOD_FROM = 0.3
 
 
 def quality_model(spark: SparkSession, documents: DataFrame, data_dir: str) -> QualityModel:
     """The quality model of the stored labels, without the fifth of ``documents`` that is held out."""
-    documents = documents.select("doc_id", "text").where(~HELD_OUT)
+    documents = documents.select("doc_id", "text").where(f"NOT {HELD_OUT}")
     labels = read_table(spark, data_dir, "labels").select("doc_id", "quality")
     return train_quality_model(documents.join(labels, "doc_id").withColumn("order", F.xxhash64("doc_id")))
 
@@ -63,7 +63,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document; those from 0.3 on are predicted good."""
     documents = read_table(spark, data_dir, "documents")
     return score_quality(documents, quality_model(spark, documents, data_dir), ["doc_id"]).select(
-        "doc_id", F.coalesce(HELD_OUT, F.lit(False)).alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted")
+        "doc_id", F.coalesce(F.expr(HELD_OUT), F.lit(False)).alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted")
     )
 
 

@@ -23,7 +23,6 @@ PHRASES = (("mit license", "mit"), ("apache license", "apache"), ("general publi
 
 #: Usual wording of license notices, one line each.
 NOTICES = (
-    ("mit", "Released under the MIT License."),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
     ("apache", "Licensed under the Apache License, Version 2.0."),
     ("apache", "you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
