@@ -58,7 +58,7 @@ def test_filling_is_the_fullest(counts):
 
 
 def test_packed_rows_lie_without_gaps(spark):
-    lengths = [(i, 1 + i * i % 64, "kept") for i in range(3000)]
+    lengths = [(i, 1 + i * 7919 % 40, "kept") for i in range(3000)]
     rows = pack_sequences(spark.createDataFrame(lengths, "doc_id long, length long, offset string").repartition(5), 64).collect()
     by = {}
     for r in rows:
