@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from logbook.functions.access import (
     browser_family,
     event_time_from_log,
-    log_field,
+    field_of,
+    matched_line,
     response_bytes,
     well_formed,
 )
@@ -43,18 +44,23 @@ def _carried(lines: DataFrame) -> list[str]:
     return [c for c in lines.columns if c != "value"]
 
 
+def _matched(lines: DataFrame) -> DataFrame:
+    """Adds ``_line``, each line's single match; the generator keeps the match from being repeated."""
+    return lines.select("*", F.explode(F.array(matched_line("value"))).alias("_line"))
+
+
 def parse_access_log(lines: DataFrame, on_malformed: str = "fail") -> DataFrame:
     """Turn raw lines into requests: ``ip, size, bytes, agent, browser``.
 
     Columns other than ``value`` are kept in front.  A line that does not match
     the whole grammar fails the job; ``on_malformed='drop'`` drops it instead.
     """
-    valid = keep_valid(lines, well_formed("value"), on_malformed, "log line", F.col("value"))
+    valid = keep_valid(_matched(lines), F.col("_line").startswith('"'), on_malformed, "log line", F.col("value"))
     requests = valid.select(
         *_carried(lines),
-        log_field("value", "ip").alias("ip"),
-        log_field("value", "size").alias("size"),
-        log_field("value", "agent").alias("agent"),
+        field_of("_line", "ip").alias("ip"),
+        field_of("_line", "size").alias("size"),
+        field_of("_line", "agent").alias("agent"),
     )
     return with_browser(with_response_bytes(requests)).select(
         *_carried(lines), "ip", "size", "bytes", "agent", "browser"
@@ -89,17 +95,16 @@ def first_deliveries(lines: DataFrame) -> DataFrame:
 
 
 def _request_fields(lines: DataFrame) -> DataFrame:
-    v = F.col("value")
-    return lines.select(
+    return _matched(lines).select(
         *_carried(lines),
-        v,
-        log_field(v, "ip").alias("ip"),
-        event_time_from_log(log_field(v, "time"), log_field(v, "offset")).alias("event_time"),
-        log_field(v, "request").alias("request"),
-        log_field(v, "status").alias("status_text"),
-        log_field(v, "size").alias("size"),
-        log_field(v, "referrer").alias("referrer"),
-        log_field(v, "agent").alias("agent"),
+        "value",
+        field_of("_line", "ip").alias("ip"),
+        event_time_from_log(field_of("_line", "time"), field_of("_line", "offset")).alias("event_time"),
+        field_of("_line", "request").alias("request"),
+        field_of("_line", "status").alias("status_text"),
+        field_of("_line", "size").alias("size"),
+        field_of("_line", "referrer").alias("referrer"),
+        field_of("_line", "agent").alias("agent"),
     )
 
 

@@ -90,7 +90,7 @@ def pagerank(
     inflow)/N + d * inflow(v): it reads the previous ranks once, and
     ``rounds_per_checkpoint`` rounds are planned lazily between checkpoints.
     Iteration stops when the summed absolute change across a checkpoint
-    interval falls below ``tol``.  The total inflow is a sum over one row per
+    interval falls below ``tol``; ranks that still change after ``max_iter`` rounds raise.  The total inflow is a sum over one row per
     code, so its single-partition window is bounded by the number of airports.
     Columns: iata, rank.
     """
@@ -123,5 +123,5 @@ def pagerank(
         ).first()[0]
         previous = ranks
         if change < tol:
-            break
-    return ranks.select("iata", "rank")
+            return ranks.select("iata", "rank")
+    raise RuntimeError(f"ranks still changed by {change} after {max_iter} rounds")

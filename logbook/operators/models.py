@@ -42,12 +42,15 @@ def schedule_features(legs: DataFrame) -> DataFrame:
     )
 
 
+#: Training ends at its tolerance; reaching this many iterations is an error.
+MAX_ITERATIONS = 2000
+
+
 def _pipeline() -> Pipeline:
     categorical = CODE_FEATURES + PERIODIC_FEATURES
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep", stringOrderType="alphabetAsc")
-        for c in CODE_FEATURES
-    ]
+    indexer = StringIndexer(
+        inputCols=CODE_FEATURES, outputCols=[f"{c}_ix" for c in CODE_FEATURES], handleInvalid="keep", stringOrderType="alphabetAsc"
+    )
     encoder = OneHotEncoder(
         inputCols=[f"{c}_ix" for c in CODE_FEATURES] + PERIODIC_FEATURES,
         outputCols=[f"{c}_oh" for c in categorical],
@@ -56,8 +59,8 @@ def _pipeline() -> Pipeline:
     assembler = VectorAssembler(
         inputCols=[f"{c}_oh" for c in categorical] + NUMERIC_FEATURES, outputCol="features", handleInvalid="keep"
     )
-    model = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001, elasticNetParam=0.0, maxIter=30, standardization=True)
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+    model = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.001, elasticNetParam=0.0, maxIter=MAX_ITERATIONS, standardization=True)
+    return Pipeline(stages=[indexer, encoder, assembler, model])
 
 
 def train_and_score(flights: DataFrame, label: Column) -> DataFrame:
@@ -67,9 +70,12 @@ def train_and_score(flights: DataFrame, label: Column) -> DataFrame:
     count half.
     """
     data = schedule_features(flights.withColumn("label", label.cast("double")))
-    train = data.filter(F.col("year").isin(*TRAIN_YEARS))
+    train = data.filter(F.col("year").isin(*TRAIN_YEARS)).persist()
     test = data.filter(F.col("year") == TEST_YEAR)
     model = _pipeline().fit(train)
+    train.unpersist()
+    if model.stages[-1].summary.totalIterations >= MAX_ITERATIONS:
+        raise RuntimeError(f"the model did not converge in {MAX_ITERATIONS} iterations")
     scored = model.transform(test).select("label", vector_to_array("probability")[1].alias("score")).cache()
     totals = scored.agg(F.count(F.lit(1)).alias("test_flights"), F.sum("label").cast("long").alias("positives")).first()
     if totals["positives"] in (None, 0) or totals["positives"] == totals["test_flights"]:

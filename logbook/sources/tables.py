@@ -35,18 +35,3 @@ def flight_records(flight_legs: DataFrame) -> DataFrame:
         F.col("dest"),
         F.array(F.col("origin"), F.col("dest")).alias("airports"),
     )
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin a scan that arrives in fewer partitions than the session has cores.
-
-    A small table stored as one file with one row group is read by a single
-    task, which leaves CPU-heavy per-row work (parsing log lines) on one core.
-    Large inputs arrive in many splits and pass through unchanged.
-    """
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as it is
-        return df
-    return df.repartition(target) if partitions < target else df
