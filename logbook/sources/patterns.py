@@ -1,66 +1,70 @@
-"""Pattern loaders for quoted carrier and airport text files.
+"""Loaders for carrier and airport lists kept as text lines with loose quoting.
 
-These read each line as text and pick the fields out with one anchored
-regular expression, without unescaping anything.  Each file's header line is
-recognised by its content (the column names) and dropped, wherever the file
-was split; any other line that does not match fails the job (or is dropped
-with ``on_malformed='drop'``).
+Texts are quoted but not escaped, so they may hold quotes and commas of their own.  Fields are told
+apart by what stands between them: ``","`` between two quoted texts, a comma next to an unquoted one.
+Each file's first line is its header, whatever it says.  Any other line of another shape fails the job,
+or is dropped with ``on_malformed='drop'``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logbook.functions.validity import keep_valid
 
-# Carrier line: two double-quoted fields, split at the last '","'.
-CARRIER_LINE = r'^"(.*)","(.*)"\z'
+AIRPORT_TEXTS = ["iata", "airport", "city", "state", "country"]
 
-# Airport line: code, name and country double-quoted; city and state quoted or
-# not, but non-empty and not ending in a quote; then unquoted latitude and
-# longitude made of digits, dots and minus signs.
-AIRPORT_LINE = r'^"(.*)","(.*)","?(.*[^"])"?,"?(.*[^"])"?,"(.*[^"])",([0-9.-]+),([0-9.-]+)\z'
+#: A text up to a quote that ends its field, or a text without quotes and commas.
+LOOSE_FIELD = r'"(?:[^"]|"(?!,|\z))+"|[^",]+'
 
 
-def _drop_first_lines(spark: SparkSession, path: str, header_names: list[str]) -> DataFrame:
-    """Lines of the files under ``path`` with each file's header line removed.
+def _body_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of the files under ``path`` as ``value``, without the first of each file.
 
-    The header is recognised by its content: the column names, in order,
-    compared without quotes, blanks or case.
+    Only Spark's CSV reader knows a file's first line by its place, so it reads each line as one field.
+    It skips blank lines, which are added again, since they are malformed.
     """
-    lines = spark.read.option("lineSep", "\n").text(path)
-    normalized = F.lower(F.regexp_replace(F.col("value"), r'["\s]', ""))
-    return lines.filter(normalized != F.lit(",".join(n.lower() for n in header_names)))
+    csv = spark.read.schema("value string").option("header", True).option("enforceSchema", True)
+    whole = csv.option("sep", "\x01").option("quote", "").option("escape", "").option("lineSep", "\n").option("mode", "FAILFAST")
+    blank = spark.read.option("lineSep", "\n").text(path).where(F.trim("value") == "")
+    return whole.csv(path).unionByName(blank)
+
+
+def _between_quotes(text: Column) -> Column:
+    """The fields of a text that is quoted throughout; null if it does not start and end with a quote."""
+    quoted = text.startswith('"') & text.endswith('"') & (F.length(text) > 1)
+    return F.when(quoted, F.split(text.substr(F.lit(2), F.length(text) - 2), '","', -1))
 
 
 def read_carriers_text(spark: SparkSession, path: str, on_malformed: str = "fail") -> DataFrame:
     """Load the carrier list ``code, description`` from quoted lines, text kept as written."""
-    lines = _drop_first_lines(spark, path, ["code", "description"])
-    ok = F.col("value").rlike(CARRIER_LINE)
-    valid = keep_valid(lines, ok, on_malformed, "carrier line", F.col("value"))
-    return valid.select(
-        F.regexp_extract("value", CARRIER_LINE, 1).alias("code"),
-        F.regexp_extract("value", CARRIER_LINE, 2).alias("description"),
-    )
+    lines = _body_lines(spark, path).withColumn("fields", _between_quotes(F.col("value")))
+    valid = keep_valid(lines, F.size("fields") >= 2, on_malformed, "carrier line", F.col("value"))
+    description = F.array_join(F.slice("fields", 2, F.size("fields") - 1), '","')
+    return valid.select(F.get("fields", F.lit(0)).alias("code"), description.alias("description"))
 
 
 def read_airports_text(spark: SparkSession, path: str, on_malformed: str = "fail") -> DataFrame:
-    """Load the airport list from loosely quoted lines, with numeric coordinates.
+    """Load the airport list from lines of five texts and two numbers; city and state may lack quotes.
 
     Columns: iata, airport, city, state, country, lat, long.
     """
-    lines = _drop_first_lines(
-        spark, path, ["iata", "airport", "city", "state", "country", "lat", "long"]
-    )
     v = F.col("value")
-    lat = F.regexp_extract(v, AIRPORT_LINE, 6).try_cast("double")
-    lon = F.regexp_extract(v, AIRPORT_LINE, 7).try_cast("double")
-    ok = v.rlike(AIRPORT_LINE) & lat.isNotNull() & lon.isNotNull()
-    valid = keep_valid(lines, ok, on_malformed, "airport line", v)
-    names = ["iata", "airport", "city", "state", "country"]
-    return valid.select(
-        *[F.regexp_extract(v, AIRPORT_LINE, i + 1).alias(n) for i, n in enumerate(names)],
-        lat.alias("lat"),
-        lon.alias("long"),
+    numbers = F.split(F.substring_index(v, ",", -2), ",")
+    lines = _body_lines(spark, path).select(
+        "value",
+        v.substr(F.lit(1), F.length(v) - F.length(F.substring_index(v, ",", -2)) - 1).alias("texts"),
+        F.get(numbers, F.lit(0)).try_cast("double").alias("lat"),
+        F.get(numbers, F.lit(1)).try_cast("double").alias("long"),
     )
+    quoted = _between_quotes(F.col("texts"))
+    loose = F.regexp_extract_all("texts", F.lit(LOOSE_FIELD), F.lit(0))
+    outer = F.forall(F.array(*(F.get(loose, F.lit(i)) for i in (0, 1, 4))), lambda f: f.startswith('"'))
+    complete = (F.size(loose) == 5) & (F.array_join(loose, ",") == F.col("texts")) & outer
+    bare = F.transform(loose, lambda f: F.when(f.startswith('"'), f.substr(F.lit(2), F.length(f) - 2)).otherwise(f))
+    fields = F.when(F.size(quoted) == 5, quoted).when(complete, bare)
+    lines = lines.withColumn("fields", fields)
+    ok = F.col("fields").isNotNull() & ~F.array_contains("fields", "") & F.col("lat").isNotNull() & F.col("long").isNotNull()
+    valid = keep_valid(lines, ok, on_malformed, "airport line", v)
+    return valid.select(*(F.get("fields", F.lit(i)).alias(n) for i, n in enumerate(AIRPORT_TEXTS)), "lat", "long")

@@ -19,10 +19,10 @@ from logbook.plans.log_report import run_log_report
 from logbook.sources.text import write_report
 
 # Log lines, clients and agents below are made up for the tests; some are malformed on purpose.
-AGENT = "Mozilla/5.0 (compatible; YandexImages/3.0; +http://yandex.com/bots)"
+AGENT = "TestReader/1.4 (made up; +http://reader.example/about)"
 
 
-def line(client="ip1", when="24/Apr/2011:04:06:01 -0400", path="/a.jpg", size="40028", agent=AGENT, status="200"):
+def line(client="ip1", when="03/Mar/2026:09:15:30 -0400", path="/a.jpg", size="40028", agent=AGENT, status="200"):
     return f'{client} - - [{when}] "GET {path} HTTP/1.1" {status} {size} "-" "{agent}"'
 
 
@@ -36,14 +36,14 @@ def report(spark, values):
 
 
 def test_two_lines_of_one_client(spark):
-    a = line(size="40028", path="/~strabal/grease/photo9/927-3.jpg")
-    b = line(when="24/Apr/2011:04:10:19 -0400", size="56927", path="/~strabal/grease/photo1/97-13.jpg")
+    a = line(size="40028", path="/albums/lake/17.jpg")
+    b = line(when="03/Mar/2026:09:48:02 -0400", size="56927", path="/albums/hill/4.jpg")
     assert report(spark, [a, b]) == ["ip1,96955,48477.5"]
 
 
 def test_whole_mean_keeps_its_fraction(spark):
     a = line(size="40028")
-    c = line(when="24/Apr/2011:04:10:19 -0400", size="56928")
+    c = line(when="03/Mar/2026:09:48:02 -0400", size="56928")
     assert report(spark, [a, c]) == ["ip1,96956,48478.0"]
 
 
