@@ -3,7 +3,9 @@
     python -m logbook list
     python -m logbook run client_traffic /data/tables --show 20
     python -m logbook run flights_per_carrier /data/tables --out /data/reports/carriers --format csv
+    python -m logbook report /logs/2026-03-01 /reports/2026-03-01
 
+``report`` reads log text files, writes the per-client traffic report and prints the browser counts.
 Jobs are the public functions of ``logbook.plans.log_jobs``, ``flight_jobs``
 and ``ingest_jobs``; each reads the stored tables under the data directory.
 Spark settings come from the usual places (``spark-submit`` options or
@@ -18,6 +20,7 @@ import sys
 from collections.abc import Callable
 
 from logbook.plans import flight_jobs, ingest_jobs, log_jobs
+from logbook.plans.log_report import run_log_report
 
 
 def jobs() -> dict[str, Callable]:
@@ -40,6 +43,10 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out", help="write the result here instead of showing it")
     run.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     run.add_argument("--show", type=int, default=20, help="rows to print when not writing")
+    report = sub.add_parser("report", help="write the traffic report of log text files")
+    report.add_argument("logs", help="file or folder of log lines")
+    report.add_argument("out", help="new folder for the report")
+    report.add_argument("--on-malformed", default="fail", choices=["fail", "drop"], help="what a malformed line does")
     args = parser.parse_args(argv)
 
     available = jobs()
@@ -48,6 +55,12 @@ def main(argv: list[str] | None = None) -> int:
             summary = (fn.__doc__ or "").strip().splitlines()[0] if fn.__doc__ else ""
             print(f"{name:40s} {summary}")
         return 0
+    if args.command == "report":
+        from pyspark.sql import SparkSession
+
+        spark = SparkSession.builder.appName("logbook report").getOrCreate()
+        run_log_report(spark, args.logs, args.out, args.on_malformed).show()
+        return 0
     if args.job not in available:
         print(f"unknown job {args.job!r}; see 'python -m logbook list'", file=sys.stderr)
         return 2

@@ -120,9 +120,12 @@ def browser_family(agent: Column | str) -> Column:
 def event_time_from_log(time_token: Column | str, offset: Column | str) -> Column:
     """UTC instant of a log time ``dd/Mon/yyyy:HH:MM:SS`` with its ``+hhmm`` offset.
 
-    Null when the token is not in that shape or is not a real calendar time.
+    Null when the token is not in that shape or is not a real calendar time.  Any sign with four
+    digits is an offset, ``+1900`` too, so it is subtracted here and not left to the time parser.
     The result does not depend on the session time zone.
     """
     t, o = _col(time_token), _col(offset)
-    parsed = F.try_to_timestamp(F.concat(t, F.lit(" "), o), F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
-    return F.when(t.rlike(_LOG_TIME_SHAPE), parsed)
+    local = F.try_to_timestamp(F.concat(t, F.lit(" +0000")), F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
+    minutes = F.substring(o, 2, 2).try_cast("long") * 60 + F.substring(o, 4, 2).try_cast("long")
+    ahead = F.when(o.startswith("-"), -minutes).otherwise(minutes)
+    return F.when(t.rlike(_LOG_TIME_SHAPE), F.timestamp_micros(F.unix_micros(local) - ahead * 60_000_000))

@@ -116,12 +116,14 @@ def aircraft_utilization(legs: DataFrame) -> DataFrame:
 
 
 def monthly_movements_rollup(legs: DataFrame) -> DataFrame:
-    """Movements per (year, month, iata) with month, year and overall subtotals, in one rollup.
+    """Movements per (year, month, iata) with month, year and overall subtotals.
 
+    Flights are counted once, per airport and month; the rollup adds up those counts.
     ``level`` is 'airport', 'month', 'year' or 'all'; rolled-up keys are null.
     """
-    rolled = movements(legs, "year", "month").rollup("year", "month", "iata").agg(
-        _n().alias("movements"), F.grouping_id().alias("_g")
+    monthly = movements(legs, "year", "month").groupBy("year", "month", "iata").agg(_n().alias("movements"))
+    rolled = monthly.rollup("year", "month", "iata").agg(
+        F.sum("movements").alias("movements"), F.grouping_id().alias("_g")
     )
     level = (
         F.when(F.col("_g") == 0, F.lit("airport"))
@@ -271,9 +273,17 @@ def cancellation_rate_by_carrier_month(legs: DataFrame) -> DataFrame:
     return per.withColumn("cancel_rate", F.col("cancelled") / F.col("flights"))
 
 
+def _calendar_date() -> Column:
+    """The flight's date; null if there is no such day."""
+    return F.try_to_date(F.concat_ws("-", "year", "month", "day_of_month"), "y-M-d")
+
+
 def airport_busiest_day(legs: DataFrame) -> DataFrame:
-    """For each code, the calendar day with the most movements (ties: earliest day)."""
-    dated = legs.withColumn("_date", F.make_date("year", "month", "day_of_month"))
+    """For each code, the calendar day with the most movements (ties: earliest day).
+
+    Flights on an impossible date, such as 30 February, are left out.
+    """
+    dated = legs.withColumn("_date", _calendar_date()).filter(F.col("_date").isNotNull())
     per_day = movements(dated, "_date").groupBy("iata", "_date").agg(_n().alias("movements"))
     best = per_day.groupBy("iata").agg(F.min(F.struct((-F.col("movements")).alias("neg"), F.col("_date").alias("d"))).alias("_b"))
     return best.select("iata", F.col("_b.d").alias("busiest_date"), (-F.col("_b.neg")).alias("movements"))
@@ -313,7 +323,7 @@ def _local_minutes(date: Column, hhmm: Column) -> Column:
 def aircraft_turnarounds(legs: DataFrame) -> DataFrame:
     """Ground time of each aircraft between consecutive completed flights.
 
-    Flights not cancelled or diverted, with a tail number and actual times,
+    Flights not cancelled or diverted, with a tail number, a real date and actual times,
     are ordered per aircraft by scheduled departure.  For each flight followed
     by another of the same aircraft, ``ground_minutes`` is the next actual
     departure minus this actual arrival, both as local clock times (an arrival
@@ -329,9 +339,9 @@ def aircraft_turnarounds(legs: DataFrame) -> DataFrame:
     """
     done = legs.filter(
         (F.col("cancelled") == 0) & (F.col("diverted") == 0) & F.col("tail_num").isNotNull()
-        & F.col("dep_time").isNotNull() & F.col("arr_time").isNotNull()
+        & F.col("dep_time").isNotNull() & F.col("arr_time").isNotNull() & _calendar_date().isNotNull()
     )
-    date = F.make_date("year", "month", "day_of_month")
+    date = _calendar_date()
     dep = _local_minutes(date, F.col("dep_time"))
     arr_same_day = _local_minutes(date, F.col("arr_time"))
     arr = F.when(F.col("arr_time") < F.col("dep_time"), arr_same_day + 1440).otherwise(arr_same_day)

@@ -113,11 +113,12 @@ def response_size_histogram(requests: DataFrame) -> DataFrame:
 def status_browser_rollup(requests: DataFrame) -> DataFrame:
     """Requests and bytes by browser and status class ('2xx'...), with per-browser and grand totals.
 
-    One ``rollup`` pass; ``level`` is 'browser_status', 'browser' or 'all'.
+    Requests are counted once, per browser and class; the rollup adds up those counts.  ``level`` is 'browser_status', 'browser' or 'all'.
     """
     classed = requests.select("browser", status_class(F.col("status")).alias("status_class"), "bytes")
-    rolled = classed.rollup("browser", "status_class").agg(
-        _n().alias("requests"), _bytes_sum().alias("total_bytes"), F.grouping_id().alias("_g")
+    finest = classed.groupBy("browser", "status_class").agg(_n().alias("requests"), _bytes_sum().alias("total_bytes"))
+    rolled = finest.rollup("browser", "status_class").agg(
+        F.sum("requests").alias("requests"), F.sum("total_bytes").alias("total_bytes"), F.grouping_id().alias("_g")
     )
     level = (
         F.when(F.col("_g") == 0, F.lit("browser_status"))

@@ -17,6 +17,12 @@ from logbook.operators.access import (
 )
 
 
+# The stored columns, named so that a table without any rows can be read.
+REQUEST_SCHEMA = """file_name string, line_no long, received_at timestamp, ip string, event_time timestamp,
+    event_date date, request string, status int, size string, bytes int, referrer string, agent string, browser string"""
+QUARANTINE_SCHEMA = "file_name string, line_no long, received_at timestamp, value string"
+
+
 @dataclass(frozen=True)
 class IngestPaths:
     """Locations of the request table and the quarantine table."""
@@ -64,20 +70,18 @@ def ingest_increment(increment: DataFrame, paths: IngestPaths, spark: SparkSessi
     seen = _stored_positions(spark, paths)
     if seen is not None:
         first = first.join(seen, POSITION, "left_anti")
-    first = first.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        requests = typed_requests(first).select(*REQUEST_COLUMNS)
-        _layout(requests).write.mode("append").partitionBy("event_date").parquet(paths.requests)
-        unreadable_lines(first).write.mode("append").parquet(paths.quarantine)
-    finally:
-        first.unpersist()
+    # A checkpoint, since kept rows that were compared with a table are computed anew once it is written to.
+    first = first.checkpoint()
+    requests = typed_requests(first).select(*REQUEST_COLUMNS)
+    _layout(requests).write.mode("append").partitionBy("event_date").parquet(paths.requests)
+    unreadable_lines(first).write.mode("append").parquet(paths.quarantine)
 
 
 def _stored_positions(spark: SparkSession, paths: IngestPaths) -> DataFrame | None:
     parts = []
-    for path in (paths.requests, paths.quarantine):
+    for path, schema in ((paths.requests, REQUEST_SCHEMA), (paths.quarantine, QUARANTINE_SCHEMA)):
         try:
-            parts.append(spark.read.parquet(path).select(*POSITION))
+            parts.append(spark.read.schema(schema).parquet(path).select(*POSITION))
         except Exception as exc:  # the table does not exist before the first increment
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                 raise
@@ -91,12 +95,12 @@ def _stored_positions(spark: SparkSession, paths: IngestPaths) -> DataFrame | No
 
 def read_requests(spark: SparkSession, paths: IngestPaths) -> DataFrame:
     """The stored request table, columns in their documented order."""
-    return spark.read.parquet(paths.requests).select(*REQUEST_COLUMNS)
+    return spark.read.schema(REQUEST_SCHEMA).parquet(paths.requests).select(*REQUEST_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, paths: IngestPaths) -> DataFrame:
     """The stored quarantine: file_name, line_no, received_at, value."""
-    return spark.read.parquet(paths.quarantine).select("file_name", "line_no", "received_at", "value")
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(paths.quarantine)
 
 
 def event_dates(requests: DataFrame) -> DataFrame:

@@ -10,18 +10,16 @@ is how scheduled incremental runs use it; otherwise it runs continuously with
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from logbook.operators.access import POSITION, first_deliveries, parse_access_log, typed_requests
 from logbook.operators.requests import SESSION_GAP_SECONDS
 from logbook.plans.access_ingest import IngestPaths, ingest_increment
-from logbook.streaming.tables import BUCKET, append_by_file, bucket_of, new_positions, try_read, upsert_by_key
-
-
-# Hash buckets of the per-client session tables.
-CLIENT_BUCKETS = 64
+from logbook.streaming.tables import append_new_positions, bucketed, read_keyed, upsert_by_key
 
 
 def _writer(stream: DataFrame, checkpoint: str, available_now: bool, trigger_interval: str):
@@ -37,27 +35,17 @@ def start_keyed_upsert(
     available_now: bool = True,
     trigger_interval: str = "1 minute",
 ) -> StreamingQuery:
-    """Run a keyed streaming aggregation in update mode, upserting changed keys into ``table``.
+    """Run a streaming aggregation in update mode, keeping its current rows in ``table``.
 
-    Each micro-batch carries the new totals of the keys it changed, so
-    replaying a batch after a failure writes the same rows again.
+    Each micro-batch carries the new totals of the keys it changed.  ``keys`` may be empty for an
+    aggregation of one row.  Read the table with :func:`~logbook.streaming.tables.read_keyed`.
     """
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        upsert_by_key(batch, table, keys)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        upsert_by_key(batch, table, keys, batch_id)
 
     return _writer(aggregate, checkpoint, available_now, trigger_interval).outputMode("update").foreachBatch(merge).start()
 
 
-def start_replace_all(
-    aggregate: DataFrame, table: str, checkpoint: str, available_now: bool = True, trigger_interval: str = "1 minute"
-) -> StreamingQuery:
-    """Run a small streaming aggregation in complete mode, replacing ``table`` each micro-batch."""
-    def replace(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
-
-    return _writer(aggregate, checkpoint, available_now, trigger_interval).outputMode("complete").foreachBatch(replace).start()
-
-
 # On-time records.
 
 
@@ -97,14 +85,13 @@ def client_traffic_view(totals: DataFrame) -> DataFrame:
     return totals.select("ip", "total_bytes", (F.col("total_bytes").cast("double") / F.col("requests")).alias("avg_bytes"))
 
 
-def _positions_once(lines: DataFrame) -> DataFrame:
-    """Each file position once; later copies are dropped however late (state keeps every position)."""
-    return lines.dropDuplicates(POSITION)
+def hourly_requests(first_lines: DataFrame, lateness: str = "72 hours") -> DataFrame:
+    """Requests and bytes per one-hour event-time window; lines up to ``lateness`` behind still count.
 
-
-def hourly_requests(lines: DataFrame, lateness: str = "72 hours") -> DataFrame:
-    """Requests and bytes per one-hour event-time window; lines up to ``lateness`` behind still count."""
-    requests = typed_requests(_positions_once(lines)).withWatermark("event_time", lateness)
+    ``first_lines`` is a stream of first deliveries (:func:`stream_first_deliveries`), so that
+    re-delivered lines don't count again.
+    """
+    requests = typed_requests(first_lines).withWatermark("event_time", lateness)
     per_window = requests.groupBy(F.window("event_time", "1 hour")).agg(
         F.count(F.lit(1)).alias("requests"), F.sum(F.col("bytes").cast("long")).alias("total_bytes")
     )
@@ -114,7 +101,7 @@ def hourly_requests(lines: DataFrame, lateness: str = "72 hours") -> DataFrame:
 
 
 def start_late_line_filter(
-    lines: DataFrame,
+    first_lines: DataFrame,
     table: str,
     checkpoint: str,
     lateness: str = "1 hour",
@@ -124,18 +111,19 @@ def start_late_line_filter(
     """Hourly counts that drop lines arriving more than ``lateness`` behind the event-time watermark.
 
     Runs in append mode: an hour's row is written once the watermark passes
-    the end of the hour, and lines for closed hours are discarded.  State is
-    bounded by the watermark.
+    the end of the hour, and lines for closed hours are discarded.  The hours
+    still open when the input ends are not written.  State is bounded by the
+    watermark; ``first_lines`` is a stream of first deliveries.
     """
-    stream = hourly_requests(lines, lateness)
+    stream = hourly_requests(first_lines, lateness)
     return _writer(stream, checkpoint, available_now, trigger_interval).outputMode("append").format("parquet").option(
         "path", table
     ).start()
 
 
-def session_slices(lines: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Running per (ip, gap-long time slice) summaries of requests (first deliveries, readable times)."""
-    requests = typed_requests(_positions_once(lines))
+def session_slices(first_lines: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Running per (ip, gap-long time slice) summaries of a stream of first deliveries."""
+    requests = typed_requests(first_lines)
     gap_us = gap_seconds * 1_000_000
     return (
         requests.select(
@@ -151,38 +139,25 @@ def session_slices(lines: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) ->
     )
 
 
-def start_sessions(
-    lines: DataFrame,
-    slices_table: str,
-    sessions_table: str,
+def start_session_slices(
+    first_lines: DataFrame,
+    table: str,
     checkpoint: str,
     gap_seconds: int = SESSION_GAP_SECONDS,
     available_now: bool = True,
     trigger_interval: str = "1 minute",
 ) -> StreamingQuery:
-    """Keep client sessions current: slice summaries are upserted, sessions of touched clients recomputed.
+    """Keep client sessions current as slice summaries, one row per client and gap-long slice.
 
-    Open sessions live as slice summaries in ``slices_table`` (one row per
-    client per gap-long slice), so the state grows with active time, not with
-    requests, and survives restarts.  After each micro-batch the sessions of
-    the clients it touched are rebuilt and replace their earlier revisions in
-    ``sessions_table``.
+    The state grows with active time, not with requests.  :func:`read_sessions` joins the slices up.
     """
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        # Slices are bucketed by client, so rebuilding a client's sessions
-        # reads only the buckets of the clients this micro-batch touched.
-        upsert_by_key(batch, slices_table, ["ip", "slice"], buckets=CLIENT_BUCKETS, bucket_by=["ip"])
-        spark = batch.sparkSession
-        touched = batch.select("ip").distinct().withColumn(BUCKET, bucket_of(["ip"], CLIENT_BUCKETS))
-        stored = spark.read.parquet(slices_table)
-        slices = stored.join(touched.select(BUCKET).distinct(), BUCKET, "left_semi").join(
-            touched.select("ip"), "ip", "left_semi"
-        ).drop(BUCKET)
-        rebuilt = sessions_of(slices, gap_seconds)
-        replace_clients(rebuilt, touched.select("ip"), sessions_table)
-
-    stream = session_slices(lines, gap_seconds)
-    return _writer(stream, checkpoint, available_now, trigger_interval).outputMode("update").foreachBatch(merge).start()
+    slices = session_slices(first_lines, gap_seconds)
+    return start_keyed_upsert(slices, ["ip", "slice"], table, checkpoint, available_now, trigger_interval)
+
+
+def read_sessions(spark: SparkSession, table: str, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """All sessions so far, from the table kept by :func:`start_session_slices`."""
+    return sessions_of(read_keyed(spark, table, ["ip", "slice"]), gap_seconds)
 
 
 def sessions_of(slices: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
@@ -203,21 +178,6 @@ def sessions_of(slices: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> Da
     ).drop("_session")
 
 
-def replace_clients(sessions: DataFrame, touched: DataFrame, table: str) -> None:
-    """Replace every session of the touched clients in ``table`` (bucketed by ip)."""
-    spark = sessions.sparkSession
-    fresh = sessions.withColumn(BUCKET, bucket_of(["ip"], CLIENT_BUCKETS))
-    existing = try_read(spark, table)
-    if existing is None:
-        merged = fresh
-    else:
-        hit = touched.select(bucket_of(["ip"], CLIENT_BUCKETS).alias(BUCKET)).distinct()
-        kept = existing.join(hit, BUCKET, "left_semi").join(touched, "ip", "left_anti")
-        merged = kept.unionByName(fresh.select(*kept.columns))
-    merged = merged.checkpoint()
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(table)
-
-
 def start_first_deliveries(
     lines: DataFrame, table: str, checkpoint: str, available_now: bool = True, trigger_interval: str = "1 minute"
 ) -> StreamingQuery:
@@ -225,20 +185,26 @@ def start_first_deliveries(
 
     Each micro-batch is resolved exactly (earliest delivery, then smallest
     text), and positions already in ``table`` are skipped, so re-deliveries
-    however late, and replays of a batch after a failure, add nothing.  The
-    table is partitioned by a hash bucket of the file name, so the check reads
-    only the key columns of the buckets the micro-batch's files fall in.
-    Read it with :func:`read_first_deliveries`.
+    however late, and replays of a batch after a failure, add nothing.
     """
     def append_new(batch: DataFrame, _batch_id: int) -> None:
-        append_by_file(new_positions(first_deliveries(batch), table, POSITION), table)
+        first = first_deliveries(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            append_new_positions(first, table)
+        finally:
+            first.unpersist()
 
     return _writer(lines, checkpoint, available_now, trigger_interval).foreachBatch(append_new).start()
 
 
-def read_first_deliveries(spark, table: str) -> DataFrame:
-    """The table kept by :func:`start_first_deliveries`: file_name, line_no, received_at, value."""
-    return spark.read.parquet(table).select(*POSITION, "received_at", "value")
+def read_first_deliveries(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    """The table kept by :func:`start_first_deliveries` from lines of ``schema``."""
+    return spark.read.schema(bucketed(schema)).parquet(table).select(*POSITION, "received_at", "value")
+
+
+def stream_first_deliveries(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    """The same table as a stream, for jobs that must count every line once."""
+    return spark.readStream.schema(bucketed(schema)).parquet(table).select(*POSITION, "received_at", "value")
 
 
 def start_incremental_ingest(

@@ -1,92 +1,81 @@
-"""Tables that streaming jobs keep current: upsert by key, replace-all, append."""
+"""Tables that streaming jobs keep current: latest values by key, and rows appended once."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructType
 
+BATCH = "_batch"
 BUCKET = "_bucket"
 
+# Every so many micro-batches, a keyed table is written out whole.
+FULL_EVERY = 50
+
+# Hash buckets of tables keyed by log file positions, and the lines of a file that one task writes.
+FILE_BUCKETS = 256
+LINES_PER_TASK = 5_000_000
 
-def _missing(exc: Exception) -> bool:
-    text = str(exc)
-    return "PATH_NOT_FOUND" in text or "does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text
 
+def upsert_by_key(updates: DataFrame, path: str, keys: list[str], batch_id: int) -> None:
+    """Record the new values of some keys (one row each) as micro-batch ``batch_id``.
 
-def try_read(spark: SparkSession, path: str) -> DataFrame | None:
-    """The parquet table at ``path``, or None before anything was written there."""
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:
-        if _missing(exc):
-            return None
-        raise
+    Stored files are never changed or removed.  Each micro-batch is added beside the earlier ones and
+    :func:`read_keyed` takes every key's latest row, so a crash loses nothing, and a replay adds rows
+    equal to those it repeats.  Every 50th micro-batch holds the whole table, so readers need not go
+    back further.  The table belongs to one streaming checkpoint, whose batch numbers give the order.
+    """
+    if batch_id and batch_id % FULL_EVERY == 0:
+        stored = _since_full(updates.sparkSession.read.parquet(path), batch_id).where(F.col(BATCH) < batch_id)
+        updates = _latest(stored.unionByName(updates.withColumn(BATCH, F.lit(batch_id))), keys)
+    updates.write.mode("append").parquet(f"{path}/{BATCH}={batch_id}")
 
 
-def bucket_of(cols: list[str], buckets: int) -> Column:
-    """The hash bucket a row's ``cols`` fall in."""
-    return F.pmod(F.xxhash64(*cols), F.lit(buckets))
+def read_keyed(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """The current rows of a table kept by :func:`upsert_by_key`."""
+    stored = spark.read.parquet(path)
+    newest = stored.select(F.max(BATCH)).first()[0]
+    return _latest(_since_full(stored, newest or 0), keys)
 
 
-def upsert_by_key(
-    updates: DataFrame, path: str, keys: list[str], buckets: int = 64, bucket_by: list[str] | None = None
-) -> None:
-    """Replace or insert ``updates`` rows by ``keys`` in the table at ``path``.
+def _since_full(stored: DataFrame, newest: int) -> DataFrame:
+    """Rows from the last whole copy before ``newest`` on; ``newest`` itself may be half written."""
+    return stored.where(F.col(BATCH) >= (newest - 1) // FULL_EVERY * FULL_EVERY)
 
-    The table is partitioned by a hash bucket of ``bucket_by`` (the keys by
-    default); only buckets the updates touch are read and rewritten (dynamic
-    partition overwrite).  The merged buckets are checkpointed before the
-    overwrite, since they are computed from the files being replaced.
-    Applying the same updates twice gives the same table.
-    """
-    spark = updates.sparkSession
-    updates = updates.withColumn(BUCKET, bucket_of(bucket_by or keys, buckets))
-    existing = try_read(spark, path)
-    if existing is None:
-        merged = updates
-    else:
-        touched = updates.select(BUCKET).distinct()
-        kept = existing.join(touched, BUCKET, "left_semi")
-        cond = reduce(lambda a, b: a & b, [kept[k].eqNullSafe(updates[k]) for k in keys])
-        kept = kept.join(updates.select(*keys), cond, "left_anti")
-        merged = kept.unionByName(updates.select(*kept.columns))
-    merged = merged.checkpoint()
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
-
-
-def read_keyed(spark: SparkSession, path: str) -> DataFrame:
-    """A table kept by :func:`upsert_by_key`, without its bucket column."""
-    return spark.read.parquet(path).drop(BUCKET)
-
-
-# Hash buckets of tables keyed by log file positions.
-FILE_BUCKETS = 256
 
+def _latest(rows: DataFrame, keys: list[str]) -> DataFrame:
+    values = [c for c in rows.columns if c not in (*keys, BATCH)]
+    last = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH).alias("_last"))
+    return last.select(*keys, "_last.*")
 
-def new_positions(batch: DataFrame, table: str, key: list[str], file_col: str = "file_name") -> DataFrame:
-    """Rows of ``batch`` whose ``key`` is not yet in ``table`` (partitioned by file-name bucket).
 
-    Only the buckets of files present in ``batch`` are read, and only their
-    key columns: new deliveries concern the files being written now, so a
-    micro-batch reads a small slice of the table however long the history
-    grows.
+def file_bucket() -> Column:
+    """The hash bucket of a row's file name."""
+    return F.pmod(F.xxhash64("file_name"), F.lit(FILE_BUCKETS)).cast("int")
+
+
+def bucketed(schema: StructType) -> StructType:
+    """``schema`` as stored by :func:`append_new_positions`."""
+    return StructType(list(schema)).add(BUCKET, IntegerType())
+
+
+def append_new_positions(rows: DataFrame, table: str) -> None:
+    """Append the rows whose ``(file_name, line_no)`` is not yet in ``table``.
+
+    The table is partitioned by a hash bucket of the file name.  Only the buckets of files in ``rows``
+    are read, and only their key columns, so the cost does not grow with the whole history.  After a
+    crash, a replay adds just the rows that are missing.
     """
-    spark = batch.sparkSession
-    stored = try_read(spark, table)
-    if stored is None:
-        return batch
-    touched = batch.select(bucket_of([file_col], FILE_BUCKETS).alias(BUCKET)).distinct()
-    seen = stored.join(touched, BUCKET, "left_semi").select(*key)
-    return batch.join(seen, key, "left_anti")
-
-
-def append_by_file(rows: DataFrame, table: str, file_col: str = "file_name") -> None:
-    """Append ``rows`` to ``table``, partitioned by the hash bucket of the file name."""
-    rows.withColumn(BUCKET, bucket_of([file_col], FILE_BUCKETS)).write.mode("append").partitionBy(BUCKET).parquet(table)
+    rows = rows.withColumn(BUCKET, file_bucket())
+    try:
+        stored = rows.sparkSession.read.schema(rows.schema).parquet(table)
+    except Exception as exc:  # the table does not exist before the first rows
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+    else:
+        touched = rows.select(BUCKET).distinct()
+        seen = stored.join(touched, BUCKET, "left_semi").select("file_name", "line_no")
+        rows = rows.join(seen, ["file_name", "line_no"], "left_anti")
+    # One writer for each bucket, but several for a file with very many lines.
+    spread = rows.repartition(BUCKET, F.floor(F.col("line_no") / LINES_PER_TASK))
+    spread.write.mode("append").partitionBy(BUCKET).parquet(table)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql.utils import AnalysisException
 
+from logbook.__main__ import main
 from logbook.operators.access import (
     browser_counts,
     format_traffic_report,
@@ -130,3 +131,11 @@ def test_log_report_fails_on_a_malformed_line(spark, scratch):
         run_log_report(spark, src, os.path.join(scratch, "out"))
     dropped = run_log_report(spark, src, os.path.join(scratch, "out2"), on_malformed="drop")
     assert tuple(dropped.first()) == (0, 0, 1)
+
+
+def test_report_from_the_command_line(spark, scratch):
+    # Made-up log lines.
+    text = ['ip7 - - [01/Mar/2026:00:00:00 +0000] "GET /a HTTP/1.1" 200 %s "-" "MSIE"' % n for n in (10, 20)]
+    spark.createDataFrame([(t,) for t in text], "value string").write.text(f"{scratch}/logs")
+    assert main(["report", f"{scratch}/logs", f"{scratch}/report"]) == 0
+    assert [r.value for r in spark.read.text(f"{scratch}/report").collect()] == ["ip7,30,15.0"]

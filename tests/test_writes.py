@@ -61,6 +61,23 @@ def test_increments_and_replays_match_a_full_load(spark, scratch):
     assert snapshot(read_quarantine(spark, inc)) == snapshot(read_quarantine(spark, full))
 
 
+def test_malformed_lines_alone_leave_an_empty_request_table(spark, scratch):
+    bad = lines(spark).where("value = 'junk'")
+    full = IngestPaths(os.path.join(scratch, "full_req"), os.path.join(scratch, "full_bad"))
+    ingest_access_log(bad, full)
+    assert read_requests(spark, full).count() == 0 and read_quarantine(spark, full).count() == 1
+    inc = IngestPaths(os.path.join(scratch, "inc_req"), os.path.join(scratch, "inc_bad"))
+    for part in (bad, lines(spark)):
+        ingest_increment(part, inc, spark)
+    assert read_requests(spark, inc).count() == 3 and read_quarantine(spark, inc).count() == 1
+
+
+def test_every_four_digit_offset_is_subtracted(spark):
+    text = [line("ip1", "01/Mar/2026:20:00:00", "1").replace("+0000", o) for o in ("+1900", "-0130", "+0000")]
+    rows = typed_requests(spark.createDataFrame([(t,) for t in text], "value string")).collect()
+    assert [r.event_time for r in rows] == [dt.datetime(2026, 3, 1, 1), dt.datetime(2026, 3, 1, 21, 30), dt.datetime(2026, 3, 1, 20)]
+
+
 def test_day_merges_are_idempotent(spark, scratch):
     requests = typed_requests(lines(spark).dropDuplicates(["file_name", "line_no"]))
     table = os.path.join(scratch, "traffic")
