@@ -92,7 +92,10 @@ def train_quality_model(labelled: DataFrame, per_class: int = 3000, dictionary_s
     share = {r[0]: r[1] for r in known.groupBy("quality").count().collect()}
     random, halves = np.random.default_rng(0), {}
     for quality in (1, 0):
-        rows = known.where(F.col("quality") == quality).orderBy("order").limit(per_class).select("order", "text").collect()
+        own = known.where(F.col("quality") == quality)
+        # The last number to take is found first, so that other rows' texts are neither joined nor sorted.
+        last = own.select("order").orderBy("order").limit(per_class).agg(F.max("order")).first()[0]
+        rows = own.where(F.col("order") <= F.lit(last)).orderBy("order").limit(per_class).select("order", "text").collect()
         texts = [r.text.encode() for r in sorted(rows, key=lambda r: (r.order, r.text))]
         if len(texts) < 2:
             raise ValueError(f"needs two labelled texts of quality {quality} at least, has {len(texts)}")
