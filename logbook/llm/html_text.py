@@ -24,7 +24,7 @@ from logbook.llm.shared import slices
 SAMPLE_PAGES = 12
 
 MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
-NAMES = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+NAMES = re.compile(r"""(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is no markup.
@@ -38,31 +38,59 @@ ASIDE_NAMES = frozenset(
     " newsletter notice pagination popup promo related reply share sidebar social sponsored subscribe toolbar widget".split()
 )
 MAIN = frozenset("article main".split())
+#: Elements whose names describe the page or a section's subject, never an aside.
+NEVER_NAMED = MAIN | frozenset("html body h1 h2 h3 h4 h5 h6".split())
+#: Names of regions that are often made of article elements themselves, one for each comment or teaser.
+OWN_ARTICLES = frozenset("comment comments related reply".split())
 
 
 class Node:
     """Elements of one kind under one parent, with the text blocks that lie directly in them."""
 
-    __slots__ = ("aside", "children", "constant", "label", "main", "texts")
+    __slots__ = ("aside", "aside_names", "children", "constant", "holds_main", "label", "main", "texts")
 
     def __init__(self, label: str, aside: bool = False, main: bool = False) -> None:
         self.label, self.aside, self.main, self.constant = label, aside, main, 0
+        self.aside_names: frozenset[str] = frozenset()
+        self.holds_main = False
         self.children: dict[str, Node] = {}
         self.texts: list[str] = []
 
 
-def _child(parent: Node, tag: str, attributes: str) -> Node:
-    names = " ".join(m[1].strip("\"'") for m in NAMES.finditer(attributes)).lower() if "=" in attributes else ""
+def _child(parent: Node, tag: str, attributes: str, in_article: bool) -> Node:
+    found = [(m[1].lower(), m[2].strip("\"'").lower()) for m in NAMES.finditer(attributes)] if "=" in attributes else []
+    names = " ".join(value for _, value in found)
     label = f"{tag} {names}".strip()
     node = parent.children.get(label)
     if node is None:
-        words = ASIDE_NAMES.intersection(re.split(r"[^a-z]+", names)) if names else ()
         main = parent.main or tag in MAIN or "main" in names.split()
-        aside = parent.aside or tag in ASIDE or bool(words) or tag == "header" and not parent.main
+        aside = parent.aside or tag in ASIDE or tag == "header" and not parent.main
         node = parent.children[label] = Node(label, aside, main)
+        if found and tag not in NEVER_NAMED:  # an id inside an article is the anchor of a section
+            node.aside_names = ASIDE_NAMES.intersection(w for key, value in found if key != "id" or not in_article for w in value.split())
     return node
 
 
+def _mark_asides(root: Node) -> None:
+    """Marks regions whose names say that they are no article, with all below them.
+
+    A region that holds an article is layout, whatever its name.  Only comments and teasers may be articles
+    themselves, which shows by another article outside of them.
+    """
+    outside, nodes = False, [root]
+    while nodes:
+        node = nodes.pop()
+        outside = outside or node.label.split(" ", 1)[0] == "article" and not node.aside
+        nodes += [c for c in node.children.values() if OWN_ARTICLES.isdisjoint(c.aside_names)]
+    nodes = [root]
+    while nodes:
+        node = nodes.pop()
+        for child in node.children.values():
+            named = child.aside_names and (not child.holds_main or outside and not OWN_ARTICLES.isdisjoint(child.aside_names))
+            child.aside = child.aside or node.aside or bool(named)
+            nodes.append(child)
+
+
 def parse_page(html: str) -> tuple[Node, list[tuple[Node, str]]]:
     """The page's tree and its text blocks in page order, each with its node."""
     root = Node("page")
@@ -111,11 +139,15 @@ def parse_page(html: str) -> tuple[Node, list[tuple[Node, str]]]:
             stack.pop()
         elif stack[-1][0] == "p":
             stack.pop()
-        stack.append((tag, _child(stack[-1][1], tag, m[3])))
+        if tag in MAIN:
+            for _, node in stack:
+                node.holds_main = True
+        stack.append((tag, _child(stack[-1][1], tag, m[3], any(t == "article" for t, _ in stack))))
     if not held:
         owner = stack[-1][1]
     held.append(html[at:])
     close_block()
+    _mark_asides(root)
     return root, blocks
 
 
