@@ -1,14 +1,16 @@
-"""Finds license notices: fixed phrases, and lines that contain most words of a known notice.
+"""Finds license notices: fixed phrases, and passages that contain most words of a known notice.
 
 The second is an exact set-similarity join.  Words are ordered by how many lines of the corpus have
-them, rarest first.  A line that contains enough of a notice must hold one of its first few words, so
+them, rarest first.  A passage that contains enough of a notice must hold one of its first few words, so
 an index of these prefixes finds every candidate; lengths and places rule most of them out, and the
-rest are counted.
+rest are counted.  Every line is searched by itself, and every paragraph as a whole, since notices are
+mostly wrapped.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -36,9 +38,11 @@ NOTICES = (
     ("cc-by-nc", "Licensed under CC BY-NC 4.0."),
     ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     ("cc-by-sa", "Licensed under CC BY-SA 4.0."),
+    ("reserved", "All rights reserved."),
     ("reserved", "All rights reserved. No part of this publication may be reproduced without permission."),
 )
 MAX_NOTICE_WORDS = 100_000
+BLANK_LINES = re.compile(rb"\n(?: *\n)+")
 
 #: ASCII letters and digits and all bytes beyond ASCII belong to words; line feeds stay, all else separates.
 SEPARATED = bytes(b if b > 127 or 48 <= b <= 57 or 97 <= b <= 122 or b == 10 else 32 for b in range(256))
@@ -50,10 +54,15 @@ def normalised(text: str | None) -> bytes:
 
 
 class NoticeIndex:
-    """Finds the notices that a line contains to a share of at least ``threshold``."""
+    """Finds the notices that a line or paragraph contains to a share of at least ``threshold``.
+
+    Their words must lie close together: within the notice's length divided by ``threshold``.
+    """
 
     def __init__(self, notices: tuple[tuple[str, str], ...], line_counts: dict[bytes, int], threshold: float) -> None:
-        sets = [(label, set(normalised(text).split())) for label, text in notices]
+        texts = [(label, normalised(text).split()) for label, text in notices]
+        sets = [(label, set(words)) for label, words in texts]
+        self.reach = [int(len(words) / threshold + 1e-9) for _, words in texts if words]
         vocabulary = sorted(set().union(*(s for _, s in sets)), key=lambda w: (line_counts.get(w, 0), w))
         self.rank = {w: i for i, w in enumerate(vocabulary)}
         self.notices = [(label, sorted(map(self.rank.__getitem__, s))) for label, s in sets if s]
@@ -64,15 +73,32 @@ class NoticeIndex:
                 self.prefixes[word].append((k, place))
         self.first_words = {vocabulary[w] for w in self.prefixes}
 
-    def matches(self, line: bytes) -> dict[str, float]:
-        """Label and largest contained share for every notice found in ``line``.
+    def _closest(self, k: int, places: list[tuple[int, int]]) -> set[int]:
+        """The most words of notice ``k`` that lie within its reach; ``places`` has place and rank of known words."""
+        notice, counts, best, first = set(self.notices[k][1]), Counter(), set(), 0
+        places = [p for p in places if p[1] in notice]
+        for at, word in places:
+            counts[word] += 1
+            while places[first][0] <= at - self.reach[k]:
+                gone = places[first][1]
+                counts[gone] -= 1
+                if not counts[gone]:
+                    del counts[gone]
+                first += 1
+            if len(counts) > len(best):
+                best = set(counts)
+        return best
+
+    def matches(self, passage: bytes) -> dict[str, float]:
+        """Label and largest contained share for every notice found in ``passage``.
 
-        A notice whose words in the line are a part of another found notice's is its weaker reading and left out.
+        A notice whose words in the passage are a part of another found notice's is its weaker reading and left out.
         """
-        words = line.split()
+        words = passage.split()
         if self.first_words.isdisjoint(words):
             return {}
-        own = sorted({self.rank[w] for w in words if w in self.rank})
+        places = [(i, self.rank[w]) for i, w in enumerate(words) if w in self.rank]
+        own = sorted({word for _, word in places})
         found: list[tuple[str, float, set[int]]] = []
         seen: set[int] = set()
         for at, word in enumerate(own):
@@ -83,8 +109,7 @@ class NoticeIndex:
                 seen.add(k)  # the first common word: none before it in either list is shared
                 if min(len(notice) - place, len(own) - at) < self.need[k]:
                     continue
-                common = set(notice).intersection(own)
-                if len(common) >= self.need[k]:
+                if len(set(notice).intersection(own)) >= self.need[k] and len(common := self._closest(k, places)) >= self.need[k]:
                     found.append((label, len(common) / len(notice), common))
         best: dict[str, float] = {}
         for label, share, common in found:
@@ -127,8 +152,9 @@ def scan_licenses(
 ) -> DataFrame:
     """License phrases and notices of every text, read whole.
 
-    ``notices`` and ``phrases`` are pairs (label, text) and (text, label).  A notice is found in a line
-    that has at least ``threshold`` of its different words.  The notices go to every task, so together
+    ``notices`` and ``phrases`` are pairs (label, text) and (text, label).  A notice is found where
+    a line, or several without a blank one between, has at least ``threshold`` of its different words close
+    together.  The notices go to every task, so together
     they may have at most MAX_NOTICE_WORDS words; more raises.
 
     Columns: doc_id, n_words, places (label and start of each phrase, in words from 0) and notices
@@ -149,8 +175,9 @@ def scan_licenses(
         words = whole.split()
         found: dict[str, float] = {}
         if not index.first_words.isdisjoint(words):
-            for line in whole.split(b"\n"):
-                for label, share in index.matches(line).items():
+            paragraphs = (p for p in BLANK_LINES.split(whole) if b"\n" in p)
+            for passage in (*whole.split(b"\n"), *paragraphs):
+                for label, share in index.matches(passage).items():
                     found[label] = max(found.get(label, 0.0), share)
         starts = phrase_places(words, known) if any(w in whole for w in last_words) else []
         return len(words), [{"label": x, "start": s} for x, s in starts], [{"label": x, "share": found[x]} for x in sorted(found)]

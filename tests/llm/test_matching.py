@@ -90,6 +90,16 @@ def test_license_notices(documents, odd_rows):
     assert scan_licenses(documents([])).count() == 0
 
 
+def test_wrapped_license_notices(documents):
+    bsd = "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that the following conditions\n# are met:"
+    mit = "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal"
+    far = "All of them have\nsome rights and a table\nwas reserved"
+    twice = "Licensed under CC BY-NC 4.0.\n" * 2
+    rows = [(1, f"Copyright us\nx\n{bsd}\n1. one"), (2, mit), (3, "Some prose.\nAll rights reserved.\nMore"), (4, far), (5, twice)]
+    found = {r.doc_id: [n.label for n in r.notices] for r in scan_licenses(documents(rows)).collect()}
+    assert found == {1: ["bsd"], 2: ["mit"], 3: ["reserved"], 4: [], 5: ["cc-by-nc"]}
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     draw = np.random.default_rng(3)
     x = np.round(draw.normal(size=(400, 12)), 1)
