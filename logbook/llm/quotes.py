@@ -7,6 +7,7 @@ messages that first said them.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -20,7 +21,7 @@ from logbook.llm.shared import saved, slices
 QUOTED = re.compile(r"(?:[ \t]?>)+ ?")
 #: The line that mail programs put before a quote.
 ATTRIBUTION = re.compile(r"^.{0,200}\b(?:wrote|schrieb|écrit|escribió)\s*:\s*$")
-SPAN = 4096
+SPANS = 256
 
 
 def quote_levels(text: str) -> list[tuple[int, list[str]]]:
@@ -53,10 +54,17 @@ def passage_hash(lines: list[str]) -> int | None:
     return xxhash.xxh64_intdigest(" ".join(words)) - (1 << 63) if words else None
 
 
+def span_starts(messages: DataFrame) -> list[float]:
+    """Borders that cut the message_ids into up to SPANS spans of about as many messages each, however they are numbered."""
+    ids = messages.select(F.col("message_id").cast("double").alias("id"))
+    return sorted(set(ids.approxQuantile("id", [i / SPANS for i in range(1, SPANS)], 0.25 / SPANS)))
+
+
 def read_messages(messages: DataFrame) -> DataFrame:
-    """Each message's own text without quotes, the hashes of its own passages and of those it quotes directly."""
+    """Each message's span of message_ids, own text without quotes, and hashes of its own passages and of those it quotes directly."""
+    starts = span_starts(messages)
     hashes = pa.list_(pa.int64())
-    schema = pa.schema([("message_id", pa.int64()), ("text", pa.string()), ("own", hashes), ("quoted", hashes)])
+    schema = pa.schema([("message_id", pa.int64()), ("span", pa.int32()), ("text", pa.string()), ("own", hashes), ("quoted", hashes)])
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -64,11 +72,11 @@ def read_messages(messages: DataFrame) -> DataFrame:
             for message_id, text in zip(batch.column("message_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
                 passages = quote_levels(text or "")
                 found = [[h for h in dict.fromkeys(passage_hash(p) for n, p in passages if n == level) if h is not None] for level in (0, 1)]
-                rows.append((message_id, "\n\n".join("\n".join(p) for n, p in passages if not n), *found))
+                rows.append((message_id, bisect_right(starts, float(message_id)), "\n\n".join("\n".join(p) for n, p in passages if not n), *found))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), schema.types, strict=True)], schema=schema)
 
     rows = messages.where("message_id IS NOT NULL").select(F.col("message_id").cast("long").alias("message_id"), "text")
-    return rows.mapInArrow(each, "message_id long, text string, own array<long>, quoted array<long>")
+    return rows.mapInArrow(each, "message_id long, span int, text string, own array<long>, quoted array<long>")
 
 
 def link_replies(read: DataFrame) -> DataFrame:
@@ -77,9 +85,8 @@ def link_replies(read: DataFrame) -> DataFrame:
     Passages are compared in spans of message_ids, and only the last use in a span is handed on, so a
     passage that very many messages share is spread over tasks and never paired with all its quotes.
     """
-    span = F.floor(F.col("message_id") / SPAN)
-    said = read.select(F.explode("own").alias("passage"), "message_id", F.lit(False).alias("quotes"))
-    uses = said.union(read.select(F.explode("quoted"), "message_id", F.lit(True))).withColumn("span", span)
+    said = read.select(F.explode("own").alias("passage"), "message_id", "span", F.lit(False).alias("quotes"))
+    uses = said.union(read.select(F.explode("quoted"), "message_id", "span", F.lit(True)))
     source = F.when(~F.col("quotes"), F.col("message_id"))
     before = Window.partitionBy("passage", "span").orderBy("message_id").rangeBetween(Window.unboundedPreceding, -1)
     near = uses.withColumn("near", F.max(source).over(before)).where("quotes")
