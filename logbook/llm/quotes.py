@@ -21,6 +21,9 @@ from logbook.llm.shared import saved, slices
 QUOTED = re.compile(r"(?:[ \t]?>)+ ?")
 #: The line that mail programs put before a quote.
 ATTRIBUTION = re.compile(r"^.{0,200}\b(?:wrote|schrieb|écrit|escribió)\s*:\s*$")
+SENTENCE_END = re.compile(r"(?<=[.!?…。])\s+")
+#: Lines and sentences with fewer words are said by too many to tell whose they are.
+PART_WORDS = 4
 SPANS = 256
 
 
@@ -54,6 +57,29 @@ def passage_hash(lines: list[str]) -> int | None:
     return xxhash.xxh64_intdigest(" ".join(words)) - (1 << 63) if words else None
 
 
+def part_hashes(lines: list[str]) -> list[int]:
+    """Hashes of a passage's lines and sentences, by which a shortened quote is known."""
+    parts = dict.fromkeys([*lines, *SENTENCE_END.split(" ".join(lines))])
+    return [h for p in parts if len(re.findall(r"\w+", p)) >= PART_WORDS and (h := passage_hash([p])) is not None]
+
+
+def message_hashes(passages: list[tuple[int, list[str]]]) -> tuple[list[int], list[dict]]:
+    """Hashes of what a message says itself, and of what it quotes with their rank.
+
+    The rank is twice the quote level, and one more for a part of a passage.
+    """
+    own: dict[int, None] = {}
+    quoted: dict[int, int] = {}
+    for level, lines in passages:
+        whole = passage_hash(lines)
+        for rank, h in [(2 * level, whole)] * (whole is not None) + [(2 * level + 1, h) for h in part_hashes(lines)]:
+            if level:
+                quoted[h] = min(rank, quoted.get(h, rank))
+            else:
+                own[h] = None
+    return list(own), [{"passage": h, "rank": rank} for h, rank in quoted.items()]
+
+
 def span_starts(messages: DataFrame) -> list[float]:
     """Borders that cut the message_ids into up to SPANS spans of about as many messages each, however they are numbered."""
     ids = messages.select(F.col("message_id").cast("double").alias("id"))
@@ -61,40 +87,43 @@ def span_starts(messages: DataFrame) -> list[float]:
 
 
 def read_messages(messages: DataFrame) -> DataFrame:
-    """Each message's span of message_ids, own text without quotes, and hashes of its own passages and of those it quotes directly."""
+    """Each message's span of message_ids, own text without quotes, and hashes of what it says and quotes."""
     starts = span_starts(messages)
     hashes = pa.list_(pa.int64())
-    schema = pa.schema([("message_id", pa.int64()), ("span", pa.int32()), ("text", pa.string()), ("own", hashes), ("quoted", hashes)])
+    quotes = pa.list_(pa.struct([("passage", pa.int64()), ("rank", pa.int32())]))
+    schema = pa.schema([("message_id", pa.int64()), ("span", pa.int32()), ("text", pa.string()), ("own", hashes), ("quoted", quotes)])
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             rows = []
             for message_id, text in zip(batch.column("message_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
                 passages = quote_levels(text or "")
-                found = [[h for h in dict.fromkeys(passage_hash(p) for n, p in passages if n == level) if h is not None] for level in (0, 1)]
-                rows.append((message_id, bisect_right(starts, float(message_id)), "\n\n".join("\n".join(p) for n, p in passages if not n), *found))
+                rows.append((message_id, bisect_right(starts, float(message_id)), "\n\n".join("\n".join(p) for n, p in passages if not n), *message_hashes(passages)))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), schema.types, strict=True)], schema=schema)
 
     rows = messages.where("message_id IS NOT NULL").select(F.col("message_id").cast("long").alias("message_id"), "text")
-    return rows.mapInArrow(each, "message_id long, span int, text string, own array<long>, quoted array<long>")
+    return rows.mapInArrow(each, "message_id long, span int, text string, own array<long>, quoted array<struct<passage: long, rank: int>>")
 
 
 def link_replies(read: DataFrame) -> DataFrame:
     """The message that each reply answers: the latest one before it whose own passage it quotes directly.
 
+    If none is known, it is the latest one of which it quotes a line or sentence, and then the same for each
+    deeper level, so a lost message or a shortened quote doesn't split a conversation.
+
     Passages are compared in spans of message_ids, and only the last use in a span is handed on, so a
     passage that very many messages share is spread over tasks and never paired with all its quotes.
     """
-    said = read.select(F.explode("own").alias("passage"), "message_id", "span", F.lit(False).alias("quotes"))
-    uses = said.union(read.select(F.explode("quoted"), "message_id", "span", F.lit(True)))
-    source = F.when(~F.col("quotes"), F.col("message_id"))
+    said = read.select(F.explode("own").alias("passage"), "message_id", "span", F.lit(None).cast("int").alias("rank"))
+    uses = said.union(read.select(F.explode("quoted").alias("q"), "message_id", "span").select("q.passage", "message_id", "span", "q.rank"))
+    source = F.when(F.col("rank").isNull(), F.col("message_id"))
     before = Window.partitionBy("passage", "span").orderBy("message_id").rangeBetween(Window.unboundedPreceding, -1)
-    near = uses.withColumn("near", F.max(source).over(before)).where("quotes")
+    near = uses.withColumn("near", F.max(source).over(before)).where("rank IS NOT NULL")
     spans = uses.groupBy("passage", "span").agg(F.max(source).alias("last"))
     earlier = Window.partitionBy("passage").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
     far = spans.withColumn("far", F.max("last").over(earlier)).select("passage", "span", "far")
-    linked = near.join(far, ["passage", "span"]).withColumn("parent_id", F.coalesce("near", "far"))
-    return linked.groupBy("message_id").agg(F.max("parent_id").alias("parent_id")).where("parent_id IS NOT NULL")
+    linked = near.join(far, ["passage", "span"]).withColumn("parent_id", F.coalesce("near", "far")).where("parent_id IS NOT NULL")
+    return linked.groupBy("message_id").agg(F.max(F.struct(-F.col("rank"), "parent_id"))["parent_id"].alias("parent_id"))
 
 
 def quoted_conversations(messages: DataFrame) -> DataFrame:

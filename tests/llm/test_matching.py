@@ -133,3 +133,17 @@ def test_conversations_from_quotes(spark):
         1: (1, 0, None), 2: (2, 0, None), 3: (1, 1, 1), 4: (1, 2, 3), 5: (5, 0, None), 6: (6, 0, None)
     }
     assert (found[3].text, found[4].text, found[6].text) == ("Monday is fine.", "See you then", "")
+
+
+def test_lost_messages_and_shortened_quotes_keep_conversations_whole(spark):
+    # Mail made up for the test; the message that 2 and 3 quote directly is lost.
+    rows = [
+        (1, "The hall is free on Monday. It has room for forty guests,\nand we may bring our own food."),
+        (2, "> A lost answer\n>> The hall is free on Monday. It has room for forty guests,\n>> and we may bring our own food.\n\nGood"),
+        (3, "> A lost answer\n>> and we may bring our own food.\n\nI bring soup"),
+        (4, "> and we may bring our own food.\n\nWe are fifty"),
+        (5, "> The hall is free\n> on Monday.\n\nFine with me"),
+        (6, "> Good\n>> A lost answer\n\nYes"),
+    ]
+    found = {r.message_id: (r.conversation_id, r.parent_id) for r in quoted_conversations(spark.createDataFrame(rows, "message_id long, text string")).collect()}
+    assert found == {1: (1, None), 2: (1, 1), 3: (1, 1), 4: (1, 1), 5: (1, 1), 6: (1, 2)}
