@@ -140,7 +140,11 @@ def quoted_conversations(messages: DataFrame) -> DataFrame:
     read = saved(read_messages(messages.groupBy("message_id").agg(F.min("text").alias("text"))), "messages")
     replies = saved(link_replies(read), "replies")
     found = connected_components(replies.toDF("a", "b")).toDF("message_id", "conversation_id")
-    rows = read.select("message_id", "text").join(replies, "message_id", "left").join(found, "message_id", "left")
+    rows = read.select("message_id", "span", "text").join(replies, "message_id", "left").join(found, "message_id", "left")
     rows = rows.withColumn("conversation_id", F.coalesce("conversation_id", "message_id"))
-    place = F.row_number().over(Window.partitionBy("conversation_id").orderBy("message_id")) - 1
-    return rows.select("conversation_id", place.cast("long").alias("place"), "message_id", "parent_id", "text")
+    # Counted by spans, so that no task sorts a whole conversation.
+    earlier = Window.partitionBy("conversation_id").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    counts = rows.groupBy("conversation_id", "span").agg(F.count("*").alias("n"))
+    before = counts.select("conversation_id", "span", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    place = F.col("before") + F.row_number().over(Window.partitionBy("conversation_id", "span").orderBy("message_id")) - 1
+    return rows.join(before, ["conversation_id", "span"]).select("conversation_id", place.cast("long").alias("place"), "message_id", "parent_id", "text")
