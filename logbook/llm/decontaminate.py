@@ -15,10 +15,11 @@ from logbook.llm.shared import saved
 #: Places of the words that count.  With any two words of WINDOW replaced, one of the masks still fits.
 MASKS = ((0, 1, 2, 4, 6, 7), (0, 1, 3, 6, 7, 8))
 WINDOW, MISSES = 13, 2
-#: Places that all masks share; one cheap look at these words rules out nearly every stretch.
-COMMON = tuple(sorted(set(MASKS[0]).intersection(*MASKS[1:])))
 SHORTEST = 8
-BEFORE = WINDOW - max(max(m) + 1 for m in MASKS)
+#: Items under FEW words may have one word replaced, which leaves their first or their second four words whole.
+FEW = 10
+SHORT_MASKS = ((0, 1, 2, 3),)
+BEFORE = WINDOW - min(max(m) + 1 for m in MASKS)
 AROUND = BEFORE + WINDOW
 FILTER_BITS = 21
 
@@ -28,8 +29,14 @@ def word_list(text: Column) -> Column:
     return F.coalesce(F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), ""), F.array().cast("array<string>"))
 
 
-def _places(words: Column) -> Column:
-    return F.when(F.size(words) >= SHORTEST, F.sequence(F.lit(0), F.size(words) - SHORTEST)).otherwise(F.array().cast("array<int>"))
+def _common(masks: tuple[tuple[int, ...], ...]) -> tuple[int, ...]:
+    """Places that all masks share; one cheap look at these words rules out nearly every stretch."""
+    return tuple(sorted(set(masks[0]).intersection(*masks[1:])))
+
+
+def _places(words: Column, masks: tuple[tuple[int, ...], ...]) -> Column:
+    span = min(max(m) + 1 for m in masks)
+    return F.when(F.size(words) >= span, F.sequence(F.lit(0), F.size(words) - span)).otherwise(F.array().cast("array<int>"))
 
 
 def _key(places: tuple[int, ...], words: Column, at: Column) -> Column:
@@ -51,15 +58,16 @@ def _bit(bits: Column, place: Column) -> Column:
     return F.call_function("getbit", word, (place % 64).cast("int")) == 1
 
 
-def benchmark_seeds(benchmark: DataFrame) -> DataFrame:
-    """Every masked hash of the benchmark: mask, key, item_id, item_words (around it), need and common (the
+def benchmark_seeds(benchmark: DataFrame, masks: tuple[tuple[int, ...], ...]) -> DataFrame:
+    """Every masked hash of the items that ``masks`` are for: mask, key, item_id, item_words (around it), need and common (the
     hash of the places that all masks share)."""
     items = benchmark.select("item_id", word_list(F.col("text")).alias("words"))
+    items = items.where(F.size("words").between(SHORTEST, FEW - 1) if masks == SHORT_MASKS else F.size("words") >= FEW)
     need = F.least(F.lit(WINDOW - MISSES), F.size("words") - F.floor(F.size("words") * MISSES / WINDOW))
-    at = items.select("item_id", "words", need.cast("int").alias("need"), F.explode(_places(F.col("words"))).alias("at"))
-    keys = F.array(*(_key(m, F.col("words"), F.col("at")) for m in MASKS))
+    at = items.select("item_id", "words", need.cast("int").alias("need"), F.explode(_places(F.col("words"), masks)).alias("at"))
+    keys = F.array(*(_key(m, F.col("words"), F.col("at")) for m in masks))
     around = _around(F.col("words"), F.col("at")).alias("item_words")
-    common = _key(COMMON, F.col("words"), F.col("at")).alias("common")
+    common = _key(_common(masks), F.col("words"), F.col("at")).alias("common")
     return at.select("item_id", "need", around, common, F.posexplode(keys).alias("mask", "key")).distinct()
 
 
@@ -85,14 +93,23 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, keys: list[str]) ->
 
     Documents are never shuffled: a filter of fixed size drops nearly all places that match nothing.
     """
-    seeds = saved(benchmark_seeds(benchmark), "benchmark-seeds")
+    seeds = saved(benchmark_seeds(benchmark, MASKS), "benchmark-seeds")
+    short = saved(benchmark_seeds(benchmark, SHORT_MASKS), "benchmark-seeds")
+    best = _agreeing(documents, seeds, keys, MASKS)
+    if not short.isEmpty():
+        best = best.union(_agreeing(documents, short, keys, SHORT_MASKS))
+    return best.groupBy(*keys, "item_id").agg(F.min("first_word").alias("first_word"), F.max("agreeing").alias("agreeing"))
+
+
+def _agreeing(documents: DataFrame, seeds: DataFrame, keys: list[str], masks: tuple[tuple[int, ...], ...]) -> DataFrame:
+    """The best window around every seed that a document shares, if enough of its words agree."""
     bits = seed_filter(seeds)
     words = documents.select(*keys, word_list(F.col("text")).alias("__words"))
-    places = words.select(*keys, "__words", F.explode(_places(F.col("__words"))).alias("__at"))
-    one, two = (_bit(bits, p) for p in _probes(_key(COMMON, F.col("__words"), F.col("__at"))))
+    places = words.select(*keys, "__words", F.explode(_places(F.col("__words"), masks)).alias("__at"))
+    one, two = (_bit(bits, p) for p in _probes(_key(_common(masks), F.col("__words"), F.col("__at"))))
     # The shuffle of the few places left ends the scan's compiled loop, which is only fast while it is short.
     found = places.where(one & two).select(*keys, "__at", _around(F.col("__words"), F.col("__at")).alias("__near")).repartition("__at")
-    own = F.array(*(_key(m, F.col("__near"), F.lit(BEFORE)) for m in MASKS))
+    own = F.array(*(_key(m, F.col("__near"), F.lit(BEFORE)) for m in masks))
     hits = found.select("*", F.posexplode(own).alias("mask", "key")).join(seeds, ["mask", "key"])
     same = F.zip_with("__near", "item_words", lambda a, b: F.coalesce(a == b, F.lit(False)).cast("int"))
     windows = F.transform(
@@ -101,4 +118,4 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, keys: list[str]) ->
     )
     best = hits.withColumn("__same", same).withColumn("__best", F.array_max(windows)).where("__best.agreeing >= need")
     start = F.col("__at") - BEFORE - F.col("__best.back")
-    return best.groupBy(*keys, "item_id").agg(F.min(start).alias("first_word"), F.max("__best.agreeing").alias("agreeing"))
+    return best.select(*keys, "item_id", start.alias("first_word"), F.col("__best.agreeing").alias("agreeing"))

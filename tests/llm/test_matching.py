@@ -74,6 +74,15 @@ def test_passages_with_replaced_words(spark, documents):
     assert contaminated(documents([]), benchmark, ["doc_id"]).count() == 0
 
 
+def test_passages_with_words_replaced_at_any_place(spark, documents):
+    items = {n: [f"w{n}x{i}" for i in range(n)] for n in (8, 9, 13)}
+    cases = [(n, {k}) for n in (8, 9) for k in range(n)] + [(13, {j, k}) for k in range(13) for j in range(k)]
+    rows = [(i, " ".join("other" if k in gone else w for k, w in enumerate(items[n]))) for i, (n, gone) in enumerate(cases)]
+    benchmark = spark.createDataFrame([(n, " ".join(t)) for n, t in items.items()], "item_id long, text string")
+    found = contaminated(documents([*rows, (900, "w8x0 w8x1 w8x2 w8x3 a b c d")]), benchmark, ["doc_id"]).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, n) for i, (n, _) in enumerate(cases)}
+
+
 def test_license_notices(documents, odd_rows):
     rows = [
         (20, "Intro\nReleased under the MIT License.\nMore"),
