@@ -59,27 +59,31 @@ def log_field(value: Column | str, field: str) -> Column:
 
 # What a match is rewritten to: fields without blanks first, then those without quotes, and the request,
 # which may hold anything, last.  A match starts with "ip", so the leading quote tells it from other lines.
-_REORDERED = '"$1 $2 $3 $4 $5 $7 $8"$9"$10"$6'
+_REORDERED = '"$1 $2 $3 $4 $5 $7 $8 $9"$10"$6'
 _PLAIN = ["ip", "ident", "user", "time", "offset", "status", "size"]
-_FREE = ["referrer", "agent", "request"]
+_ORDER = [*_PLAIN, "referrer", "agent", "request"]
 
 
-def matched_line(value: Column | str) -> Column:
-    """The line's fields in one text, for ``field_of``; it starts with a quote if the line matches the grammar.
+def line_fields(value: Column | str) -> Column:
+    """All fields of a line in one array, for ``field_of``; null if the line does not match the grammar.
 
     This is the only pass of the full-line pattern that a line needs.  Keep the result in a column
     behind a generator (``explode``), or the optimizer repeats the match for every field.
     """
     v = _col(value)
-    return F.when(v.startswith("ip"), F.regexp_replace(v, LOG_LINE_PATTERN, _REORDERED))
 
+    def fields(match: Column) -> Column:
+        parts = F.split(match.substr(F.lit(2), F.length(match)), " ", len(_PLAIN) + 1)
+        free = F.split(F.get(parts, F.lit(len(_PLAIN))), '"', len(_ORDER) - len(_PLAIN))
+        return F.when(match.startswith('"'), F.concat(F.slice(parts, 1, len(_PLAIN)), free))
 
-def field_of(matched: Column | str, field: str) -> Column:
-    """One grammar field of a matched line ('' when the line did not match)."""
-    line = _col(matched)
-    parts = F.split(line, '"', 5)
-    found = F.get(F.split(F.get(parts, F.lit(1)), " "), F.lit(_PLAIN.index(field))) if field in _PLAIN else F.get(parts, F.lit(2 + _FREE.index(field)))
-    return F.when(line.startswith('"'), found).otherwise(F.lit(""))
+    match = F.when(v.startswith("ip"), F.regexp_replace(v, LOG_LINE_PATTERN, _REORDERED))
+    return F.get(F.transform(F.array(match), fields), F.lit(0))
+
+
+def field_of(fields: Column | str, field: str) -> Column:
+    """One grammar field of a line's ``line_fields`` ('' when the line did not match)."""
+    return F.coalesce(F.get(_col(fields), F.lit(_ORDER.index(field))), F.lit(""))
 
 
 def well_formed(value: Column | str) -> Column:

@@ -13,7 +13,7 @@ from logbook.functions.access import (
     browser_family,
     event_time_from_log,
     field_of,
-    matched_line,
+    line_fields,
     response_bytes,
     well_formed,
 )
@@ -45,8 +45,8 @@ def _carried(lines: DataFrame) -> list[str]:
 
 
 def _matched(lines: DataFrame) -> DataFrame:
-    """Adds ``_line``, each line's single match; the generator keeps the match from being repeated."""
-    return lines.select("*", F.explode(F.array(matched_line("value"))).alias("_line"))
+    """Adds ``_line``, the fields of each line; the generator keeps the match from being repeated."""
+    return lines.select("*", F.explode(F.array(line_fields("value"))).alias("_line"))
 
 
 def parse_access_log(lines: DataFrame, on_malformed: str = "fail") -> DataFrame:
@@ -55,7 +55,7 @@ def parse_access_log(lines: DataFrame, on_malformed: str = "fail") -> DataFrame:
     Columns other than ``value`` are kept in front.  A line that does not match
     the whole grammar fails the job; ``on_malformed='drop'`` drops it instead.
     """
-    valid = keep_valid(_matched(lines), F.col("_line").startswith('"'), on_malformed, "log line", F.col("value"))
+    valid = keep_valid(_matched(lines), F.col("_line").isNotNull(), on_malformed, "log line", F.col("value"))
     requests = valid.select(
         *_carried(lines),
         field_of("_line", "ip").alias("ip"),
@@ -94,53 +94,47 @@ def first_deliveries(lines: DataFrame) -> DataFrame:
     return first.select(*POSITION, F.col("_first.received_at").alias("received_at"), F.col("_first.value").alias("value"))
 
 
-def _request_fields(lines: DataFrame) -> DataFrame:
-    return _matched(lines).select(
+def classified_lines(lines: DataFrame) -> DataFrame:
+    """Every line with its typed request fields, from one pass of the grammar.
+
+    Columns: the carried columns, then ip, event_time (UTC instant of the local
+    time minus its offset), event_date (its UTC date), request (without
+    quotes), status (int), size, bytes, referrer, agent and browser, and last
+    ``unread``.  ``unread`` is true where the line fails the grammar or has no
+    real time; such a line keeps its text in ``value``, which is null elsewhere.
+    """
+    fields = _matched(lines).select(
         *_carried(lines),
         "value",
-        field_of("_line", "ip").alias("ip"),
+        "_line",
         event_time_from_log(field_of("_line", "time"), field_of("_line", "offset")).alias("event_time"),
+    )
+    unread = F.col("_line").isNull() | F.col("event_time").isNull()
+    return fields.select(
+        *_carried(lines),
+        field_of("_line", "ip").alias("ip"),
+        "event_time",
+        utc_date(F.col("event_time")).alias("event_date"),
         field_of("_line", "request").alias("request"),
-        field_of("_line", "status").alias("status_text"),
+        field_of("_line", "status").try_cast("int").alias("status"),
         field_of("_line", "size").alias("size"),
+        response_bytes(field_of("_line", "size")).alias("bytes"),
         field_of("_line", "referrer").alias("referrer"),
         field_of("_line", "agent").alias("agent"),
-    )
-
-
-def _readable(fields: DataFrame) -> DataFrame:
-    return fields.withColumn(
-        "_ok", F.coalesce((F.col("ip") != F.lit("")) & F.col("event_time").isNotNull(), F.lit(False))
+        browser_family(field_of("_line", "agent")).alias("browser"),
+        F.when(unread, F.col("value")).alias("value"),
+        unread.alias("unread"),
     )
 
 
 def typed_requests(lines: DataFrame) -> DataFrame:
-    """Parse lines into the typed request table; lines that fail the grammar or time rules are left out.
-
-    Columns: the carried columns, then ip, event_time (UTC instant of the local
-    time minus its offset), event_date (its UTC date), request (without
-    quotes), status (int), size, bytes, referrer, agent and browser.
-    """
-    fields = _readable(_request_fields(lines)).filter(F.col("_ok"))
-    return fields.select(
-        *_carried(lines),
-        "ip",
-        "event_time",
-        utc_date(F.col("event_time")).alias("event_date"),
-        "request",
-        F.col("status_text").cast("int").alias("status"),
-        "size",
-        response_bytes("size").alias("bytes"),
-        "referrer",
-        "agent",
-        browser_family("agent").alias("browser"),
-    )
+    """The readable lines as requests, with the columns of :func:`classified_lines` up to ``browser``."""
+    return classified_lines(lines).where(~F.col("unread")).drop("value", "unread")
 
 
 def unreadable_lines(lines: DataFrame) -> DataFrame:
     """Lines that fail the grammar or whose time is not a real ``dd/Mon/yyyy:HH:MM:SS`` time."""
-    fields = _readable(_request_fields(lines)).filter(~F.col("_ok"))
-    return fields.select(*lines.columns)
+    return classified_lines(lines).where("unread").select(*lines.columns)
 
 
 def ingested_requests(access_lines: DataFrame) -> DataFrame:

@@ -4,17 +4,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logbook.operators.access import (
     POSITION,
     REQUEST_COLUMNS,
+    classified_lines,
     first_deliveries,
-    typed_requests,
-    unreadable_lines,
 )
+from logbook.plans.workspace import stored
 
 
 # The stored columns, named so that a table without any rows can be read.
@@ -31,14 +30,16 @@ class IngestPaths:
     quarantine: str
 
 
-def _layout(requests: DataFrame) -> DataFrame:
-    """Range-partition by (event_date, file_name, line_no) before writing.
+def _write(lines: DataFrame, paths: IngestPaths, mode: str) -> None:
+    """Parses lines once, into a stored table that both writes read.
 
-    A busy day is split over many tasks by the range bounds, and each task
-    writes files for only one or two dates, so neither skew nor a flood of
-    small files follows from the data's shape.
+    Requests are dealt out by date before they are written.  Adaptive execution then splits a busy day
+    over many tasks and joins quiet ones, so neither skew nor a flood of small files follows.
     """
-    return requests.repartitionByRange("event_date", *POSITION)
+    parsed = stored(classified_lines(lines), "classified-lines")
+    requests = parsed.where(~F.col("unread")).select(*REQUEST_COLUMNS).hint("rebalance", "event_date")
+    requests.write.mode(mode).partitionBy("event_date").parquet(paths.requests)
+    parsed.where("unread").select(*POSITION, "received_at", "value").write.mode(mode).parquet(paths.quarantine)
 
 
 def ingest_access_log(access_lines: DataFrame, paths: IngestPaths) -> None:
@@ -48,13 +49,7 @@ def ingest_access_log(access_lines: DataFrame, paths: IngestPaths) -> None:
     quarantine with their four original columns.  Both tables are overwritten,
     so a rerun over the same input leaves the same tables.
     """
-    first = first_deliveries(access_lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        requests = typed_requests(first).select(*REQUEST_COLUMNS)
-        _layout(requests).write.mode("overwrite").partitionBy("event_date").parquet(paths.requests)
-        unreadable_lines(first).write.mode("overwrite").parquet(paths.quarantine)
-    finally:
-        first.unpersist()
+    _write(first_deliveries(access_lines), paths, "overwrite")
 
 
 def ingest_increment(increment: DataFrame, paths: IngestPaths, spark: SparkSession) -> None:
@@ -70,11 +65,8 @@ def ingest_increment(increment: DataFrame, paths: IngestPaths, spark: SparkSessi
     seen = _stored_positions(spark, paths)
     if seen is not None:
         first = first.join(seen, POSITION, "left_anti")
-    # A checkpoint, since kept rows that were compared with a table are computed anew once it is written to.
-    first = first.checkpoint()
-    requests = typed_requests(first).select(*REQUEST_COLUMNS)
-    _layout(requests).write.mode("append").partitionBy("event_date").parquet(paths.requests)
-    unreadable_lines(first).write.mode("append").parquet(paths.quarantine)
+    # The new lines are stored before either table grows, so both writes see the same ones.
+    _write(first, paths, "append")
 
 
 def _stored_positions(spark: SparkSession, paths: IngestPaths) -> DataFrame | None:

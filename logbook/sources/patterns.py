@@ -2,6 +2,7 @@
 
 Texts are quoted but not escaped, so they may hold quotes and commas of their own.  Fields are told
 apart by what stands between them: ``","`` between two quoted texts, a comma next to an unquoted one.
+Of several places where a carrier line could be split, the last one counts.
 Each file's first line is its header, whatever it says.  Any other line of another shape fails the job,
 or is dropped with ``on_malformed='drop'``.
 """
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logbook.functions.validity import keep_valid
+from logbook.sources.text import blank_lines
 
 AIRPORT_TEXTS = ["iata", "airport", "city", "state", "country"]
 
@@ -27,22 +29,25 @@ def _body_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     csv = spark.read.schema("value string").option("header", True).option("enforceSchema", True)
     whole = csv.option("sep", "\x01").option("quote", "").option("escape", "").option("lineSep", "\n").option("mode", "FAILFAST")
-    blank = spark.read.option("lineSep", "\n").text(path).where(F.trim("value") == "")
-    return whole.csv(path).unionByName(blank)
+    return whole.csv(path).unionByName(blank_lines(spark, path, "\n"))
 
 
-def _between_quotes(text: Column) -> Column:
-    """The fields of a text that is quoted throughout; null if it does not start and end with a quote."""
+def _inside_quotes(text: Column) -> Column:
+    """What stands between a text's first and last quote; null if it does not start and end with one."""
     quoted = text.startswith('"') & text.endswith('"') & (F.length(text) > 1)
-    return F.when(quoted, F.split(text.substr(F.lit(2), F.length(text) - 2), '","', -1))
+    return F.when(quoted, text.substr(F.lit(2), F.length(text) - 2))
 
 
 def read_carriers_text(spark: SparkSession, path: str, on_malformed: str = "fail") -> DataFrame:
-    """Load the carrier list ``code, description`` from quoted lines, text kept as written."""
-    lines = _body_lines(spark, path).withColumn("fields", _between_quotes(F.col("value")))
-    valid = keep_valid(lines, F.size("fields") >= 2, on_malformed, "carrier line", F.col("value"))
-    description = F.array_join(F.slice("fields", 2, F.size("fields") - 1), '","')
-    return valid.select(F.get("fields", F.lit(0)).alias("code"), description.alias("description"))
+    """Load the carrier list ``code, description`` from quoted lines, text kept as written.
+
+    The description is what follows the last ``","`` of a line.
+    """
+    lines = _body_lines(spark, path).withColumn("inside", _inside_quotes(F.col("value")))
+    valid = keep_valid(lines, F.col("inside").contains('","'), on_malformed, "carrier line", F.col("value"))
+    inside, description = F.col("inside"), F.substring_index("inside", '","', -1)
+    code = inside.substr(F.lit(1), F.length(inside) - F.length(description) - 3)
+    return valid.select(code.alias("code"), description.alias("description"))
 
 
 def read_airports_text(spark: SparkSession, path: str, on_malformed: str = "fail") -> DataFrame:
@@ -58,7 +63,7 @@ def read_airports_text(spark: SparkSession, path: str, on_malformed: str = "fail
         F.get(numbers, F.lit(0)).try_cast("double").alias("lat"),
         F.get(numbers, F.lit(1)).try_cast("double").alias("long"),
     )
-    quoted = _between_quotes(F.col("texts"))
+    quoted = F.split(_inside_quotes(F.col("texts")), '","', -1)
     loose = F.regexp_extract_all("texts", F.lit(LOOSE_FIELD), F.lit(0))
     outer = F.forall(F.array(*(F.get(loose, F.lit(i)) for i in (0, 1, 4))), lambda f: f.startswith('"'))
     complete = (F.size(loose) == 5) & (F.array_join(loose, ",") == F.col("texts")) & outer

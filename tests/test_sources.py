@@ -47,7 +47,7 @@ def test_flight_files_skip_each_header_and_ignore_extra_fields(spark, scratch):
     ]
 
 
-@pytest.mark.parametrize("bad", [flight_line(width=18)[: flight_line(width=18).rindex(",")], flight_line(year="NA"), flight_line(day="1.5")])
+@pytest.mark.parametrize("bad", [flight_line(width=18)[: flight_line(width=18).rindex(",")], flight_line(year="NA"), flight_line(day="1.5"), "", " \t"])
 def test_flight_lines_short_or_undated_fail_by_default(spark, scratch, bad):
     folder = write(os.path.join(scratch, "flights"), "a.csv", HEADER + "\n" + flight_line() + "\n" + bad + "\n")
     with pytest.raises(Exception, match="malformed flight line"):
@@ -62,6 +62,14 @@ def test_dimension_csv_keeps_escapes_commas_and_code_text(spark, scratch):
     assert rows == [("007", 'Air, "Quoted" Ltd'), ("0E8", None), ("AA", "  padded  ")]
 
 
+def test_dimension_csv_infers_types_without_a_schema(spark, scratch):
+    text = 'iata,lat,opened\n"AAA",1.5,1931\n"BBB",,1950\n'
+    folder = write(os.path.join(scratch, "airports"), "airports.csv", text)
+    found = read_dimension_csv(spark, folder)
+    assert dict(found.dtypes) == {"iata": "string", "lat": "double", "opened": "int"}
+    assert sorted(tuple(r) for r in found.collect()) == [("AAA", 1.5, 1931), ("BBB", None, 1950)]
+
+
 def test_carrier_lines_split_at_the_last_separator(spark, scratch):
     text = '"Code","Description"\n"AA","American"\n"BB","Says ""hi"" \\ there","and more"\n"CC",""\n'
     folder = write(os.path.join(scratch, "carriers"), "carriers.csv", text)

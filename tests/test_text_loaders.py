@@ -19,7 +19,7 @@ def written(folder, name, lines):
 def test_header_goes_by_place(spark, scratch):
     path = written(scratch, "carriers", ['"Carrier","Name"', '"code","description"', '"AA","Say "hi", twice"', '"B","x","y"'])
     rows = [tuple(r) for r in read_carriers_text(spark, path).collect()]
-    assert rows == [("code", "description"), ("AA", 'Say "hi", twice'), ("B", 'x","y')]
+    assert rows == [("code", "description"), ("AA", 'Say "hi", twice'), ('B","x', "y")]
 
 
 def test_airport_texts_with_commas_and_quotes(spark, scratch):
