@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logbook.llm.centroids import cluster_vectors
 from logbook.llm.decontaminate import contaminated
+from logbook.llm.fill_middle import fill_in_middle, parts, restored
 from logbook.llm.html_text import main_text
 from logbook.llm.licenses import scan_licenses
+from logbook.llm.mixing import mix_sources
 from logbook.llm.nearest import nearest_neighbours
 from logbook.llm.packing import pack_sequences
 from logbook.llm.private_data import find_private_data
@@ -116,3 +119,62 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest other vectors of every vector whose id is divisible by 100."""
     vectors = read_table(spark, data_dir, "embeddings")
     return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"), 10).withColumn("rank", F.col("rank").cast("int"))
+
+
+def clustered_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every vector around 16 centroids, with checksums of the centroids."""
+    found = cluster_vectors(read_table(spark, data_dir, "embeddings"))
+    return found.withColumn("centroid_sha256", F.sha2(F.array_join("centroid", ","), 256)).drop("centroid")
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document a mix of 150% of the corpus takes; sources weigh 3, 1 and 2 in turn."""
+    documents = read_table(spark, data_dir, "documents")
+    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
+    weights = documents.select("source").distinct().withColumn("weight", F.element_at(F.array(F.lit(3), F.lit(1), F.lit(2)), (place - 1) % 3 + 1))
+    return mix_sources(documents, weights).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def fill_in_middle_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document is cut for fill-in-middle training, with checksums of the new and the restored text."""
+    moved = fill_in_middle(read_table(spark, data_dir, "documents"))
+    part = parts(F.col("text"), F.col("form"))
+    return moved.select(
+        "doc_id",
+        "n",
+        "form",
+        F.length(part["prefix"]).cast("long").alias("prefix_chars"),
+        F.length(part["middle"]).cast("long").alias("middle_chars"),
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("text"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+#: What fill_in_middle_documents returns, for DuckDB; restored_sha256 is that of the stored text.
+FILL_IN_MIDDLE_SQL = """
+WITH cut AS (
+    SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(coalesce(text, ''), '[^\n]*\n|[^\n]+') AS lines,
+           sha256('7:' || doc_id::VARCHAR) AS draw
+    FROM documents
+), drawn AS (
+    SELECT doc_id, body, lines, len(lines) AS n,
+           ('0x' || draw[1:8])::BIGINT % (len(lines) + 1) AS one,
+           ('0x' || draw[9:16])::BIGINT % (len(lines) + 1) AS two,
+           CASE WHEN body = '' OR regexp_matches(body, '<[PSM]>') THEN 'plain'
+                WHEN ('0x' || draw[25:32])::BIGINT % 100 < 50 THEN 'spm' ELSE 'psm' END AS form
+    FROM cut
+), parts AS (
+    SELECT doc_id, n, form, body,
+           array_to_string(lines[1:least(one, two)], '') AS prefix,
+           array_to_string(lines[least(one, two) + 1:greatest(one, two)], '') AS middle,
+           array_to_string(lines[greatest(one, two) + 1:], '') AS suffix
+    FROM drawn
+)
+SELECT doc_id, n, form,
+       CASE WHEN form <> 'plain' THEN length(prefix) END AS prefix_chars,
+       CASE WHEN form <> 'plain' THEN length(middle) END AS middle_chars,
+       sha256(CASE form WHEN 'plain' THEN body
+                        WHEN 'psm' THEN '<P>' || prefix || '<S>' || suffix || '<M>' || middle
+                        ELSE '<S>' || suffix || '<P>' || prefix || '<M>' || middle END) AS output_sha256,
+       sha256(body) AS restored_sha256
+FROM parts"""
