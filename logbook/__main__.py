@@ -4,8 +4,10 @@
     python -m logbook run client_traffic /data/tables --show 20
     python -m logbook run flights_per_carrier /data/tables --out /data/reports/carriers --format csv
     python -m logbook report /logs/2026-03-01 /reports/2026-03-01
+    python -m logbook flights carriers.csv airports.csv /flights /reports/flights
 
 ``report`` reads log text files, writes the per-client traffic report and prints the browser counts.
+``flights`` reads carrier, airport and flight files and writes the answers to four questions about them.
 Jobs are the public functions of ``logbook.plans.log_jobs``, ``flight_jobs``
 and ``ingest_jobs``; each reads the stored tables under the data directory.
 Spark settings come from the usual places (``spark-submit`` options or
@@ -20,6 +22,7 @@ import sys
 from collections.abc import Callable
 
 from logbook.plans import flight_jobs, ingest_jobs, log_jobs
+from logbook.plans.flight_report import run_flight_report
 from logbook.plans.log_report import run_log_report
 
 
@@ -47,6 +50,11 @@ def main(argv: list[str] | None = None) -> int:
     report.add_argument("logs", help="file or folder of log lines")
     report.add_argument("out", help="new folder for the report")
     report.add_argument("--on-malformed", default="fail", choices=["fail", "drop"], help="what a malformed line does")
+    flights = sub.add_parser("flights", help="answer the flight questions from CSV files")
+    for name in ("carriers", "airports", "flights"):
+        flights.add_argument(name, help=f"file or folder of {name}")
+    flights.add_argument("out", help="new folder for the answers")
+    flights.add_argument("--on-malformed", default="fail", choices=["fail", "drop"], help="what a malformed flight line does")
     args = parser.parse_args(argv)
 
     available = jobs()
@@ -61,6 +69,13 @@ def main(argv: list[str] | None = None) -> int:
         spark = SparkSession.builder.appName("logbook report").getOrCreate()
         run_log_report(spark, args.logs, args.out, args.on_malformed).show()
         return 0
+    if args.command == "flights":
+        from pyspark.sql import SparkSession
+
+        spark = SparkSession.builder.appName("logbook flights").getOrCreate()
+        answers = run_flight_report(spark, args.carriers, args.airports, args.flights, args.on_malformed)
+        answers.write.mode("errorifexists").parquet(args.out)
+        return 0
     if args.job not in available:
         print(f"unknown job {args.job!r}; see 'python -m logbook list'", file=sys.stderr)
         return 2

@@ -329,8 +329,8 @@ def aircraft_turnarounds(legs: DataFrame) -> DataFrame:
     departure minus this actual arrival, both as local clock times (an arrival
     earlier on the clock than its departure is taken to be the next day).
     ``same_airport`` says whether the next flight leaves from where this one
-    arrived.  Columns: tail_num, arrival_airport, arrived_at_minute,
-    next_departure_minute, next_origin, ground_minutes, same_airport.
+    arrived.  Columns: tail_num, arrival_airport, arrived_at_minute, arr_delay,
+    next_departure_minute, next_origin, next_dep_delay, ground_minutes, same_airport.
 
     Pairs are found within (aircraft, scheduled day) windows; the last flight
     of a day is paired with the first flight of the aircraft's next flying
@@ -349,14 +349,15 @@ def aircraft_turnarounds(legs: DataFrame) -> DataFrame:
         "tail_num", "origin", "dest",
         F.unix_date(date).alias("_day"),
         _local_minutes(date, F.col("crs_dep_time")).alias("_sched"),
-        dep.alias("_dep"), arr.alias("_arr"),
+        dep.alias("_dep"), arr.alias("_arr"), "dep_delay", "arr_delay",
     )
-    order = ["_sched", "_dep", "origin", "dest", "_arr"]
+    order = ["_sched", "_dep", "origin", "dest", "_arr", "dep_delay", "arr_delay"]
     in_day = Window.partitionBy("tail_num", "_day").orderBy(*order)
     paired = timed.select(
         "*",
         F.lead("_dep").over(in_day).alias("_next_dep"),
         F.lead("origin").over(in_day).alias("_next_origin"),
+        F.lead("dep_delay").over(in_day).alias("_next_delay"),
     )
     first_of_day = timed.groupBy("tail_num", "_day").agg(
         F.min(F.struct(*[F.col(c) for c in order])).alias("_first")
@@ -367,19 +368,42 @@ def aircraft_turnarounds(legs: DataFrame) -> DataFrame:
         "_day",
         F.lead(F.col("_first._dep")).over(days).alias("_bridge_dep"),
         F.lead(F.col("_first.origin")).over(days).alias("_bridge_origin"),
+        F.lead(F.col("_first.dep_delay")).over(days).alias("_bridge_delay"),
     )
     joined = paired.join(next_day_first, ["tail_num", "_day"])
     next_dep = F.coalesce(F.col("_next_dep"), F.col("_bridge_dep"))
-    next_origin = F.when(F.col("_next_dep").isNotNull(), F.col("_next_origin")).otherwise(F.col("_bridge_origin"))
+    same_day = F.col("_next_dep").isNotNull()
+    next_origin = F.when(same_day, F.col("_next_origin")).otherwise(F.col("_bridge_origin"))
+    next_delay = F.when(same_day, F.col("_next_delay")).otherwise(F.col("_bridge_delay"))
     result = joined.select(
         "tail_num",
         F.col("dest").alias("arrival_airport"),
         F.col("_arr").alias("arrived_at_minute"),
+        "arr_delay",
         next_dep.alias("next_departure_minute"),
         next_origin.alias("next_origin"),
+        next_delay.alias("next_dep_delay"),
     ).filter(F.col("next_departure_minute").isNotNull())
     return result.select(
         "*",
         (F.col("next_departure_minute") - F.col("arrived_at_minute")).alias("ground_minutes"),
         (F.col("next_origin") == F.col("arrival_airport")).alias("same_airport"),
     )
+
+
+def delay_carryover(turnarounds: DataFrame, late_minutes: int = 15) -> DataFrame:
+    """How often an aircraft that arrives late also leaves late on its next flight, per arrival airport.
+
+    Late means ``late_minutes`` or more.  Turnarounds whose arrival delay is unknown are left out; a
+    next flight with an unknown delay did not leave late.  ``carryover_rate`` is the share of late
+    arrivals that were followed by a late departure, null if there were none.
+    Columns: airport, late_arrivals, late_after_late, timely_arrivals, late_after_timely, carryover_rate.
+    """
+    late, left_late = F.col("arr_delay") >= late_minutes, F.col("next_dep_delay") >= late_minutes
+    counts = turnarounds.where(F.col("arr_delay").isNotNull()).groupBy(F.col("arrival_airport").alias("airport")).agg(
+        F.count_if(late).alias("late_arrivals"),
+        F.count_if(late & left_late).alias("late_after_late"),
+        F.count_if(~late).alias("timely_arrivals"),
+        F.count_if(~late & left_late).alias("late_after_timely"),
+    )
+    return counts.withColumn("carryover_rate", F.try_divide("late_after_late", "late_arrivals"))

@@ -31,9 +31,7 @@ def ingest_flight_legs(legs: DataFrame, paths: FlightTablePaths) -> None:
     replaces rather than appends, and rows delivered late land in their own
     month.
     """
-    clean = clean_flight_legs(legs)
-    keyed = clean.withColumn("_row_hash", F.xxhash64(*clean.columns))
-    laid_out = keyed.repartitionByRange("year", "month", "_row_hash").drop("_row_hash")
+    laid_out = clean_flight_legs(legs).hint("rebalance", "year", "month")
     (
         laid_out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

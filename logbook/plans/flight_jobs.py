@@ -152,6 +152,11 @@ def aircraft_turnarounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return flight_stats.aircraft_turnarounds(_clean(spark, data_dir))
 
 
+def delay_carryover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often an aircraft's late arrival is followed by a late departure, per airport."""
+    return flight_stats.delay_carryover(flight_stats.aircraft_turnarounds(_clean(spark, data_dir)))
+
+
 def carrier_monthly_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights, cancellations and diversions per carrier per month."""
     return flight_stats.carrier_monthly_flights(_clean(spark, data_dir))

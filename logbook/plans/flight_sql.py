@@ -229,3 +229,42 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY origin, dest ORDER BY n DES
 SELECT origin, dest, carriers, CAST(flights AS BIGINT) AS flights, carrier AS top_carrier,
        CAST(n AS DOUBLE) / flights AS top_share
 FROM ranked WHERE rn = 1 AND carriers > 1"""
+
+FLIGHT_RECORD_AUDIT_SQL = """WITH dated AS (
+    SELECT *, CASE WHEN month BETWEEN 1 AND 12 AND day_of_month BETWEEN 1 AND 31
+                   THEN try_cast(format('{:04d}-{:02d}-{:02d}', year, month, day_of_month) AS DATE) END AS date,
+           coalesce(carrier_delay, weather_delay, nas_delay, security_delay, late_aircraft_delay) IS NOT NULL AS has_cause,
+           coalesce(carrier_delay, 0) + coalesce(weather_delay, 0) + coalesce(nas_delay, 0) + coalesce(security_delay, 0)
+               + coalesce(late_aircraft_delay, 0) AS cause_minutes
+    FROM flight_legs
+)
+UNPIVOT (
+    SELECT count_if(date IS NULL) AS valid_date,
+           count_if(isodow(date) <> day_of_week) AS weekday,
+           count_if(cancelled = 1 AND (dep_time IS NOT NULL OR arr_time IS NOT NULL)) AS cancelled_times,
+           count_if(cancelled = 0 AND diverted = 0 AND (dep_time IS NULL OR arr_time IS NULL)) AS completed_times,
+           count_if(actual_elapsed_time <> air_time + taxi_in + taxi_out) AS elapsed_sum,
+           count_if(has_cause AND cause_minutes IS DISTINCT FROM arr_delay) AS cause_sum,
+           count_if(cancellation_code IS NOT NULL AND cancelled <> 1) AS cancellation_code
+    FROM dated
+) ON COLUMNS(*) INTO NAME rule VALUE violations"""
+
+FLIGHT_DETAILS_SQL = f"""WITH {_CLEAN},
+carriers AS (
+    SELECT code, description FROM carrier_ref
+    QUALIFY row_number() OVER (PARTITION BY code ORDER BY description NULLS LAST) = 1
+),
+airports AS (
+    SELECT iata, airport, city, state, country FROM airport_ref
+    QUALIFY row_number() OVER (PARTITION BY iata ORDER BY airport NULLS LAST, city NULLS LAST, state NULLS LAST, country NULLS LAST) = 1
+)
+SELECT clean.*, description AS carrier_name,
+       o.airport AS origin_airport, o.city AS origin_city, o.state AS origin_state, o.country AS origin_country,
+       d.airport AS dest_airport, d.city AS dest_city, d.state AS dest_state, d.country AS dest_country
+FROM clean LEFT JOIN carriers ON code = unique_carrier LEFT JOIN airports o ON o.iata = origin LEFT JOIN airports d ON d.iata = dest"""
+
+FLIGHT_ANSWERS_SQL = f"""
+SELECT 'flights_per_carrier' AS question, carrier_code AS code, description AS name, flight_count AS number FROM ({FLIGHTS_PER_CARRIER_SQL})
+UNION ALL SELECT 'city_movements', NULL, NULL, movements FROM ({CITY_MOVEMENTS_SQL})
+UNION ALL SELECT 'top_airports_in_country', iata, airport, NULL FROM ({TOP_AIRPORTS_IN_COUNTRY_SQL})
+UNION ALL SELECT 'least_busy_carrier', carrier_code, description, flight_count FROM ({LEAST_BUSY_CARRIER_SQL})"""

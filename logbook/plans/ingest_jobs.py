@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from logbook.operators.flight_stats import clean_flight_legs
 from logbook.plans.access_ingest import IngestPaths, event_dates, ingest_access_log, read_requests
 from logbook.plans.flight_ingest import FlightTablePaths, ingest_flight_legs, partition_summary, read_flight_table
+from logbook.plans.flight_tables import audit_flights, flight_details, read_flight_details, write_flight_details
 from logbook.plans.traffic_upsert import current_traffic, upsert_day
 from logbook.plans.workspace import new_run_dir
 from logbook.sources.tables import read_table
@@ -32,6 +33,23 @@ def flight_table_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return partition_summary(read_flight_table(spark, paths))
 
 
+def flight_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set aside the on-time records that break a rule; return the number of them by rule."""
+    return audit_flights(read_table(spark, data_dir, "flight_legs"), f"{new_run_dir(spark, 'flight_record_audit')}/rejects")
+
+
+def flight_details_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the cleaned flights with carrier and airport names as a table; return the table."""
+    details = flight_details(
+        clean_flight_legs(read_table(spark, data_dir, "flight_legs")),
+        read_table(spark, data_dir, "carrier_ref"),
+        read_table(spark, data_dir, "airport_ref"),
+    )
+    path = f"{new_run_dir(spark, 'flight_details_table')}/flights"
+    write_flight_details(details, path)
+    return read_flight_details(spark, path, details.columns)
+
+
 def client_traffic_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest access_lines, then merge each day's requests in date order into the client table."""
     run = new_run_dir(spark, "client_traffic_upsert")

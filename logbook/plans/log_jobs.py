@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logbook.operators import access, requests
+from logbook.operators import access, requests, visits
 from logbook.sources.tables import read_table
 
 
@@ -134,3 +134,18 @@ def heavy_hitter_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_status_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests and bytes per UTC day per status class (first deliveries)."""
     return requests.daily_status_trend(_requests(spark, data_dir))
+
+
+def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which resource clients request after which, within a visit (first deliveries)."""
+    return visits.page_transitions(_requests(spark, data_dir))
+
+
+def client_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's new clients come back on each later day (first deliveries)."""
+    return visits.client_retention(_requests(spark, data_dir))
+
+
+def broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing resources and the pages that link to them (first deliveries)."""
+    return visits.broken_links(_requests(spark, data_dir))

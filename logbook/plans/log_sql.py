@@ -193,3 +193,39 @@ DAILY_STATUS_TREND_SQL = f"""WITH {_INGESTED}
 SELECT event_date, substr(CAST(status AS VARCHAR), 1, 1) || 'xx' AS status_class, count(*) AS requests,
        CAST(sum(bytes) AS BIGINT) AS total_bytes
 FROM requests GROUP BY 1, 2"""
+
+_TARGETED = f"""{_INGESTED},
+targeted AS (
+    SELECT *, CASE WHEN regexp_matches(request, '(?s)^[^ ]* .* [^ ]*$')
+                   THEN regexp_extract(request, '(?s)^[^ ]* (.*) [^ ]*$', 1) END AS target
+    FROM requests
+)"""
+
+PAGE_TRANSITIONS_SQL = f"""WITH {_TARGETED},
+gaps AS (
+    SELECT *, coalesce(event_time - lag(event_time) OVER (PARTITION BY ip ORDER BY event_time) > INTERVAL 30 MINUTE, false) AS new_visit
+    FROM targeted
+),
+visits AS (
+    SELECT *, count_if(new_visit) OVER (PARTITION BY ip ORDER BY event_time) AS visit FROM gaps
+),
+steps AS (
+    SELECT ip, target AS from_target,
+           lead(target) OVER (PARTITION BY ip, visit ORDER BY event_time, file_name, line_no) AS to_target
+    FROM visits WHERE target IS NOT NULL
+)
+SELECT from_target, to_target, count(*) AS steps, count(DISTINCT ip) AS clients
+FROM steps WHERE to_target IS NOT NULL GROUP BY from_target, to_target"""
+
+CLIENT_RETENTION_SQL = f"""WITH {_INGESTED},
+first_days AS (SELECT ip, min(event_date) AS cohort_date FROM requests GROUP BY ip),
+cohorts AS (SELECT cohort_date, count(*) AS members FROM first_days GROUP BY cohort_date)
+SELECT cohort_date, CAST(event_date - cohort_date AS INTEGER) AS days_later, count(DISTINCT ip) AS clients,
+       count(DISTINCT ip) / any_value(members) AS share
+FROM requests JOIN first_days USING (ip) JOIN cohorts USING (cohort_date)
+GROUP BY cohort_date, event_date"""
+
+BROKEN_LINKS_SQL = f"""WITH {_TARGETED}
+SELECT target, referrer, count(*) AS requests, count(DISTINCT ip) AS clients, max(event_time) AS last_seen
+FROM targeted WHERE status = 404 AND target IS NOT NULL AND referrer NOT IN ('', '-')
+GROUP BY target, referrer"""

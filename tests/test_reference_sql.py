@@ -27,6 +27,11 @@ CASES = [
     (log_jobs.status_browser_rollup, log_sql.STATUS_BROWSER_ROLLUP_SQL),
     (log_jobs.top_clients_per_day, log_sql.TOP_CLIENTS_PER_DAY_SQL),
     (log_jobs.daily_status_trend, log_sql.DAILY_STATUS_TREND_SQL),
+    (log_jobs.page_transitions, log_sql.PAGE_TRANSITIONS_SQL),
+    (log_jobs.client_retention, log_sql.CLIENT_RETENTION_SQL),
+    (log_jobs.broken_links, log_sql.BROKEN_LINKS_SQL),
+    (ingest_jobs.flight_record_audit, flight_sql.FLIGHT_RECORD_AUDIT_SQL),
+    (ingest_jobs.flight_details_table, flight_sql.FLIGHT_DETAILS_SQL),
     (ingest_jobs.access_log_ingest, log_sql.INGESTED_REQUESTS_SQL),
     (ingest_jobs.client_traffic_upsert, log_sql.CLIENT_TRAFFIC_UPSERT_SQL),
     (ingest_jobs.flight_table_ingest, flight_sql.FLIGHT_TABLE_PARTITIONS_SQL),
