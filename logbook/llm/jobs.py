@@ -17,8 +17,9 @@ from logbook.llm.nearest import nearest_neighbours
 from logbook.llm.packing import pack_sequences
 from logbook.llm.private_data import find_private_data
 from logbook.llm.quality import QualityModel, score_quality, train_quality_model
+from logbook.llm.shared import saved
 from logbook.llm.simhash import near_duplicates
-from logbook.llm.token_files import file_offsets, read_token_files, write_token_files
+from logbook.llm.token_files import read_token_files, with_starts, write_token_files
 from logbook.llm.tokens import token_pieces
 from logbook.plans.workspace import new_run_dir
 from logbook.sources.tables import read_table
@@ -40,9 +41,9 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_run_dir(spark, "token-files")
     write_token_files(read_table(spark, data_dir, "documents"), tokenizer_file(), path)
     length = F.expr("length(ids) div 4").cast("long").alias("n_tokens")
-    documents = read_token_files(spark, path).select("file", "file_start", "doc_id", length, F.crc32("ids").alias("ids_crc32"))
-    start = (F.col("before") + F.col("file_start")).alias("start")
-    return documents.join(file_offsets(spark, path), "file").select("doc_id", start, "n_tokens", "ids_crc32")
+    # Every file is read once; starts then come from these few columns.
+    digests = saved(read_token_files(spark, path).select("file", "file_start", "doc_id", length, F.crc32("ids").alias("ids_crc32")), "token-digests")
+    return with_starts(digests).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

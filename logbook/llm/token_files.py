@@ -2,13 +2,14 @@
 
 A file is a valid zstandard stream.  It holds, each followed by an empty skippable frame (``GAP``):
 
-* one frame per document: its ids as little-endian unsigned 32-bit numbers;
+* one frame per document: its ids as little-endian unsigned 32-bit numbers, and perhaps empty parts;
 * a skippable frame with the doc_ids (64-bit) and a byte for each that is 0 where the doc_id is null;
 * the seek table of the zstandard seekable format: compressed size, plain size and checksum (the low
   half of XXH64) of every frame, then their number and the magic number.
 
 So a reader finds a document by its place, decompresses that frame alone, and notices damage.  Files
-are written through Spark, which commits whole files only and reaches every store that Spark can.
+are written through Spark, which commits whole files only and reaches every store that Spark can.  Spark
+starts a new file after ``FILE_PARTS`` parts, so a file that is full by size gets empty parts up to that.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from logbook.llm.tokens import encoded_documents, read_tokenizer
 
 GAP = b"P*M\x18\x00\x00\x00\x00"  # skippable frame without content; plain ASCII, so it can end a text line
 INDEX_MAGIC, SEEK_MAGIC, SEEKABLE = 0x184D2A5D, 0x184D2A5E, 0x8F92EAB1
+#: A file holds this many parts, two of them index and seek table, or ends after the document that reaches FILE_IDS.
+FILE_PARTS, FILE_IDS = 20_000, 1 << 24
 ENTRY = np.dtype([("packed", "<u4"), ("plain", "<u4"), ("checksum", "<u4")])
 
 
@@ -33,21 +36,36 @@ def _skippable(magic: int, content: bytes) -> bytes:
     return np.array([magic, len(content)], "<u4").tobytes() + content
 
 
-def file_parts(documents: Iterable[tuple[list, list[np.ndarray]]], level: int = 1) -> Iterator[list[bytes]]:
-    """The parts of one file, in order, for runs of (doc ids, token ids); no documents give no parts."""
+def _closing(doc_ids: list[int | None], entries: list[tuple[int, int, int]]) -> list[bytes]:
+    known = np.array([d is not None for d in doc_ids], np.uint8)
+    index = np.array([d or 0 for d in doc_ids], "<i8").tobytes() + known.tobytes()
+    footer = np.array([len(entries)], "<u4").tobytes() + b"\x80" + np.array([SEEKABLE], "<u4").tobytes()
+    return [_skippable(INDEX_MAGIC, index), _skippable(SEEK_MAGIC, np.array(entries, ENTRY).tobytes() + footer)]
+
+
+def file_parts(
+    documents: Iterable[tuple[list, list[np.ndarray]]], most: int = FILE_PARTS, most_ids: int = FILE_IDS, level: int = 1
+) -> Iterator[list[bytes]]:
+    """The parts of successive files, in order, for runs of (doc ids, token ids); no documents give no parts.
+
+    Every file but the last has exactly ``most`` parts.
+    """
     compressor = zstandard.ZstdCompressor(level=level)
-    doc_ids, entries = [], []
+    doc_ids, entries, held = [], [], 0
     for ids, encoded in documents:
-        plain = [x.astype("<u4").tobytes() for x in encoded]
-        frames = [compressor.compress(x) for x in plain]
-        entries += [(len(f) + len(GAP), len(p), xxhash.xxh64_intdigest(p) & 0xFFFFFFFF) for f, p in zip(frames, plain, strict=True)]
-        doc_ids += ids
-        yield frames
+        parts = []
+        for doc_id, own in zip(ids, encoded, strict=True):
+            if len(entries) == most - 2 or held >= most_ids:
+                parts += [b""] * (most - 2 - len(entries)) + _closing(doc_ids, entries)
+                doc_ids, entries, held = [], [], 0
+            plain = own.astype("<u4").tobytes()
+            parts.append(compressor.compress(plain))
+            entries.append((len(parts[-1]) + len(GAP), len(plain), xxhash.xxh64_intdigest(plain) & 0xFFFFFFFF))
+            doc_ids.append(doc_id)
+            held += len(own)
+        yield parts
     if doc_ids:
-        known = np.array([d is not None for d in doc_ids], np.uint8)
-        yield [_skippable(INDEX_MAGIC, np.array([d or 0 for d in doc_ids], "<i8").tobytes() + known.tobytes())]
-        footer = np.array([len(entries)], "<u4").tobytes() + b"\x80" + np.array([SEEKABLE], "<u4").tobytes()
-        yield [_skippable(SEEK_MAGIC, np.array(entries, ENTRY).tobytes() + footer)]
+        yield _closing(doc_ids, entries)
 
 
 class TokenFile:
@@ -76,23 +94,27 @@ class TokenFile:
         return plain
 
 
-def write_token_files(documents: DataFrame, tokenizer_path: str, path: str, end_id: int = 0) -> None:
+def write_token_files(
+    documents: DataFrame, tokenizer_path: str, path: str, end_id: int = 0, most: int = FILE_PARTS, most_ids: int = FILE_IDS
+) -> None:
     """Encodes every text and writes token files whose order, file by file, is ascending doc_id.
 
     A null text counts as empty; ``end_id`` closes every document.  Null doc_ids come first, and rows
     with one doc_id follow one another by text.  Columns other than doc_id and text are not read.
-    Rows are ranged by doc_id and text, so even one doc_id on very many rows spreads over files.
+    Rows are ranged by doc_id and text, so even one doc_id on very many rows spreads over files.  ``most``
+    and ``most_ids`` bound a file's parts and token ids, since readers take a file as one value.
     """
     tokenizer_json = read_tokenizer(tokenizer_path)
 
     def to_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for parts in file_parts(encoded_documents(batches, tokenizer_json, end_id)):
+        for parts in file_parts(encoded_documents(batches, tokenizer_json, end_id), most, most_ids):
             yield pa.RecordBatch.from_arrays([pa.array(parts, pa.binary())], ["value"])
 
     order = ["doc_id", "text"]
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn("salt", F.crc32("text"))
     ranged = rows.repartitionByRange("doc_id", "salt").sortWithinPartitions("doc_id", "salt", "text").select(*order)
-    ranged.mapInArrow(to_parts, "value binary").select(F.col("value").cast("string")).write.option("lineSep", GAP.decode()).text(path)
+    lines = ranged.mapInArrow(to_parts, "value binary").select(F.col("value").cast("string"))
+    lines.write.option("lineSep", GAP.decode()).option("maxRecordsPerFile", most).text(path)
 
 
 def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, TokenFile]]:
@@ -126,12 +148,14 @@ def read_token_files(spark: SparkSession, path: str, doc_ids: list[int] | None =
     return _files(spark, path).mapInArrow(read, "file string, place long, doc_id long, file_start long, ids binary")
 
 
-def file_offsets(spark: SparkSession, path: str) -> DataFrame:
-    """For each token file, how many ids all files before it hold: file, before."""
+def with_starts(documents: DataFrame) -> DataFrame:
+    """Adds ``start``, the ids of all documents before, to documents read with :func:`read_token_files`.
 
-    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name, file in _opened(batches):
-            yield pa.RecordBatch.from_arrays([pa.array([name]), pa.array([int(file.entries["plain"].sum(dtype=np.int64)) // 4])], ["file", "total"])
-
-    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
-    return _files(spark, path).mapInArrow(total, "file string, total long").select("file", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("before"))
+    ``documents`` needs file, file_start and n_tokens of every document, and is read twice.  Files are put in
+    order by the numbers that Spark gives them: one for the task, then one for each file of the task.
+    """
+    task, number = (F.regexp_extract("file", r"part-(\d+)-.*-c(\d+)[^/]*$", i).cast("long") for i in (1, 2))
+    earlier = Window.orderBy(task, number).rowsBetween(Window.unboundedPreceding, -1)  # one row per file
+    totals = documents.groupBy("file").agg(F.sum("n_tokens").alias("total"))
+    before = totals.select("file", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("before"))
+    return documents.join(before, "file").withColumn("start", F.col("before") + F.col("file_start")).drop("before")

@@ -17,6 +17,11 @@ PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 #: Byte-level BPE names bytes by characters: printable ones by themselves, the rest from U+0100 on, in order.
 _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 BYTE_NAMES = {b: b for b in _PRINTABLE} | {b: 256 + i for i, b in enumerate(sorted({*range(256)} - {*_PRINTABLE}))}
+BLANK, LINE_FEED = chr(BYTE_NAMES[32]), chr(BYTE_NAMES[10])
+#: Line feeds beside other white space, which are no place to cut a text.
+BLANK_LINES = ("\n\n", "\n ", " \n", "\r\n", "\n\t", "\t\n")
+#: Stands between pieces that are encoded together; such a tokenizer gives it an id of its own.
+BETWEEN = "\t"
 
 
 class _Numbers(dict):
@@ -35,9 +40,9 @@ class _Numbers(dict):
 class TextEncoder:
     """Encodes texts as a byte-level BPE tokenizer does, but each distinct piece between blanks only once.
 
-    Such a tokenizer never merges across a single blank between two visible characters, so the ids of a
-    text are those of its pieces in a row.  Texts with other white space beside a blank go to the
-    tokenizer whole.  ``capacity`` bounds the pieces kept; past it those seen only once are forgotten.
+    Such a tokenizer never merges across a single blank or line feed between two visible characters, so the
+    ids of a text are those of its pieces in a row.  Texts with other white space beside a blank go to the
+    tokenizer whole.  ``capacity`` bounds the pieces kept; past it the most used half stays at most.
     """
 
     def __init__(self, tokenizer_json: str, capacity: int = 600_000) -> None:
@@ -46,40 +51,68 @@ class TextEncoder:
         self.pieces = _Numbers()
         self.flat = np.empty(0, np.uint32)
         self.starts = self.sizes = self.uses = np.empty(0, np.int64)
-        self.marks = {m: self._word(m) for m in ".,"}
+        self.between = self._whole([BETWEEN])[0][0]
+        vocabulary = self.tokenizer.get_vocab()
+        self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.opens[[i for token, i in vocabulary.items() if token[0] == BLANK or token == LINE_FEED]] = True
+        self.marks = {m: (vocabulary[BLANK + m], vocabulary[m]) for m in ".," if BLANK + m in vocabulary}
 
     def _whole(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _word(self, word: str) -> list[int]:
-        """Ids of letters with or without a blank before them, straight from the model."""
-        named = word.replace(" ", chr(BYTE_NAMES[32])) if word.isascii() else word.encode().decode("latin-1").translate(BYTE_NAMES)
-        return [t.id for t in self.tokenizer.model.tokenize(named)]
+    def _words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words of letters, each with a blank or line feed before it and perhaps a mark after it, and where they start.
+
+        They go to the model many at a time: no token reaches from a word over the next blank or line feed, so
+        these show where words start.  Marks are split off by a blank that is then taken away.
+        """
+        ids: list[int] = []
+        for k in range(0, len(words), 64):
+            run = "".join([w if w[-1] not in self.marks else f"{w[:-1]} {w[-1]}" for w in words[k : k + 64]])
+            named = run.encode().decode("latin-1").translate(BYTE_NAMES)
+            ids += [t.id for t in self.tokenizer.model.tokenize(named)]
+        flat = np.array(ids, np.uint32)
+        opens = self.opens[flat]
+        for after_blank, alone in self.marks.values():
+            found = flat == after_blank
+            flat[found], opens[found] = alone, False
+        return flat, np.flatnonzero(opens)
+
+    def _others(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of pieces of any kind with a tab before each, and where each piece's ids start."""
+        runs = ["".join([BETWEEN + t for t in texts[k : k + 2000]]) for k in range(0, len(texts), 2000)]
+        flat = np.array([i for ids in self._whole(runs) for i in ids], np.uint32)
+        return flat, np.flatnonzero(flat == self.between) + 1
 
     def _learn(self) -> None:
         """Encodes the pieces seen for the first time; a size of -1 marks those a text must not be cut at."""
         new, self.pieces.new = self.pieces.new, []
-        ids: list[list[int] | None] = [None] * len(new)
-        other = []
+        starts, sizes = np.zeros(len(new), np.int64), np.full(len(new), -1)
+        words, spelled, others, texts = [], [], [], []
         for i, key in enumerate(new):
-            if key.isalpha():
-                ids[i] = self._word(" " + key)
-            elif key[-1:] in self.marks and key[:-1].isalpha():
-                ids[i] = self._word(" " + key[:-1]) + self.marks[key[-1]]
-            elif key[:1] == " ":  # the first piece of a text has no blank before it
-                if key[1:] == key.strip():
-                    other.append((i, key[1:]))
-            elif key and key == key.strip():
-                other.append((i, " " + key))
-        for k in range(0, len(other), 1024):
-            places, texts = zip(*other[k : k + 1024], strict=True)
-            for i, own in zip(places, self._whole(list(texts)), strict=True):
-                ids[i] = own
-        sizes = np.array([-1 if x is None else len(x) for x in ids])
-        self.starts = np.concatenate([self.starts, len(self.flat) + np.cumsum(np.maximum(sizes, 0)) - np.maximum(sizes, 0)])
+            word = key[1:] if key[:1] == "\n" else key
+            if word.isalpha() or word[:-1].isalpha() and word[-1] in self.marks:
+                words.append(i)
+                spelled.append(key if word is not key else " " + key)
+            elif key == " ":  # the first piece of a text that is empty or starts with a blank
+                sizes[i] = 0
+            elif key and BETWEEN not in key:
+                # The first piece of a text is kept with a blank before it, and stands for a piece without one.
+                visible = key.strip()
+                if visible and (visible == key or key[:1] in " \n" and visible == key[1:]):
+                    others.append(i)
+                    texts.append(" " + key if visible == key else key.removeprefix(" "))
+        held = len(self.flat)
+        parts = [self.flat]
+        for places, (flat, at), gap in ((words, self._words(spelled), 0), (others, self._others(texts), 1)):
+            starts[places] = held + at
+            sizes[places] = np.diff(at, append=len(flat) + gap) - gap
+            parts.append(flat)
+            held += len(flat)
+        self.starts = np.concatenate([self.starts, starts])
         self.sizes = np.concatenate([self.sizes, sizes])
         self.uses = np.concatenate([self.uses, np.zeros(len(sizes), np.int64)])
-        self.flat = np.concatenate([self.flat, np.array([x for own in ids if own for x in own], np.uint32)])
+        self.flat = np.concatenate(parts)
 
     def _gather(self, numbers: np.ndarray) -> np.ndarray:
         sizes = self.sizes[numbers]
@@ -88,11 +121,12 @@ class TextEncoder:
 
     def _forget(self) -> None:
         kept = np.flatnonzero((self.uses > 1) & (self.sizes >= 0))
-        if 2 * len(kept) > self.capacity:
-            kept = kept[:0]
+        half = self.capacity // 2
+        if len(kept) > half:
+            kept = np.sort(kept[np.argpartition(-self.uses[kept], half)[:half]])
         keys = list(self.pieces)
         self.flat, sizes = self._gather(kept), self.sizes[kept]
-        self.starts, self.sizes, self.uses = np.cumsum(sizes) - sizes, sizes, np.zeros(len(kept), np.int64)
+        self.starts, self.sizes, self.uses = np.cumsum(sizes) - sizes, sizes, self.uses[kept] // 2
         self.pieces = _Numbers([keys[i] for i in kept.tolist()])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
@@ -101,6 +135,8 @@ class TextEncoder:
             self._forget()
         numbers = []
         for text in texts:
+            if "\n" in text and text[-1] != "\n" and not any(b in text for b in BLANK_LINES):
+                text = text.replace("\n", " \n")
             pieces = text.split(" ")
             pieces[0] = " " + pieces[0]
             numbers.append(np.fromiter(map(self.pieces.__getitem__, pieces), np.int64, len(pieces)))

@@ -8,10 +8,11 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from logbook.llm.packing import fullest_filling, pack_sequences, plan_fillings
-from logbook.llm.token_files import TokenFile, file_offsets, file_parts, read_token_files, write_token_files
+from logbook.llm.token_files import TokenFile, file_parts, read_token_files, with_starts, write_token_files
 from logbook.llm.tokens import TextEncoder, read_tokenizer, token_pieces
 
 
@@ -80,19 +81,28 @@ def test_packing_nothing_and_bad_lengths(spark):
         pack_sequences(spark.createDataFrame([(9,)], "length long"), 8)
 
 
-def test_token_files_round_trip(spark, documents, odd_rows, tokenizer_path, scratch):
+@pytest.mark.parametrize("most,most_ids", [(20_000, 1 << 24), (4, 1 << 24), (5, 3)])
+def test_token_files_round_trip(spark, documents, odd_rows, tokenizer_path, scratch, most, most_ids):
     path = f"{scratch}/files"
-    write_token_files(documents(odd_rows), tokenizer_path, path)
-    rows = read_token_files(spark, path).join(file_offsets(spark, path), "file").collect()
-    rows.sort(key=lambda r: r.before + r.file_start)
+    write_token_files(documents(odd_rows), tokenizer_path, path, most=most, most_ids=most_ids)
+    rows = with_starts(read_token_files(spark, path).withColumn("n_tokens", F.length("ids") / 4)).collect()
+    rows.sort(key=lambda r: r.start)
     assert sorted((str(r.doc_id), bytes(r.ids)) for r in rows) == sorted((str(i), np.array(x, "<u4").tobytes()) for i, x in expected_ids(tokenizer_path, odd_rows))
     assert [r.doc_id for r in rows] == [None, None, 1, 2, 3, 4, 4, 5, 6, 7]
-    assert [r.before + r.file_start for r in rows] == np.cumsum([0] + [len(r.ids) // 4 for r in rows])[:-1].tolist()
+    assert [r.start for r in rows] == np.cumsum([0] + [len(r.ids) // 4 for r in rows])[:-1].tolist()
+    assert len({r.file for r in rows}) >= len(rows) / (most - 2)
     assert [r.doc_id for r in read_token_files(spark, path, [6]).collect()] == [6]
     write_token_files(documents([]), tokenizer_path, f"{scratch}/none")
     assert read_token_files(spark, f"{scratch}/none").count() == 0
 
 
+def test_files_are_in_order_by_number(spark):
+    names = [f"/t/part-{task:05d}-a-b-c{n:03d}.txt" for task, n in [(9999, 0), (10001, 0), (100000, 9), (100000, 10), (100000, 1000)]]
+    rows = [(name, 5 * half, 5) for name in names for half in (0, 1)]
+    found = with_starts(spark.createDataFrame(rows, "file string, file_start long, n_tokens long").repartition(4)).collect()
+    assert [(r.file, r.start) for r in sorted(found, key=lambda r: r.start)] == [(name, 5 * i) for i, (name, _, _) in enumerate(rows)]
+
+
 def test_damage_is_noticed():
     gap = b"P*M\x18\x00\x00\x00\x00"
     content = b"".join(p + gap for parts in file_parts([([3, None], [np.arange(9, dtype=np.uint32), np.zeros(1, np.uint32)])]) for p in parts)
