@@ -108,7 +108,7 @@ def _agreeing(documents: DataFrame, seeds: DataFrame, keys: list[str], masks: tu
     places = words.select(*keys, "__words", F.explode(_places(F.col("__words"), masks)).alias("__at"))
     one, two = (_bit(bits, p) for p in _probes(_key(_common(masks), F.col("__words"), F.col("__at"))))
     # The shuffle of the few places left ends the scan's compiled loop, which is only fast while it is short.
-    found = places.where(one & two).select(*keys, "__at", _around(F.col("__words"), F.col("__at")).alias("__near")).repartition("__at")
+    found = places.where(one & two).select(*keys, "__at", _around(F.col("__words"), F.col("__at")).alias("__near")).repartition(*keys, "__at")
     own = F.array(*(_key(m, F.col("__near"), F.lit(BEFORE)) for m in masks))
     hits = found.select("*", F.posexplode(own).alias("mask", "key")).join(seeds, ["mask", "key"])
     same = F.zip_with("__near", "item_words", lambda a, b: F.coalesce(a == b, F.lit(False)).cast("int"))

@@ -63,10 +63,17 @@ def quality_model(spark: SparkSession, documents: DataFrame, data_dir: str) -> Q
     return train_quality_model(documents.join(labels, "doc_id").withColumn("order", F.xxhash64("doc_id")))
 
 
+def with_quality(spark: SparkSession, documents: DataFrame, data_dir: str, keep: list[str], score: str = "score") -> DataFrame:
+    """The columns ``keep`` of ``documents`` with the score that a model of the stored labels gives; no documents need no model."""
+    if documents.isEmpty():
+        return documents.select(*keep, F.lit(0.0).alias(score))
+    return score_quality(documents, quality_model(spark, documents, data_dir), keep, score)
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document; those from 0.3 on are predicted good."""
     documents = read_table(spark, data_dir, "documents")
-    return score_quality(documents, quality_model(spark, documents, data_dir), ["doc_id"]).select(
+    return with_quality(spark, documents, data_dir, ["doc_id"]).select(
         "doc_id", F.coalesce(F.expr(HELD_OUT), F.lit(False)).alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted")
     )
 

@@ -15,10 +15,10 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logbook.llm.shared import slices
+from logbook.llm.shared import saved, slices
 
 BLOCK, LEVEL = 1024, 3
 #: Small letters and bytes beyond ASCII become "a", capitals "A", digits "0"; other signs stay.
@@ -67,17 +67,25 @@ def size_features(text: str, dictionaries: tuple[bytes, ...]) -> list[float]:
     return out
 
 
-def _dictionary(texts: list[bytes], size: int, random: np.random.Generator) -> bytes:
-    """Cuttings of many texts, joined up to ``size`` bytes."""
-    texts = [t for t in texts if t] or [b"\n"]
-    share, out, total = 600, [], 0
-    for k in random.permutation(len(texts)).tolist() * (size // (share * len(texts)) + 1):
-        start = int(random.integers(max(1, len(texts[k]) - share + 1)))
-        out.append(texts[k][start : start + share])
-        total += len(out[-1]) + 1
-        if total >= size:
-            break
-    return b"\n".join(out)
+def _dictionary(texts: DataFrame, size: int, share: int = 600) -> bytes:
+    """Cuttings of many texts, joined up to ``size`` bytes; only these reach the driver."""
+    each = size // (share * max(1, texts.count())) + 1
+    drawn = texts.select("text", F.explode(F.sequence(F.lit(1), F.lit(each))).alias("again")).select("text", F.xxhash64("text", "again").alias("drawn"))
+    start = F.pmod("drawn", F.greatest(F.lit(1), F.length("text") - share + 1)) + 1
+    cut = drawn.select("drawn", F.substring("text", start.cast("int"), F.lit(share)).alias("cut")).where("cut != ''")
+    out = b"\n".join(r.cut.encode() for r in cut.orderBy("drawn", "cut").limit(size // 60).collect())
+    return out[:size] or b"\n"
+
+
+def _features(texts: DataFrame, dictionaries: tuple[bytes, ...]) -> np.ndarray:
+    """Size features of every text, worked out where the texts are."""
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            rows = [size_features(t, dictionaries) for t in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float64()))], ["features"])
+
+    return np.array(sorted(r.features for r in texts.select("text").mapInArrow(each, "features array<double>").collect()))
 
 
 def train_quality_model(labelled: DataFrame, per_class: int = 3000, dictionary_size: int = 32768) -> QualityModel:
@@ -86,27 +94,29 @@ def train_quality_model(labelled: DataFrame, per_class: int = 3000, dictionary_s
 
     Half of the texts build the dictionaries, the other half calibrates the sizes.  Classes keep their
     share of the labelled rows in the calibration, however many of each were taken.  Rows whose text or
-    quality is null are left out; raises if a class has fewer than two texts.
+    quality is null are left out; raises if a class has fewer than two texts.  The driver gets cuttings
+    of texts and the sizes of the compressed ones, but no whole text.
     """
     known = labelled.where(F.col("text").isNotNull() & F.col("quality").isin(0, 1))
     share = {r[0]: r[1] for r in known.groupBy("quality").count().collect()}
-    random, halves = np.random.default_rng(0), {}
+    parts, halves = [], []
     for quality in (1, 0):
+        if share.get(quality, 0) < 2:
+            raise ValueError(f"needs two labelled texts of quality {quality} at least, has {share.get(quality, 0)}")
         own = known.where(F.col("quality") == quality)
         # The last number to take is found first, so that other rows' texts are neither joined nor sorted.
         last = own.select("order").orderBy("order").limit(per_class).agg(F.max("order")).first()[0]
-        rows = own.where(F.col("order") <= F.lit(last)).orderBy("order").limit(per_class).select("order", "text").collect()
-        texts = [r.text.encode() for r in sorted(rows, key=lambda r: (r.order, r.text))]
-        if len(texts) < 2:
-            raise ValueError(f"needs two labelled texts of quality {quality} at least, has {len(texts)}")
-        halves[quality] = texts[::2], texts[1::2]
-    parts = [halves[1][0], halves[0][0]]
-    dictionaries = [_dictionary(p, dictionary_size, random) for p in parts]
-    dictionaries = tuple(dictionaries + [d.translate(OUTLINE) for d in dictionaries])
-
-    x = np.array([size_features(t.decode(), dictionaries) for q in (1, 0) for t in halves[q][1]])
-    y = np.repeat([1.0, 0.0], [len(halves[1][1]), len(halves[0][1])])
-    weight = np.repeat([share[1] / len(halves[1][1]), share[0] / len(halves[0][1])], [len(halves[1][1]), len(halves[0][1])])
+        taken = own.where(F.col("order") <= F.lit(last)).orderBy("order").limit(per_class).select("order", "text")
+        turn = F.row_number().over(Window.orderBy("order", "text")) % 2  # over per_class rows at most
+        halved = saved(taken.select("text", turn.alias("half")), "quality-examples")
+        parts.append(_dictionary(halved.where("half = 1"), dictionary_size))
+        halves.append(halved.where("half = 0"))
+    dictionaries = tuple(parts + [d.translate(OUTLINE) for d in parts])
+
+    found = [_features(half, dictionaries) for half in halves]
+    x, sizes = np.concatenate(found), [len(f) for f in found]
+    y = np.repeat([1.0, 0.0], sizes)
+    weight = np.repeat([share[1] / sizes[0], share[0] / sizes[1]], sizes)
     weight /= weight.sum()
     mean, spread = x.mean(axis=0), x.std(axis=0) + 1e-9
     terms = _terms((x - mean) / spread)
@@ -120,18 +130,18 @@ def train_quality_model(labelled: DataFrame, per_class: int = 3000, dictionary_s
     raise RuntimeError("the calibration did not converge")
 
 
-def score_quality(documents: DataFrame, model: QualityModel, keep: list[str]) -> DataFrame:
+def score_quality(documents: DataFrame, model: QualityModel, keep: list[str], score: str = "score") -> DataFrame:
     """Adds ``score`` (0 to 1, higher is better) to the columns ``keep``; every text is read whole.
 
-    A null text counts as empty and gets the score of an empty text.  An input column named score must
-    not be in ``keep``; other columns, repeated rows and nulls don't matter.
+    A null text counts as empty and gets the score of an empty text.  ``score`` is the new column's name and
+    must not be in ``keep``; other columns, repeated rows and nulls don't matter.
     """
     rows = documents.select(*keep, *({"text"} - set(keep)))
-    schema = documents.select(*keep).withColumn("score", F.lit(0.0)).schema
+    schema = documents.select(*keep).withColumn(score, F.lit(0.0)).schema
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             features = np.array([size_features(t or "", model.dictionaries) for t in batch.column("text").to_pylist()])
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), pa.array(model.scores(features))], [*keep, "score"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), pa.array(model.scores(features))], [*keep, score])
 
     return rows.mapInArrow(each, schema)
