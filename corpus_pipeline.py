@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logbook.llm.decontaminate import contaminated
-from logbook.llm.jobs import GOOD_FROM, quality_model, tokenizer_file
+from logbook.llm.jobs import GOOD_FROM, tokenizer_file, with_quality
 from logbook.llm.packing import pack_sequences
 from logbook.llm.private_data import mask_private_data
-from logbook.llm.quality import score_quality
 from logbook.llm.shared import saved
 from logbook.llm.simhash import near_duplicates
 from logbook.llm.tokens import token_pieces
@@ -22,14 +21,14 @@ from logbook.sources.tables import read_table
 
 
 def _with_row(docs: DataFrame) -> DataFrame:
-    """Adds a key of id and text, since an id alone may be null or repeated."""
-    return docs.withColumn("__row", F.xxhash64("doc_id", "text"))
+    """Adds a key of id and text, since an id alone may be null or repeated; 128 bits tell any number of rows apart."""
+    return docs.withColumn("__row", F.struct(*(F.xxhash64(F.lit(seed), "doc_id", "text").alias(f"part{seed}") for seed in (1, 2))))
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier does not reject."""
-    scored = score_quality(docs, quality_model(spark, docs, sf_dir), docs.columns)
-    return scored.where(F.col("score") >= GOOD_FROM).select(*docs.columns)
+    scored = with_quality(spark, docs, sf_dir, docs.columns, "__score")
+    return scored.where(F.col("__score") >= GOOD_FROM).select(*docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
