@@ -15,13 +15,13 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logbook.llm.components import connected_components
 from logbook.llm.shared import saved, slices
 
 QUOTED = re.compile(r"(?:[ \t]?>)+ ?")
 #: The line that mail programs put before a quote.
 ATTRIBUTION = re.compile(r"^.{0,200}\b(?:wrote|schrieb|écrit|escribió)\s*:\s*$")
 SENTENCE_END = re.compile(r"(?<=[.!?…。])\s+")
+WORDS = re.compile(r"\w+")
 #: Lines and sentences with fewer words are said by too many to tell whose they are.
 PART_WORDS = 4
 SPANS = 256
@@ -51,16 +51,19 @@ def quote_levels(text: str) -> list[tuple[int, list[str]]]:
     return out
 
 
-def passage_hash(lines: list[str]) -> int | None:
-    """Signed hash of a passage's letters and digits; null if it has none."""
-    words = re.findall(r"\w+", " ".join(lines).casefold())
-    return xxhash.xxh64_intdigest(" ".join(words)) - (1 << 63) if words else None
+def _hash(words: list[str]) -> int:
+    return xxhash.xxh64_intdigest(" ".join(words)) - (1 << 63)
 
 
-def part_hashes(lines: list[str]) -> list[int]:
-    """Hashes of a passage's lines and sentences, by which a shortened quote is known."""
-    parts = dict.fromkeys([*lines, *SENTENCE_END.split(" ".join(lines))])
-    return [h for p in parts if len(re.findall(r"\w+", p)) >= PART_WORDS and (h := passage_hash([p])) is not None]
+def passage_hashes(lines: list[str]) -> tuple[int | None, list[int]]:
+    """Hash of a passage's letters and digits, null if it has none, and those of its lines and sentences.
+
+    By the latter a shortened quote is known.  A passage is put into words once, sentence by sentence.
+    """
+    sentences = [WORDS.findall(s) for s in SENTENCE_END.split(" ".join(lines).casefold())]
+    whole = [w for words in sentences for w in words]
+    parts = [*(WORDS.findall(line.casefold()) for line in lines), *sentences] if len(lines) > 1 else sentences
+    return _hash(whole) if whole else None, [_hash(words) for words in parts if PART_WORDS <= len(words) < len(whole)]
 
 
 def message_hashes(passages: list[tuple[int, list[str]]]) -> tuple[list[int], list[dict]]:
@@ -71,8 +74,8 @@ def message_hashes(passages: list[tuple[int, list[str]]]) -> tuple[list[int], li
     own: dict[int, None] = {}
     quoted: dict[int, int] = {}
     for level, lines in passages:
-        whole = passage_hash(lines)
-        for rank, h in [(2 * level, whole)] * (whole is not None) + [(2 * level + 1, h) for h in part_hashes(lines)]:
+        whole, parts = passage_hashes(lines)
+        for rank, h in [(2 * level, whole)] * (whole is not None) + [(2 * level + 1, h) for h in parts]:
             if level:
                 quoted[h] = min(rank, quoted.get(h, rank))
             else:
@@ -126,6 +129,23 @@ def link_replies(read: DataFrame) -> DataFrame:
     return linked.groupBy("message_id").agg(F.max(F.struct(-F.col("rank"), "parent_id"))["parent_id"].alias("parent_id"))
 
 
+def first_messages(replies: DataFrame) -> DataFrame:
+    """The message that each reply's conversation starts with: ``message_id, conversation_id``.
+
+    ``replies`` has message_id and parent_id, an earlier message.  Every round doubles the distance that a
+    reply looks back, so a chain of a thousand replies takes ten rounds, and replies that have reached a first
+    message no longer take part.
+    """
+    answered = replies.select(F.col("message_id").alias("to"), F.lit(True).alias("open"))
+    at = replies.select("message_id", F.col("parent_id").alias("to")).join(answered, "to", "left").select("message_id", "to", F.coalesce("open", F.lit(False)).alias("open"))
+    at = saved(at, "reply-chains")
+    while not at.where("open").isEmpty():
+        further = at.select(F.col("message_id").alias("via"), F.col("to").alias("next"), F.col("open").alias("more"))
+        moved = at.where("open").join(further, F.col("to") == F.col("via")).select("message_id", "next", "more")
+        at = saved(at.where("NOT open").union(moved), "reply-chains")
+    return at.select("message_id", F.col("to").alias("conversation_id"))
+
+
 def quoted_conversations(messages: DataFrame) -> DataFrame:
     """Conversations of messages that answer each other by quoting, without the quotes.
 
@@ -139,7 +159,7 @@ def quoted_conversations(messages: DataFrame) -> DataFrame:
     """
     read = saved(read_messages(messages.groupBy("message_id").agg(F.min("text").alias("text"))), "messages")
     replies = saved(link_replies(read), "replies")
-    found = connected_components(replies.toDF("a", "b")).toDF("message_id", "conversation_id")
+    found = first_messages(replies)
     rows = read.select("message_id", "span", "text").join(replies, "message_id", "left").join(found, "message_id", "left")
     rows = rows.withColumn("conversation_id", F.coalesce("conversation_id", "message_id"))
     # Counted by spans, so that no task sorts a whole conversation.

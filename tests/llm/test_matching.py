@@ -12,7 +12,7 @@ from logbook.llm.components import connected_components
 from logbook.llm.decontaminate import contaminated
 from logbook.llm.licenses import scan_licenses
 from logbook.llm.nearest import nearest_neighbours
-from logbook.llm.quotes import quoted_conversations
+from logbook.llm.quotes import first_messages, quoted_conversations
 
 
 def components_of(prints, radius):
@@ -156,3 +156,16 @@ def test_lost_messages_and_shortened_quotes_keep_conversations_whole(spark):
     ]
     found = {r.message_id: (r.conversation_id, r.parent_id) for r in quoted_conversations(spark.createDataFrame(rows, "message_id long, text string")).collect()}
     assert found == {1: (1, None), 2: (1, 1), 3: (1, 1), 4: (1, 1), 5: (1, 1), 6: (1, 2)}
+
+
+def test_first_messages_of_long_and_wide_conversations(spark):
+    rng = random.Random(12)
+    parents = {i: i - 1 for i in range(2, 600)}  # one chain
+    parents |= {i: 1000 for i in range(1001, 1400)}  # very many answers to one message
+    parents |= {i: rng.randint(2000, i - 1) for i in range(2001, 2500) if rng.random() < 0.9}
+    expected = {}
+    for i in sorted(parents):
+        expected[i] = expected.get(parents[i], parents[i])
+    found = first_messages(spark.createDataFrame(list(parents.items()), "message_id long, parent_id long").repartition(5))
+    assert {r.message_id: r.conversation_id for r in found.collect()} == expected
+    assert quoted_conversations(spark.createDataFrame([], "message_id long, text string")).count() == 0
