@@ -13,6 +13,7 @@ from logbook.operators.access import (
     classified_lines,
     first_deliveries,
 )
+from logbook.plans.positions import BUCKET, PositionIndex, file_bucket, missing_path
 from logbook.plans.workspace import stored
 
 
@@ -24,11 +25,15 @@ QUARANTINE_SCHEMA = "file_name string, line_no long, received_at timestamp, valu
 
 @dataclass(frozen=True)
 class IngestPaths:
-    """Locations of the request table and the quarantine table."""
+    """Locations of the request table and the quarantine table; the index of stored positions lies beside the former."""
 
     requests: str
     quarantine: str
 
+    @property
+    def positions(self) -> str:
+        return f"{self.requests.rstrip('/')}-positions"
+
 
 def _write(lines: DataFrame, paths: IngestPaths, mode: str) -> None:
     """Parses lines once, into a stored table that both writes read.
@@ -49,6 +54,7 @@ def ingest_access_log(access_lines: DataFrame, paths: IngestPaths) -> None:
     quarantine with their four original columns.  Both tables are overwritten,
     so a rerun over the same input leaves the same tables.
     """
+    PositionIndex(access_lines.sparkSession, paths.positions).mark(whole=False)
     _write(first_deliveries(access_lines), paths, "overwrite")
 
 
@@ -60,29 +66,29 @@ def ingest_increment(increment: DataFrame, paths: IngestPaths, spark: SparkSessi
     quarantine are then left out, so replaying an increment, or a re-delivery
     arriving in a later increment, adds nothing.  New well-formed lines are
     appended to the request table and the rest to the quarantine.
+
+    Stored positions are looked up in an index, of which only the increment's
+    files are read.  After an increment that stopped halfway, and after a full
+    load, the next one builds the index from the two tables.
     """
-    first = first_deliveries(increment)
-    seen = _stored_positions(spark, paths)
-    if seen is not None:
-        first = first.join(seen, POSITION, "left_anti")
-    # The new lines are stored before either table grows, so both writes see the same ones.
-    _write(first, paths, "append")
+    index = PositionIndex(spark, paths.positions)
+    index.begin(_stored(spark, paths))
+    first = stored(first_deliveries(increment).withColumn(BUCKET, file_bucket()), "increment")
+    new = stored(index.unseen(first), "new-lines")
+    _write(new.drop(BUCKET), paths, "append")
+    index.end(new)
 
 
-def _stored_positions(spark: SparkSession, paths: IngestPaths) -> DataFrame | None:
-    parts = []
+def _stored(spark: SparkSession, paths: IngestPaths) -> list[DataFrame]:
+    """The request table and the quarantine, as far as they exist."""
+    tables = []
     for path, schema in ((paths.requests, REQUEST_SCHEMA), (paths.quarantine, QUARANTINE_SCHEMA)):
         try:
-            parts.append(spark.read.schema(schema).parquet(path).select(*POSITION))
-        except Exception as exc:  # the table does not exist before the first increment
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            tables.append(spark.read.schema(schema).parquet(path))
+        except Exception as error:  # before the first increment
+            if not missing_path(error):
                 raise
-    if not parts:
-        return None
-    seen = parts[0]
-    for p in parts[1:]:
-        seen = seen.unionByName(p)
-    return seen
+    return tables
 
 
 def read_requests(spark: SparkSession, paths: IngestPaths) -> DataFrame:

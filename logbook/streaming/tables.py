@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
+from logbook.plans.positions import BUCKET, file_bucket, missing_path, unseen, write_by_bucket
+
 BATCH = "_batch"
-BUCKET = "_bucket"
 
 # Every so many micro-batches, a keyed table is written out whole.
 FULL_EVERY = 50
 
-# Hash buckets of tables keyed by log file positions, and the lines of a file that one task writes.
-FILE_BUCKETS = 256
-LINES_PER_TASK = 5_000_000
-
 
 def upsert_by_key(updates: DataFrame, path: str, keys: list[str], batch_id: int) -> None:
     """Record the new values of some keys (one row each) as micro-batch ``batch_id``.
@@ -49,11 +46,6 @@ def _latest(rows: DataFrame, keys: list[str]) -> DataFrame:
     return last.select(*keys, "_last.*")
 
 
-def file_bucket() -> Column:
-    """The hash bucket of a row's file name."""
-    return F.pmod(F.xxhash64("file_name"), F.lit(FILE_BUCKETS)).cast("int")
-
-
 def bucketed(schema: StructType) -> StructType:
     """``schema`` as stored by :func:`append_new_positions`."""
     return StructType(list(schema)).add(BUCKET, IntegerType())
@@ -69,13 +61,9 @@ def append_new_positions(rows: DataFrame, table: str) -> None:
     rows = rows.withColumn(BUCKET, file_bucket())
     try:
         stored = rows.sparkSession.read.schema(rows.schema).parquet(table)
-    except Exception as exc:  # the table does not exist before the first rows
-        if "PATH_NOT_FOUND" not in str(exc):
+    except Exception as error:  # before the first rows
+        if not missing_path(error):
             raise
     else:
-        touched = rows.select(BUCKET).distinct()
-        seen = stored.join(touched, BUCKET, "left_semi").select("file_name", "line_no")
-        rows = rows.join(seen, ["file_name", "line_no"], "left_anti")
-    # One writer for each bucket, but several for a file with very many lines.
-    spread = rows.repartition(BUCKET, F.floor(F.col("line_no") / LINES_PER_TASK))
-    spread.write.mode("append").partitionBy(BUCKET).parquet(table)
+        rows = unseen(rows, stored)
+    write_by_bucket(rows, table)

@@ -5,11 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from logbook.operators.access import typed_requests
 from logbook.plans.access_ingest import IngestPaths, ingest_access_log, ingest_increment, read_quarantine, read_requests
 from logbook.plans.flight_ingest import FlightTablePaths, ingest_flight_legs, read_flight_table
+from logbook.plans.positions import BUCKET, SCHEMA, PositionIndex, file_bucket, unseen, write_by_bucket
 from logbook.plans.traffic_upsert import current_traffic, upsert_day
 
 # Log lines below are made up for the tests; "junk" is malformed on purpose.
@@ -61,6 +64,31 @@ def test_increments_and_replays_match_a_full_load(spark, scratch):
     assert snapshot(read_quarantine(spark, inc)) == snapshot(read_quarantine(spark, full))
 
 
+def test_increments_after_a_full_load_and_after_a_crash(spark, scratch, monkeypatch):
+    paths = IngestPaths(os.path.join(scratch, "req"), os.path.join(scratch, "bad"))
+    df = lines(spark)
+    ingest_access_log(df.where("file_name = 'f1'"), paths)
+    with monkeypatch.context() as broken:
+        broken.setattr(PositionIndex, "end", lambda *_: 1 / 0)  # stops after the lines are stored
+        with pytest.raises(ZeroDivisionError):
+            ingest_increment(df, paths, spark)
+    for _ in range(2):
+        ingest_increment(df, paths, spark)
+        found = [(r.file_name, r.line_no) for r in read_requests(spark, paths).collect()]
+        assert sorted(found) == [("f1", 0), ("f1", 1), ("f2", 0)] and read_quarantine(spark, paths).count() == 1
+
+
+def test_only_the_buckets_of_new_files_are_read(spark, scratch):
+    rows = spark.createDataFrame([(f"f{i}", 0) for i in range(300)], "file_name string, line_no long").withColumn(BUCKET, file_bucket())
+    write_by_bucket(rows, f"{scratch}/table")
+    stored = spark.read.schema(SCHEMA).parquet(f"{scratch}/table")
+    new = unseen(rows.where("file_name = 'f7'").union(rows.where("file_name = 'f8'").withColumn("line_no", F.lit(1).cast("long"))), stored)
+    assert [(r.file_name, r.line_no) for r in new.collect()] == [("f8", 1)]
+    filters = [x for x in new._jdf.queryExecution().executedPlan().toString().splitlines() if "PartitionFilters" in x]
+    assert any(f"{BUCKET}#" in x.partition("PartitionFilters")[2].partition("]")[0] + x for x in filters)
+    assert any(" IN (" in x for x in filters)
+
+
 def test_malformed_lines_alone_leave_an_empty_request_table(spark, scratch):
     bad = lines(spark).where("value = 'junk'")
     full = IngestPaths(os.path.join(scratch, "full_req"), os.path.join(scratch, "full_bad"))
