@@ -9,8 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logbook.functions.time import utc_date
 from logbook.operators.requests import SESSION_GAP_SECONDS, request_target
 
+#: Microseconds.
+DAY = 24 * 60 * 60 * 1_000_000
 NO_REFERRER = ("", "-")
 
 
@@ -87,3 +90,34 @@ def broken_links(requests: DataFrame) -> DataFrame:
     return per_client.groupBy("target", "referrer").agg(
         F.sum("requests").alias("requests"), F.count("*").alias("clients"), F.max("last_seen").alias("last_seen")
     )
+
+
+def peak_concurrent_visits(visits: DataFrame) -> DataFrame:
+    """The most visits that go on at one moment of each UTC date, and when that is first so.
+
+    ``visits`` has session_start and session_end, both part of the visit; one that spans midnight counts on
+    every date it touches.  Starts and ends are added up minute by minute: only a date's minutes are put in
+    order as a whole, and within a minute only its own starts and ends.
+
+    Columns: visit_date, visits (that touch the date), peak_visits, peak_at.
+    """
+    midnight = F.unix_date("visit_date").cast("long") * DAY
+    start, end = F.unix_micros("session_start"), F.unix_micros("session_end")
+    dates = F.sequence(utc_date(F.col("session_start")), utc_date(F.col("session_end")))
+    on_date = visits.select(start.alias("start"), end.alias("end"), F.explode(dates).alias("visit_date"))
+    per_date = on_date.groupBy("visit_date").agg(F.count("*").alias("visits"))
+
+    first = F.struct(F.greatest("start", midnight).alias("at"), F.lit(1).alias("change"))
+    # A visit has ended one microsecond after its last moment.
+    last = F.struct((F.col("end") + 1).alias("at"), F.lit(-1).alias("change"))
+    changes = on_date.select("visit_date", F.inline(F.array(first, last))).where(F.col("at") < midnight + DAY)
+    moments = changes.groupBy("visit_date", F.floor(F.col("at") / (60 * 1_000_000)).alias("minute"), "at").agg(F.sum("change").alias("change"))
+    minutes = moments.groupBy("visit_date", "minute").agg(F.sum("change").alias("change"))
+    earlier = Window.partitionBy("visit_date").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    before = minutes.select("visit_date", "minute", F.coalesce(F.sum("change").over(earlier), F.lit(0)).alias("before"))
+    inside = F.sum("change").over(Window.partitionBy("visit_date", "minute").orderBy("at"))
+    levels = moments.withColumn("inside", inside).join(before, ["visit_date", "minute"])
+    peak = levels.groupBy("visit_date").agg(F.max(F.struct((F.col("before") + F.col("inside")).alias("n"), (-F.col("at")).alias("sooner"))).alias("peak"))
+    return per_date.join(peak, "visit_date").select(
+        "visit_date", "visits", F.col("peak.n").alias("peak_visits"), F.timestamp_micros(-F.col("peak.sooner")).alias("peak_at")
+    )

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logbook.operators import access, requests, visits
+from logbook.operators import access, forecast, requests, visits
 from logbook.sources.tables import read_table
 
 
@@ -149,3 +149,13 @@ def client_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing resources and the pages that link to them (first deliveries)."""
     return visits.broken_links(_requests(spark, data_dir))
+
+
+def peak_concurrent_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most visits at one moment of each UTC date (first deliveries)."""
+    return visits.peak_concurrent_visits(requests.client_sessions(_requests(spark, data_dir)))
+
+
+def hourly_request_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast and true requests for each hour of the last week (first deliveries)."""
+    return forecast.hourly_forecast(_requests(spark, data_dir))

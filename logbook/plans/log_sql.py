@@ -229,3 +229,38 @@ BROKEN_LINKS_SQL = f"""WITH {_TARGETED}
 SELECT target, referrer, count(*) AS requests, count(DISTINCT ip) AS clients, max(event_time) AS last_seen
 FROM targeted WHERE status = 404 AND target IS NOT NULL AND referrer NOT IN ('', '-')
 GROUP BY target, referrer"""
+
+PEAK_CONCURRENT_VISITS_SQL = f"""WITH sessions AS ({CLIENT_SESSIONS_SQL}),
+on_date AS (
+    SELECT CAST(unnest(generate_series(date_trunc('day', session_start AT TIME ZONE 'UTC'), session_end AT TIME ZONE 'UTC', INTERVAL 1 DAY)) AS DATE) AS visit_date,
+           session_start, session_end
+    FROM sessions
+),
+moments AS (
+    SELECT DISTINCT visit_date, greatest(session_start, CAST(visit_date AS TIMESTAMP) AT TIME ZONE 'UTC') AS moment FROM on_date
+),
+levels AS (
+    SELECT m.visit_date, moment, count(*) AS n FROM moments m
+    JOIN on_date d ON d.visit_date = m.visit_date AND session_start <= moment AND session_end >= moment GROUP BY m.visit_date, moment
+)
+SELECT visit_date, (SELECT count(*) FROM on_date d WHERE d.visit_date = levels.visit_date) AS visits,
+       max(n) AS peak_visits, arg_min(moment, (-n, moment)) AS peak_at
+FROM levels GROUP BY visit_date"""
+
+NIGHTLY_PUBLICATION_SQL = f"""WITH {_INGESTED},
+received AS (SELECT *, CAST(timezone('UTC', CAST(received_at AS TIMESTAMPTZ)) AS DATE) AS run_date FROM requests),
+nights AS (SELECT run_date, event_date, count(*) AS n, sum(bytes) AS b FROM received GROUP BY run_date, event_date)
+SELECT run_date, event_date, CAST(row_number() OVER w - 1 AS INTEGER) AS revision,
+       CAST(sum(n) OVER w AS BIGINT) AS requests, CAST(sum(b) OVER w AS BIGINT) AS total_bytes
+FROM nights WINDOW w AS (PARTITION BY event_date ORDER BY run_date)"""
+
+CLIENT_ERASURE_SQL = f"""WITH {_INGESTED},
+stored AS (SELECT 'requests' AS stored_in, event_date, ip = 'ip1' AS listed FROM requests),
+quarantine AS (
+    SELECT coalesce(split_part(value, ' ', 1) = 'ip1', false) AS listed
+    FROM first_delivery ANTI JOIN requests USING (file_name, line_no)
+)
+SELECT stored_in, event_date, CAST(count_if(listed) AS BIGINT) AS erased, CAST(count_if(NOT listed) AS BIGINT) AS remaining
+FROM stored GROUP BY stored_in, event_date
+UNION ALL
+SELECT 'quarantine', NULL, coalesce(CAST(count_if(listed) AS BIGINT), 0), coalesce(CAST(count_if(NOT listed) AS BIGINT), 0) FROM quarantine"""

@@ -32,6 +32,9 @@ CASES = [
     (log_jobs.broken_links, log_sql.BROKEN_LINKS_SQL),
     (ingest_jobs.flight_record_audit, flight_sql.FLIGHT_RECORD_AUDIT_SQL),
     (ingest_jobs.flight_details_table, flight_sql.FLIGHT_DETAILS_SQL),
+    (log_jobs.peak_concurrent_visits, log_sql.PEAK_CONCURRENT_VISITS_SQL),
+    (ingest_jobs.nightly_traffic_publication, log_sql.NIGHTLY_PUBLICATION_SQL),
+    (ingest_jobs.client_data_erasure, log_sql.CLIENT_ERASURE_SQL),
     (ingest_jobs.access_log_ingest, log_sql.INGESTED_REQUESTS_SQL),
     (ingest_jobs.client_traffic_upsert, log_sql.CLIENT_TRAFFIC_UPSERT_SQL),
     (ingest_jobs.flight_table_ingest, flight_sql.FLIGHT_TABLE_PARTITIONS_SQL),

@@ -8,7 +8,8 @@ from collections import defaultdict
 
 import pytest
 
-from logbook.operators.visits import broken_links, client_retention, page_transitions
+from logbook.operators.forecast import hourly_forecast
+from logbook.operators.visits import broken_links, client_retention, page_transitions, peak_concurrent_visits
 
 START = dt.datetime(2026, 3, 1, 23, 0)
 SCHEMA = "ip string, event_time timestamp, event_date date, file_name string, line_no long, request string, status int, referrer string"
@@ -81,3 +82,33 @@ def test_broken_links_by_exact_text(requests):
     expected = sorted((*link, len(rs), len({r[0] for r in rs}), max(r[1] for r in rs)) for link, rs in links.items())
     assert sorted(tuple(r) for r in broken_links(table).collect()) == expected
     assert {r[0] for r in expected} == {"/a", "/b c", "", "/A"}
+
+
+def test_most_visits_at_one_moment(spark):
+    def at(day, hour, minute=0, second=0):
+        return dt.datetime(2026, 3, day, hour, minute, second)
+
+    visits = [
+        (at(1, 23, 0), at(4, 1, 0)),  # over three nights, alone on the second date
+        (at(1, 23, 30), at(1, 23, 40)),
+        (at(1, 23, 40), at(1, 23, 40)),  # starts just when the other ends
+        (at(1, 23, 40, 1), at(1, 23, 50)),
+        (at(4, 0, 0), at(4, 0, 0)),
+    ]
+    found = peak_concurrent_visits(spark.createDataFrame(visits, "session_start timestamp, session_end timestamp")).orderBy("visit_date")
+    assert [(r.visit_date.day, r.visits, r.peak_visits, r.peak_at) for r in found.collect()] == [
+        (1, 4, 3, at(1, 23, 40)), (2, 1, 1, at(2, 0)), (3, 1, 1, at(3, 0)), (4, 2, 2, at(4, 0))
+    ]
+
+
+def test_forecast_follows_the_rhythm_of_day_and_week(spark):
+    def busy(day, hour):  # Sundays are half as busy
+        return hour % 6 * (1 if day % 7 == 0 else 2)
+
+    times = [START.replace(day=1, hour=h) + dt.timedelta(days=d, minutes=i) for d in range(28) for h in range(24) for i in range(busy(d, h))]
+    found = hourly_forecast(spark.createDataFrame([(t,) for t in times], "event_time timestamp")).orderBy("event_hour").collect()
+    assert [(r.event_hour, r.requests) for r in found] == [(START.replace(day=1 + d, hour=h, minute=0), busy(d, h)) for d in range(21, 28) for h in range(24)]
+    assert sum(abs(r.forecast - r.requests) for r in found) < 0.01 * sum(r.requests for r in found)
+    few = hourly_forecast(spark.createDataFrame([(START,)], "event_time timestamp")).collect()
+    assert len(few) == 168 and {r.forecast for r in few} == {0.0} and sum(r.requests for r in few) == 1
+    assert hourly_forecast(spark.createDataFrame([], "event_time timestamp")).count() == 0
