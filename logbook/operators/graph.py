@@ -21,9 +21,9 @@ def route_weights(legs: DataFrame) -> DataFrame:
     return legs.groupBy(F.col("origin").alias("src"), F.col("dest").alias("dst")).agg(F.count(F.lit(1)).alias("w"))
 
 
-def busiest_origin(legs: DataFrame) -> DataFrame:
-    """The origin code with the most flights, ties by smallest code (one row: ``iata``)."""
-    per_origin = legs.groupBy(F.col("origin").alias("iata")).agg(F.count(F.lit(1)).alias("n"))
+def busiest_origin(edges: DataFrame) -> DataFrame:
+    """The origin code with the most flights, ties by smallest code (one row: ``iata``), from counted routes."""
+    per_origin = edges.groupBy(F.col("src").alias("iata")).agg(F.sum("w").alias("n"))
     return per_origin.orderBy(F.desc("n"), F.asc("iata")).limit(1).select("iata")
 
 

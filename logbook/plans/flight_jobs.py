@@ -237,12 +237,8 @@ def airport_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hops_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fewest flights from the busiest departure airport to every reachable airport."""
-    legs = _clean(spark, data_dir).persist()
-    try:
-        # hops_from checkpoints its result, so the cached rows can go once it returns.
-        return graph.hops_from(graph.route_weights(legs), graph.busiest_origin(legs))
-    finally:
-        legs.unpersist()
+    routes = graph.route_weights(_clean(spark, data_dir)).checkpoint()  # far fewer rows than flights
+    return graph.hops_from(routes, graph.busiest_origin(routes))
 
 
 # Prediction.

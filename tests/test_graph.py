@@ -70,7 +70,7 @@ def test_components_match_union_find(spark):
 
 def test_hops_match_breadth_first_search(spark):
     df = legs(spark)
-    hub = graph.busiest_origin(df)
+    hub = graph.busiest_origin(graph.route_weights(df))
     assert hub.first().iata == "A"
     got = {r.iata: r.hops for r in graph.hops_from(graph.route_weights(df), hub).collect()}
     adj = {}
