@@ -19,11 +19,26 @@ _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 BYTE_NAMES = {b: b for b in _PRINTABLE} | {b: 256 + i for i, b in enumerate(sorted({*range(256)} - {*_PRINTABLE}))}
 BLANK, LINE_FEED = chr(BYTE_NAMES[32]), chr(BYTE_NAMES[10])
 #: Line feeds beside other white space, which are no place to cut a text.
-BLANK_LINES = ("\n\n", "\n ", " \n", "\r\n", "\n\t", "\t\n")
+BLANK_LINES = ("\n\n", "\n ", "\r\n", "\n\t", "\t\n")
 #: Stands between pieces that are encoded together; such a tokenizer gives it an id of its own.
 BETWEEN = "\t"
 
 
+def text_pieces(text: str) -> list[str]:
+    """What stands between the blanks and single line feeds of a text; a line feed stays with what follows it.
+
+    The first piece gets a blank, since it has none before it in the text.  An empty piece is no place to cut
+    a text, and stands alone for one whose line feeds follow a blank.
+    """
+    if " \n" in text:
+        return [""]
+    if "\n" in text and text[-1] != "\n" and not any(b in text for b in BLANK_LINES):
+        text = text.replace("\n", " \n")
+    pieces = text.split(" ")
+    pieces[0] = " " + pieces[0]
+    return pieces
+
+
 class _Numbers(dict):
     """Numbers new keys as they are looked up and remembers them in ``new``."""
 
@@ -135,10 +150,7 @@ class TextEncoder:
             self._forget()
         numbers = []
         for text in texts:
-            if "\n" in text and text[-1] != "\n" and not any(b in text for b in BLANK_LINES):
-                text = text.replace("\n", " \n")
-            pieces = text.split(" ")
-            pieces[0] = " " + pieces[0]
+            pieces = text_pieces(text)
             numbers.append(np.fromiter(map(self.pieces.__getitem__, pieces), np.int64, len(pieces)))
         if self.pieces.new:
             self._learn()

@@ -6,7 +6,7 @@ import zlib
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -22,7 +22,8 @@ def encoder(tokenizer_path):
 
 
 @given(st.lists(st.text(alphabet=st.sampled_from("ab .,'\n\t9-é漢 "), max_size=30), max_size=4))
-@settings(max_examples=200, deadline=None)
+@example([" \n9", "\n9", "a\n9", "a \n9", "a\n", "a\n\nb", "a\n\n\nb c", "a.\nb,", "\na b", "a\r\nb"])
+@settings(max_examples=500, deadline=None)
 def test_encoder_equals_the_tokenizer(encoder, texts):
     expected = [e.ids for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
     assert [x.tolist() for x in encoder.encode(texts)] == expected
