@@ -331,13 +331,15 @@ def aircraft_turnarounds(legs: DataFrame) -> DataFrame:
     ``same_airport`` says whether the next flight leaves from where this one
     arrived.  Columns: tail_num, arrival_airport, arrived_at_minute, arr_delay,
     next_departure_minute, next_origin, next_dep_delay, ground_minutes, same_airport.
+    The two delays are null where ``legs`` has no such columns.
 
     Pairs are found within (aircraft, scheduled day) windows; the last flight
     of a day is paired with the first flight of the aircraft's next flying
     day through a one-row-per-day summary.  No window therefore holds more
     than one aircraft-day of flights, and the summary grows with days flown.
     """
-    done = legs.filter(
+    unknown = {c: F.lit(None).cast("int") for c in ("dep_delay", "arr_delay") if c not in legs.columns}
+    done = legs.withColumns(unknown).filter(
         (F.col("cancelled") == 0) & (F.col("diverted") == 0) & F.col("tail_num").isNotNull()
         & F.col("dep_time").isNotNull() & F.col("arr_time").isNotNull() & _calendar_date().isNotNull()
     )
