@@ -273,7 +273,7 @@ def cancellation_rate_by_carrier_month(legs: DataFrame) -> DataFrame:
     return per.withColumn("cancel_rate", F.col("cancelled") / F.col("flights"))
 
 
-def _calendar_date() -> Column:
+def calendar_date() -> Column:
     """The flight's date; null if there is no such day."""
     return F.try_to_date(F.concat_ws("-", "year", "month", "day_of_month"), "y-M-d")
 
@@ -283,7 +283,7 @@ def airport_busiest_day(legs: DataFrame) -> DataFrame:
 
     Flights on an impossible date, such as 30 February, are left out.
     """
-    dated = legs.withColumn("_date", _calendar_date()).filter(F.col("_date").isNotNull())
+    dated = legs.withColumn("_date", calendar_date()).filter(F.col("_date").isNotNull())
     per_day = movements(dated, "_date").groupBy("iata", "_date").agg(_n().alias("movements"))
     best = per_day.groupBy("iata").agg(F.min(F.struct((-F.col("movements")).alias("neg"), F.col("_date").alias("d"))).alias("_b"))
     return best.select("iata", F.col("_b.d").alias("busiest_date"), (-F.col("_b.neg")).alias("movements"))
@@ -315,7 +315,7 @@ def approx_delay_quantiles_by_airport(legs: DataFrame, accuracy: int = 1000) ->
     )
 
 
-def _local_minutes(date: Column, hhmm: Column) -> Column:
+def local_minutes(date: Column, hhmm: Column) -> Column:
     """Minutes since the epoch of a local date and an hhmm time (2400 is the next midnight)."""
     return F.unix_date(date).cast("long") * 1440 + F.floor(hhmm / 100) * 60 + hhmm % 100
 
@@ -341,16 +341,16 @@ def aircraft_turnarounds(legs: DataFrame) -> DataFrame:
     unknown = {c: F.lit(None).cast("int") for c in ("dep_delay", "arr_delay") if c not in legs.columns}
     done = legs.withColumns(unknown).filter(
         (F.col("cancelled") == 0) & (F.col("diverted") == 0) & F.col("tail_num").isNotNull()
-        & F.col("dep_time").isNotNull() & F.col("arr_time").isNotNull() & _calendar_date().isNotNull()
+        & F.col("dep_time").isNotNull() & F.col("arr_time").isNotNull() & calendar_date().isNotNull()
     )
-    date = _calendar_date()
-    dep = _local_minutes(date, F.col("dep_time"))
-    arr_same_day = _local_minutes(date, F.col("arr_time"))
+    date = calendar_date()
+    dep = local_minutes(date, F.col("dep_time"))
+    arr_same_day = local_minutes(date, F.col("arr_time"))
     arr = F.when(F.col("arr_time") < F.col("dep_time"), arr_same_day + 1440).otherwise(arr_same_day)
     timed = done.select(
         "tail_num", "origin", "dest",
         F.unix_date(date).alias("_day"),
-        _local_minutes(date, F.col("crs_dep_time")).alias("_sched"),
+        local_minutes(date, F.col("crs_dep_time")).alias("_sched"),
         dep.alias("_dep"), arr.alias("_arr"), "dep_delay", "arr_delay",
     )
     order = ["_sched", "_dep", "origin", "dest", "_arr", "dep_delay", "arr_delay"]

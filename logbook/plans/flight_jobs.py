@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logbook.operators import flight_stats, flights, graph, models
+from logbook.operators import connections as transfers
 from logbook.sources.tables import flight_records, read_table
 
 
@@ -157,6 +158,11 @@ def delay_carryover(spark: SparkSession, data_dir: str) -> DataFrame:
     return flight_stats.delay_carryover(flight_stats.aircraft_turnarounds(_clean(spark, data_dir)))
 
 
+def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often delays would break a scheduled connection, per transfer airport."""
+    return transfers.missed_connections(_clean(spark, data_dir))
+
+
 def carrier_monthly_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights, cancellations and diversions per carrier per month."""
     return flight_stats.carrier_monthly_flights(_clean(spark, data_dir))

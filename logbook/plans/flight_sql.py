@@ -268,3 +268,23 @@ SELECT 'flights_per_carrier' AS question, carrier_code AS code, description AS n
 UNION ALL SELECT 'city_movements', NULL, NULL, movements FROM ({CITY_MOVEMENTS_SQL})
 UNION ALL SELECT 'top_airports_in_country', iata, airport, NULL FROM ({TOP_AIRPORTS_IN_COUNTRY_SQL})
 UNION ALL SELECT 'least_busy_carrier', carrier_code, description, flight_count FROM ({LEAST_BUSY_CARRIER_SQL})"""
+
+# Minutes since 1970 by schedule; the arrival is on the day nearest to departure plus elapsed time.
+MISSED_CONNECTIONS_SQL = f"""WITH {_CLEAN},
+dated AS (
+    SELECT *, 1440 * date_diff('day', DATE '1970-01-01', TRY_CAST(concat_ws('-', year, month, day_of_month) AS DATE)) AS midnight
+    FROM clean WHERE cancelled = 0
+),
+clocks AS (
+    SELECT *, midnight + crs_dep_time // 100 * 60 + crs_dep_time % 100 AS departs,
+           midnight + crs_arr_time // 100 * 60 + crs_arr_time % 100 AS clock
+    FROM dated WHERE midnight IS NOT NULL
+),
+timed AS (SELECT *, clock + 1440 * CAST(ceil((departs + crs_elapsed_time - clock - 720) / 1440.0) AS BIGINT) AS arrives FROM clocks),
+pairs AS (
+    SELECT a.dest AS airport, b.departs + b.dep_delay < a.arrives + a.arr_delay + 20 AS missed
+    FROM timed a JOIN timed b ON b.origin = a.dest AND b.dest <> a.origin AND b.departs BETWEEN a.arrives + 45 AND a.arrives + 180
+    WHERE a.diverted = 0
+)
+SELECT airport, count(*) AS connections, count_if(missed) AS missed, count_if(missed) / count(*) AS missed_rate
+FROM pairs WHERE missed IS NOT NULL GROUP BY airport"""

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logbook.__main__ import main
+from logbook.operators.connections import missed_connections
 from logbook.operators.flight_stats import aircraft_turnarounds, clean_flight_legs, delay_carryover
 from logbook.plans.flight_tables import audit_flights, flight_details, read_flight_details, write_flight_details
 from logbook.sources.tables import read_table
@@ -127,3 +128,20 @@ def test_report_from_flight_files(spark, scratch, capsys, extra, allowed):
     assert [(q, c, n) for q, c, _, n in found] == [
         ("city_movements", None, 3), ("flights_per_carrier", "AA", 3), ("least_busy_carrier", "AA", 3), ("top_airports_in_country", "JFK", None)
     ]
+
+
+def test_connections_by_schedule_break_by_actual_times(spark):
+    first = {"crs_dep_time": 2200, "crs_elapsed_time": 120, "crs_arr_time": 2400, "arr_delay": 30}  # AAA to BBB, midnight
+    next_day = {"day_of_month": 7, "origin": "BBB", "dest": "CCC", "dep_delay": 0, "arr_delay": None}
+    times = [44, 45, 49, 50, 180, 181]  # minutes after the scheduled arrival; passengers are there after 50
+    onward = [{**next_day, "crs_dep_time": t // 60 * 100 + t % 60} for t in times]
+    ruled_out = [
+        {**onward[3], "dest": "AAA"}, {**onward[3], "dep_delay": None}, {**onward[3], "cancelled": 1}, {**onward[3], "month": 13},
+    ]
+    early = {**onward[4], "dep_delay": -131, "diverted": 1}  # left when the first flight's passengers were on their way
+    table = flights(spark, first, *onward, *ruled_out, early, {**first, "diverted": 1}, {**first, "arr_delay": None})
+    assert [tuple(r) for r in missed_connections(table).collect()] == [("BBB", 5, 3, 0.6)]
+    assert missed_connections(table, 181, 181).first().connections == 1
+    assert missed_connections(table.limit(0)).count() == 0
+    with pytest.raises(ValueError):
+        missed_connections(table, 50, 49)

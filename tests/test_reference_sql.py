@@ -69,6 +69,7 @@ CASES = [
     (flight_jobs.delay_cause_minutes_by_carrier, flight_sql.DELAY_CAUSE_MINUTES_BY_CARRIER_SQL),
     (flight_jobs.cancellation_rate_by_carrier_month, flight_sql.CANCELLATION_RATE_BY_CARRIER_MONTH_SQL),
     (flight_jobs.airport_busiest_day, flight_sql.AIRPORT_BUSIEST_DAY_SQL),
+    (flight_jobs.missed_connections, flight_sql.MISSED_CONNECTIONS_SQL),
     (flight_jobs.airport_connectivity, flight_sql.AIRPORT_CONNECTIVITY_SQL),
 ]
 
