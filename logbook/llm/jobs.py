@@ -93,9 +93,12 @@ def _joined(labels: Column) -> Column:
 
 
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """License labels of every document: by fixed phrases, and with those of similar notices added."""
-    found = scan_licenses(read_table(spark, data_dir, "documents"))
-    score = F.when(F.size("places") > 0, 1.0).otherwise(F.coalesce(F.array_max("notices.share"), F.lit(0.0)))
+    """License labels of every document: by fixed phrases, and with those of near notices added.
+
+    ``contained_labels`` names all notices whose words the document contains in one block, near or not.
+    """
+    found = scan_licenses(read_table(spark, data_dir, "documents")).withColumn("near", F.filter("notices", lambda n: n["near"]))
+    score = F.when(F.size("places") > 0, 1.0).otherwise(F.coalesce(F.array_max("near.share"), F.lit(0.0)))
     return found.select(
         "doc_id",
         "n_words",
@@ -103,8 +106,9 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_min("places.start").alias("first_word"),
         F.array_max("places.start").alias("last_word"),
         _joined(F.col("places.label")).alias("base_labels"),
-        _joined(F.concat("places.label", "notices.label")).alias("labels"),
+        _joined(F.concat("places.label", "near.label")).alias("labels"),
         score.alias("score"),
+        _joined(F.col("notices.label")).alias("contained_labels"),
     )
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+import string
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -32,6 +33,12 @@ NOTICES = (
     ("gpl", "it under the terms of the GNU General Public License as published by the Free Software Foundation"),
     ("lgpl", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("zlib", "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely"),
+    ("unlicense", "This is free and unencumbered software released into the public domain."),
+    ("boost", "Distributed under the Boost Software License, Version 1.0."),
+    ("agpl", "under the terms of the GNU Affero General Public License as published by the Free Software Foundation"),
+    ("epl", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"),
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License"),
     ("cc-by", "Licensed under CC BY 4.0."),
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
@@ -53,10 +60,34 @@ def normalised(text: str | None) -> bytes:
     return (text or "").encode().lower().translate(SEPARATED)
 
 
+def license_notices(licenses: DataFrame, min_words: int = 8) -> tuple[tuple[str, str], ...]:
+    """The telling paragraphs of whole license texts, as ``notices`` for :func:`scan_licenses`.
+
+    ``licenses`` has a label and a text in each row.  Paragraphs end at blank lines.  Those with fewer than
+    ``min_words`` words, or that licenses of different labels share, tell nothing and are left out, as
+    are rows without a label.  Over MAX_NOTICE_WORDS words raise before any text is gathered.
+    """
+    paragraph = F.explode(F.split("text", r"\n[ \t\r]*\n"))
+    words = F.trim(F.regexp_replace(F.translate("paragraph", string.ascii_uppercase, string.ascii_lowercase), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " "))
+    telling = (
+        licenses.where("label is not null").select("label", paragraph.alias("paragraph")).select("label", words.alias("text"))
+        .where(F.size(F.split("text", " ")) >= min_words)
+        .groupBy("text").agg(F.min("label").alias("label"), F.max("label").alias("last"))
+        .where("label = last")
+    )
+    _check_size(telling.agg(F.sum(F.size(F.split("text", " ")))).first()[0] or 0)
+    return tuple(sorted((r.label, r.text) for r in telling.collect()))
+
+
+def _check_size(words: int) -> None:
+    if words > MAX_NOTICE_WORDS:
+        raise ValueError(f"the notices have over {MAX_NOTICE_WORDS} words")
+
+
 class NoticeIndex:
-    """Finds the notices that a line or paragraph contains to a share of at least ``threshold``.
+    """Finds every notice that a line or paragraph contains to a share of at least ``threshold``.
 
-    Their words must lie close together: within the notice's length divided by ``threshold``.
+    A notice is near if so many of its words also lie together, within its length divided by ``threshold``.
     """
 
     def __init__(self, notices: tuple[tuple[str, str], ...], line_counts: dict[bytes, int], threshold: float) -> None:
@@ -89,17 +120,17 @@ class NoticeIndex:
                 best = set(counts)
         return best
 
-    def matches(self, passage: bytes) -> dict[str, float]:
-        """Label and largest contained share for every notice found in ``passage``.
+    def matches(self, passage: bytes) -> dict[str, tuple[bool, float]]:
+        """For the label of every notice found in ``passage``: whether it is near, and the largest contained share.
 
-        A notice whose words in the passage are a part of another found notice's is its weaker reading and left out.
+        A notice whose words in the passage are a part of another near notice's is its weaker reading and not near.
         """
         words = passage.split()
         if self.first_words.isdisjoint(words):
             return {}
         places = [(i, self.rank[w]) for i, w in enumerate(words) if w in self.rank]
         own = sorted({word for _, word in places})
-        found: list[tuple[str, float, set[int]]] = []
+        found: list[tuple[str, float, float, set[int]]] = []
         seen: set[int] = set()
         for at, word in enumerate(own):
             for k, place in self.prefixes.get(word, ()):
@@ -109,12 +140,14 @@ class NoticeIndex:
                 seen.add(k)  # the first common word: none before it in either list is shared
                 if min(len(notice) - place, len(own) - at) < self.need[k]:
                     continue
-                if len(set(notice).intersection(own)) >= self.need[k] and len(common := self._closest(k, places)) >= self.need[k]:
-                    found.append((label, len(common) / len(notice), common))
-        best: dict[str, float] = {}
-        for label, share, common in found:
-            if not any(common < other for _, _, other in found):
-                best[label] = max(best.get(label, 0.0), share)
+                if (shared := len(set(notice).intersection(own))) >= self.need[k]:
+                    together = self._closest(k, places)
+                    near = together if len(together) >= self.need[k] else set()
+                    found.append((label, shared / len(notice), len(near) / len(notice), near))
+        best: dict[str, tuple[bool, float]] = {}
+        for label, share, near_share, together in found:
+            near = bool(together) and not any(together < other for *_, other in found)
+            best[label] = max(best.get(label, (False, 0.0)), (near, near_share if near else share))
         return best
 
 
@@ -152,35 +185,35 @@ def scan_licenses(
 ) -> DataFrame:
     """License phrases and notices of every text, read whole.
 
-    ``notices`` and ``phrases`` are pairs (label, text) and (text, label).  A notice is found where
-    a line, or several without a blank one between, has at least ``threshold`` of its different words close
-    together.  The notices go to every task, so together
+    ``notices`` and ``phrases`` are pairs (label, text) and (text, label); :func:`license_notices` takes
+    notices from a table of license texts.  A notice is found where a line, or several without a blank one
+    between, has at least ``threshold`` of its different words.  It is near if these lie close together and are not
+    just a part of another notice: "CC BY-NC" has all words of "CC BY".  The notices go to every task, so together
     they may have at most MAX_NOTICE_WORDS words; more raises.
 
     Columns: doc_id, n_words, places (label and start of each phrase, in words from 0) and notices
-    (label and contained share).  Null and empty texts have no words and empty arrays; null and
+    (label, contained share and whether it is near).  Null and empty texts have no words and empty arrays; null and
     repeated doc_ids are kept, and columns other than doc_id and text are not read.
     """
     vocabulary = set(normalised(" ".join(text for _, text in notices)).split())
-    if sum(len(text.split()) for _, text in notices) > MAX_NOTICE_WORDS:
-        raise ValueError(f"the notices have over {MAX_NOTICE_WORDS} words")
+    _check_size(sum(len(text.split()) for _, text in notices))
     index = NoticeIndex(notices, line_counts(documents, vocabulary), threshold)
     known = [(normalised(text).split(), label) for text, label in phrases]
     last_words = {p[-1] for p, _ in known}
     places = pa.list_(pa.struct([("label", pa.string()), ("start", pa.int64())]))
-    shares = pa.list_(pa.struct([("label", pa.string()), ("share", pa.float64())]))
+    shares = pa.list_(pa.struct([("label", pa.string()), ("share", pa.float64()), ("near", pa.bool_())]))
 
     def scan(text: str | None) -> tuple[int, list[dict], list[dict]]:
         whole = normalised(text)
         words = whole.split()
-        found: dict[str, float] = {}
+        found: dict[str, tuple[bool, float]] = {}
         if not index.first_words.isdisjoint(words):
             paragraphs = (p for p in BLANK_LINES.split(whole) if b"\n" in p)
             for passage in (*whole.split(b"\n"), *paragraphs):
-                for label, share in index.matches(passage).items():
-                    found[label] = max(found.get(label, 0.0), share)
+                for label, match in index.matches(passage).items():
+                    found[label] = max(found.get(label, match), match)
         starts = phrase_places(words, known) if any(w in whole for w in last_words) else []
-        return len(words), [{"label": x, "start": s} for x, s in starts], [{"label": x, "share": found[x]} for x in sorted(found)]
+        return len(words), [{"label": x, "start": s} for x, s in starts], [{"label": x, "share": found[x][1], "near": found[x][0]} for x in sorted(found)]
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -188,5 +221,5 @@ def scan_licenses(
             columns = [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(starts, places), pa.array(found, shares)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "places", "notices"])
 
-    schema = "doc_id long, n_words long, places array<struct<label: string, start: long>>, notices array<struct<label: string, share: double>>"
+    schema = "doc_id long, n_words long, places array<struct<label: string, start: long>>, notices array<struct<label: string, share: double, near: boolean>>"
     return documents.select(documents["doc_id"].cast("long").alias("doc_id"), "text").mapInArrow(each, schema)

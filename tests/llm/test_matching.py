@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ import pytest
 from logbook.llm import simhash
 from logbook.llm.components import connected_components
 from logbook.llm.decontaminate import contaminated
-from logbook.llm.licenses import scan_licenses
+from logbook.llm.licenses import license_notices, scan_licenses
 from logbook.llm.nearest import nearest_neighbours
 from logbook.llm.quotes import first_messages, quoted_conversations
 
@@ -92,7 +93,7 @@ def test_license_notices(documents, odd_rows):
     ]
     found = {r.doc_id: r for r in scan_licenses(documents(rows + odd_rows)).collect()}
     assert [(p.label, p.start) for p in found[20].places] == [("mit", 4)]
-    assert [n.label for n in found[21].notices] == ["cc-by-nc"]
+    assert [(n.label, n.near) for n in found[21].notices] == [("cc-by", False), ("cc-by-nc", True), ("cc-by-sa", False)]  # six of seven words
     assert not found[22].places and not found[22].notices
     assert [n.label for n in found[23].notices] == ["mit"]
     assert (found[1].n_words, found[2].n_words, found[6].n_words) == (0, 0, 60_000)
@@ -105,10 +106,38 @@ def test_wrapped_license_notices(documents):
     far = "All of them have\nsome rights and a table\nwas reserved"
     twice = "Licensed under CC BY-NC 4.0.\n" * 2
     rows = [(1, f"Copyright us\nx\n{bsd}\n1. one"), (2, mit), (3, "Some prose.\nAll rights reserved.\nMore"), (4, far), (5, twice)]
-    found = {r.doc_id: [n.label for n in r.notices] for r in scan_licenses(documents(rows)).collect()}
+    found = {r.doc_id: [n.label for n in r.notices if n.near] for r in scan_licenses(documents(rows)).collect()}
     assert found == {1: ["bsd"], 2: ["mit"], 3: ["reserved"], 4: [], 5: ["cc-by-nc"]}
 
 
+def test_notices_equal_a_plain_search(documents):
+    # Made-up notices and texts over few words, so that shares lie around the threshold.
+    deal, words = random.Random(5), [f"w{i}" for i in range(14)]
+    notices = tuple((f"n{i}", " ".join(deal.choices(words, k=deal.randint(1, 9)))) for i in range(25))
+    rows = [(i, "".join(deal.choice(words) + deal.choice([" ", " ", " ", ", ", "\n", "\n \n"]) for _ in range(deal.randint(0, 40)))) for i in range(300)]
+
+    def plain(text):
+        paragraphs = re.split(r"\n(?: *\n)+", text)
+        blocks = [set(re.findall(r"\w+", b)) for b in (*text.split("\n"), *paragraphs)]
+        wanted = [(label, set(notice.split())) for label, notice in notices]
+        shares = {label: max(len(notice & b) / len(notice) for b in blocks) for label, notice in wanted}
+        return {label for label, share in shares.items() if share >= 0.8}
+
+    found = {r.doc_id: {n.label for n in r.notices} for r in scan_licenses(documents(rows), notices, threshold=0.8).collect()}
+    assert found == {i: plain(text) for i, text in rows}
+
+
+def test_notices_from_license_texts(spark, documents):
+    # Made-up licenses; the second paragraph is in both and tells nothing.
+    grant, other = "You may use, copy and\nchange this work for ever.", "Nobody may sell any of this to a third party."
+    shared = "There is no warranty of any kind for this work."
+    texts = [("a", f"{grant}\n\n{shared}\n\nThe end."), ("b", f"{other}\n \n{shared.upper()}"), ("c", None), (None, grant)]
+    notices = license_notices(spark.createDataFrame(texts, "label string, text string"))
+    assert [label for label, _ in notices] == ["a", "b"]
+    found = scan_licenses(documents([(1, f"x\n{grant}"), (2, shared), (3, other)]), notices).collect()
+    assert {r.doc_id: [n.label for n in r.notices] for r in found} == {1: ["a"], 2: [], 3: ["b"]}
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     draw = np.random.default_rng(3)
     x = np.round(draw.normal(size=(400, 12)), 1)
