@@ -1,10 +1,9 @@
 """Keep a per-client traffic table current by merging one day of requests at a time.
 
-The table is stored as snapshots partitioned by ``as_of``: merging day d
-writes the snapshot ``as_of = d`` as the previous snapshot (the latest one
-before d) merged with d's requests.  Rewriting a day therefore reproduces the
-same snapshot, so re-running a day is idempotent, and the current table is the
-latest snapshot.
+Merging a day writes one row for each client with requests on that day, and nothing else: the table's other rows stay
+as they are.  Merging a day again replaces what it wrote, so it changes nothing, or corrects that day alone
+if its requests changed.  A client's current row is put together when the table is read.  So that reading need not go
+through every single day, each month's days are also added up once a later month has begun.
 """
 
 from __future__ import annotations
@@ -14,7 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-TRAFFIC_COLUMNS = ["ip", "requests", "total_bytes", "first_date", "last_date"]
+from logbook.plans.positions import missing_path
+
+TRAFFIC = "ip string, requests long, total_bytes long, first_date date, last_date date"
 
 
 def day_traffic(requests: DataFrame, day: dt.date) -> DataFrame:
@@ -28,55 +29,55 @@ def day_traffic(requests: DataFrame, day: dt.date) -> DataFrame:
     )
 
 
-def merge_traffic(current: DataFrame, day: DataFrame) -> DataFrame:
-    """Insert new clients and update known ones: counts add, date range widens."""
-    a, b = current.alias("a"), day.alias("b")
-    merged = a.join(b, F.col("a.ip") == F.col("b.ip"), "full_outer")
-
-    def add(c: str):
-        return F.coalesce(F.col(f"a.{c}"), F.lit(0)) + F.coalesce(F.col(f"b.{c}"), F.lit(0))
-
-    return merged.select(
-        F.coalesce(F.col("a.ip"), F.col("b.ip")).alias("ip"),
-        add("requests").cast("long").alias("requests"),
-        add("total_bytes").cast("long").alias("total_bytes"),
-        F.least(F.col("a.first_date"), F.col("b.first_date")).alias("first_date"),
-        F.greatest(F.col("a.last_date"), F.col("b.last_date")).alias("last_date"),
+def merge_traffic(parts: DataFrame) -> DataFrame:
+    """One row per client: counts add up, the range of dates widens."""
+    return parts.groupBy("ip").agg(
+        F.sum("requests").alias("requests"),
+        F.sum("total_bytes").alias("total_bytes"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
     )
 
 
-def _snapshot_before(spark: SparkSession, table_path: str, day: dt.date) -> DataFrame | None:
+def _stored(spark: SparkSession, path: str, partitions: str) -> DataFrame:
+    """The rows under ``path``, none if nothing is stored there yet."""
+    schema = f"{TRAFFIC}, {partitions}"
     try:
-        snaps = spark.read.parquet(table_path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-    earlier = snaps.filter(F.col("as_of") < F.lit(day))
-    latest = earlier.select(F.max("as_of")).first()[0]
-    if latest is None:
-        return None
-    return earlier.filter(F.col("as_of") == F.lit(latest)).select(*TRAFFIC_COLUMNS)
+        return spark.read.schema(schema).parquet(path)
+    except Exception as error:
+        if not missing_path(error):
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def _days(spark: SparkSession, table_path: str) -> DataFrame:
+    return _stored(spark, f"{table_path}/days", "month int, day date")
+
+
+def _months(spark: SparkSession, table_path: str) -> DataFrame:
+    return _stored(spark, f"{table_path}/months", "month int")
+
+
+def _numbers(parts: DataFrame) -> set[int]:
+    """The months that ``parts`` has; one number each reaches the driver."""
+    return {r.month for r in parts.select("month").distinct().collect()}
 
 
 def upsert_day(spark: SparkSession, requests: DataFrame, table_path: str, day: dt.date) -> None:
-    """Merge ``day``'s requests into the snapshot table at ``table_path``."""
-    incoming = day_traffic(requests, day)
-    base = _snapshot_before(spark, table_path, day)
-    merged = incoming if base is None else merge_traffic(base, incoming)
-    snapshot = merged.select(*TRAFFIC_COLUMNS).withColumn("as_of", F.lit(day))
-    # Materialise before overwriting: the snapshot is computed from the table it is written into.
-    snapshot = snapshot.checkpoint()
-    (
-        snapshot.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("as_of")
-        .parquet(table_path)
-    )
+    """Merge ``day``'s requests into the table at ``table_path``, which has one writer at a time.
+
+    If a run stops halfway, merging the same day again completes it.
+    """
+    month = day.year * 100 + day.month
+    day_traffic(requests, day).write.mode("overwrite").parquet(f"{table_path}/days/month={month}/day={day}")
+    days = _days(spark, table_path)
+    begun, added_up = _numbers(days), _numbers(_months(spark, table_path))
+    for due in sorted(m for m in begun if (m < max(begun) and m not in added_up) or (m == month and m in added_up)):
+        merge_traffic(days.where(F.col("month") == due)).write.mode("overwrite").parquet(f"{table_path}/months/month={due}")
 
 
 def current_traffic(spark: SparkSession, table_path: str) -> DataFrame:
-    """The latest snapshot: one row per client with any merged request."""
-    snaps = spark.read.parquet(table_path)
-    latest = snaps.select(F.max("as_of")).scalar()
-    return snaps.filter(F.col("as_of") == latest).select(*TRAFFIC_COLUMNS)
+    """One row per client with any merged request: ip, requests, total_bytes, first_date, last_date."""
+    months = _months(spark, table_path)
+    single_days = _days(spark, table_path).where(~F.col("month").isin(_numbers(months)))
+    return merge_traffic(months.drop("month").unionByName(single_days.drop("month", "day")))

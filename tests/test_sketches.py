@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from logbook.plans import flight_jobs, log_jobs, log_sql
 from tests.compare import duck
@@ -98,3 +99,21 @@ def test_late_arrival_model_beats_chance(spark):
     assert (row.test_flights, row.positives) == expected
     if row.positives >= 500:
         assert row.auc >= 0.57
+
+
+def test_cancellation_model_learns_who_cancels(spark):
+    # Made-up flights: one carrier cancels half of its flights, in the final year too, the other hardly any.
+    from logbook.operators.models import cancellation_model
+
+    i = F.col("id")
+    often = i % 2 == 0
+    flights = spark.range(6000).select(
+        (2006 + F.floor(i / 2000)).cast("int").alias("year"), (1 + i % 12).cast("int").alias("month"), (1 + i % 28).cast("int").alias("day_of_month"),
+        (1 + i % 7).cast("int").alias("day_of_week"), (600 + 100 * (i % 13)).cast("int").alias("crs_dep_time"), (700 + 100 * (i % 13)).cast("int").alias("crs_arr_time"),
+        F.when(often, "AA").otherwise("BB").alias("unique_carrier"), F.lit("AAA").alias("origin"), F.lit("BBB").alias("dest"), F.lit(300).alias("distance"),
+        F.lit(60).alias("crs_elapsed_time"), F.when(often, F.floor(i / 2) % 2).otherwise((i % 101 == 0).cast("int")).cast("int").alias("cancelled"),
+    )
+    row = cancellation_model(flights).first()
+    assert row.test_flights == 2000
+    assert row.positives == flights.where("year = 2008 and cancelled = 1").count()
+    assert row.auc > 0.7

@@ -118,6 +118,20 @@ def test_day_merges_are_idempotent(spark, scratch):
     assert once == [("ip1", 2, 15, dt.date(2026, 3, 1), dt.date(2026, 3, 2)), ("ip2", 1, 0, dt.date(2026, 3, 1), dt.date(2026, 3, 1))]
 
 
+def test_traffic_merges_over_months_in_any_order(spark, scratch):
+    d, table = dt.date, os.path.join(scratch, "traffic")
+    schema = "event_date date, ip string, bytes long"
+    rows = [(d(2026, 1, 30), "a", 1), (d(2026, 1, 31), "a", 2), (d(2026, 2, 1), "b", 4), (d(2026, 2, 1), "a", None), (d(2026, 4, 2), "b", 8)]
+    requests = spark.createDataFrame(rows, schema)
+    for day in (d(2026, 1, 31), d(2026, 2, 1), d(2026, 1, 30), d(2026, 4, 2), d(2026, 4, 3)):  # one late, one without requests
+        upsert_day(spark, requests, table, day)
+    assert snapshot(current_traffic(spark, table)) == [("a", 3, 3, d(2026, 1, 30), d(2026, 2, 1)), ("b", 2, 12, d(2026, 2, 1), d(2026, 4, 2))]
+    upsert_day(spark, spark.createDataFrame([(d(2026, 1, 31), "c", 5)], schema), table, d(2026, 1, 31))  # that day's requests were corrected
+    assert snapshot(current_traffic(spark, table)) == [
+        ("a", 2, 1, d(2026, 1, 30), d(2026, 2, 1)), ("b", 2, 12, d(2026, 2, 1), d(2026, 4, 2)), ("c", 1, 5, d(2026, 1, 31), d(2026, 1, 31)),
+    ]
+
+
 def test_flight_ingest_rerun_replaces_partitions(spark, scratch):
     rows = [Row(year=2007, month=1, day_of_month=1, origin="A", dest="B", tail_num="N1")] * 3 + [
         Row(year=2007, month=2, day_of_month=1, origin="B", dest="A", tail_num=None),
