@@ -51,23 +51,27 @@ def missed_connections(flights: DataFrame, shortest: int = 45, longest: int = 18
     if not 0 <= shortest <= longest:
         raise ValueError("the shortest gap must be from 0 to the longest")
 
-    def entry(use: Column, airport: str, other: str, size: int, block: Column, minute: Column, arriving: int) -> Column:
-        values = {"airport": F.col(airport), "other": F.col(other), "size": F.lit(size), "block": block, "minute": minute}
+    def entry(use: Column, airport: str, other: str, block: Column, minute: Column, arriving: int) -> Column:
+        values = {"use": use, "airport": F.col(airport), "other": F.col(other), "block": block, "minute": minute}
         counts = {"arriving": F.lit(arriving), "leaving": F.lit(1 - arriving)}
-        return F.when(use, F.struct(*(v.alias(k) for k, v in (values | counts).items())))
+        return F.struct(*(v.alias(k) for k, v in (values | counts).items()))
 
-    entries = []
+    sizes = range((longest - shortest + 1).bit_length())
+    sized = _scheduled(flights).select("*", F.explode(F.array(*map(F.lit, sizes))).alias("size")).select(
+        "*",
+        F.expr("departs >> size").alias("start"),
+        F.expr(f"(arrives + {shortest - 1} + (1 << size)) >> size").alias("first"),
+        F.expr(f"(arrives + {longest + 1}) >> size").alias("end"),
+    )
     there = F.col("arrived") + transfer
-    for size in range((longest - shortest + 1).bit_length()):
-        entries.append(entry(F.col("left").isNotNull(), "origin", "dest", size, F.shiftright("departs", size), F.col("left"), 0))
-        first = F.shiftright(F.col("arrives") + (shortest + (1 << size) - 1), size)
-        end = F.shiftright(F.col("arrives") + (longest + 1), size)
-        # Two neighbouring blocks that make up a larger one are left to that one.
-        for block, edge in ((first, first), (end - 1, end)):
-            whole = there.isNotNull() & (first < end) & (edge.bitwiseAND(F.lit(1)) == 1)
-            entries.append(entry(whole, "dest", "origin", size, block, there, 1))
-
-    each = _scheduled(flights).select(F.inline(F.array_compact(F.array(*entries))))
+    connects = there.isNotNull() & (F.col("first") < F.col("end"))
+    # Two neighbouring blocks that make up a larger one are left to that one.
+    entries = [
+        entry(F.col("left").isNotNull(), "origin", "dest", F.col("start"), F.col("left"), 0),
+        entry(connects & (F.col("first") % 2 != 0), "dest", "origin", F.col("first"), there, 1),
+        entry(connects & (F.col("end") % 2 != 0), "dest", "origin", F.col("end") - 1, there, 1),
+    ]
+    each = sized.select("size", F.inline(F.array(*entries))).where("use")
     pairs = each.withColumn("other", F.explode(F.array(F.lit(None).cast("string"), "other")))
     keys = ["airport", "other", "size", "block"]
     minutes = pairs.groupBy(*keys, "minute").agg(F.sum("arriving").alias("arriving"), F.sum("leaving").alias("leaving"))
