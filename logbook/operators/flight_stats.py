@@ -31,13 +31,22 @@ def _dated() -> Column:
     return F.col("year").isNotNull() & F.col("month").isNotNull() & F.col("day_of_month").isNotNull()
 
 
-def clean_flight_legs(legs: DataFrame) -> DataFrame:
+def clean_flight_legs(legs: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Rows with a full date, each distinct row once (nulls compare equal), values unchanged.
 
     One shuffle on the whole row, with map-side partial aggregation, so even a
     row repeated very many times is collapsed before it is shuffled.
+
+    With ``columns``, only these are returned, still one row for each distinct whole row.  The other columns are
+    then shuffled as a 64-bit hash, which makes the shuffle much smaller.  Two different rows are only taken for
+    one if they agree in all of ``columns`` and, by a chance of one in 2^64, in the hash.
     """
-    return legs.filter(_dated()).dropDuplicates()
+    dated = legs.filter(_dated())
+    if columns is None:
+        return dated.dropDuplicates()
+    # The hash skips nulls, so each value is followed by whether it is null.
+    others = [part for c in legs.columns if c not in columns for part in (F.col(c), F.col(c).isNull())]
+    return dated.select(*columns, F.xxhash64(*others, F.lit(0)).alias("_others")).dropDuplicates().drop("_others")
 
 
 def undated_flight_legs(legs: DataFrame) -> DataFrame:

@@ -18,8 +18,8 @@ def _legs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "flight_legs")
 
 
-def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return flight_stats.clean_flight_legs(_legs(spark, data_dir))
+def _clean(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    return flight_stats.clean_flight_legs(_legs(spark, data_dir), columns)
 
 
 def _flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,7 +160,7 @@ def delay_carryover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often delays would break a scheduled connection, per transfer airport."""
-    return transfers.missed_connections(_clean(spark, data_dir))
+    return transfers.missed_connections(_clean(spark, data_dir, transfers.COLUMNS))
 
 
 def carrier_monthly_flights(spark: SparkSession, data_dir: str) -> DataFrame:

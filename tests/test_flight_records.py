@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from logbook.__main__ import main
-from logbook.operators.connections import missed_connections
+from logbook.operators.connections import COLUMNS, missed_connections
 from logbook.operators.flight_stats import aircraft_turnarounds, clean_flight_legs, delay_carryover
 from logbook.plans.flight_tables import audit_flights, flight_details, read_flight_details, write_flight_details
 from logbook.sources.tables import read_table
@@ -145,3 +146,50 @@ def test_connections_by_schedule_break_by_actual_times(spark):
     assert missed_connections(table.limit(0)).count() == 0
     with pytest.raises(ValueError):
         missed_connections(table, 50, 49)
+
+
+def shuffled_rows(plan):
+    """Rows that the shuffles of an executed plan wrote."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return shuffled_rows(plan.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return shuffled_rows(plan.plan())
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+    return own + sum(shuffled_rows(plan.children().apply(i)) for i in range(plan.children().size()))
+
+
+def test_connections_of_a_busy_evening_shuffle_each_flight_twice(spark):
+    # Made-up flights, dense enough for many connections, around the end of a counting period (19:44 that day).
+    draw = random.Random(5)
+    rows = []
+    for number in range(600):
+        departs, elapsed = draw.randrange(840, 1320), draw.randrange(40, 110)
+        origin, dest = draw.sample(["AAA", "BBB", "CCC", "DDD"], 2)
+        rows.append({
+            "month": 4, "day_of_month": 4, "flight_num": number, "origin": origin, "dest": dest, "crs_elapsed_time": elapsed,
+            "crs_dep_time": departs // 60 * 100 + departs % 60, "crs_arr_time": (departs + elapsed) % 1440 // 60 * 100 + (departs + elapsed) % 60,
+            "dep_delay": draw.randrange(-10, 60), "arr_delay": draw.choice([None, *range(-20, 200)]), "departs": departs,
+        })
+    expected = {}
+    for a in rows:
+        for b in rows:
+            gap = b["departs"] - a["departs"] - a["crs_elapsed_time"]
+            if b["origin"] == a["dest"] and b["dest"] != a["origin"] and 45 <= gap <= 180 and a["arr_delay"] is not None:
+                found = expected.setdefault(a["dest"], [0, 0])
+                found[0] += 1
+                found[1] += gap + b["dep_delay"] < a["arr_delay"] + 20
+    result = missed_connections(flights(spark, *({k: v for k, v in r.items() if k != "departs"} for r in rows)))
+    assert {r.airport: [r.connections, r.missed] for r in result.collect()} == expected
+    # One departure and one arrival each, a few arrivals in two periods, and one sum for each airport and period.
+    assert shuffled_rows(result._jdf.queryExecution().executedPlan()) < 2.5 * len(rows)
+
+
+def test_clean_flights_with_few_columns_are_those_of_whole_rows(spark):
+    table = flights(
+        spark, {}, {}, {"flight_num": 2}, {"carrier_delay": None, "weather_delay": 20}, {"tail_num": None}, {"tail_num": ""}, {"dest": "CCC"}, {"year": None},
+    )
+    few = clean_flight_legs(table, COLUMNS)
+    assert few.columns == COLUMNS
+    assert sorted(few.collect()) == sorted(clean_flight_legs(table).select(COLUMNS).collect())
+    assert few.count() == 6
